@@ -320,12 +320,12 @@ def lookup_coverage(t: Tables) -> DataFrame:
            .groupBy("entity", "source_id").agg(F.count_distinct("destination_id").alias("d"),
                                                F.max(F.col("destination_id").isNull().cast("int")).alias("has_null"))
            .filter((F.col("d") + F.col("has_null")) >= 2)
-           .groupBy("entity").agg(F.count(F.lit(1)).alias("ambiguous")))
+           .groupBy(F.col("entity").alias("_e")).agg(F.count(F.lit(1)).alias("ambiguous")))
     per = clean.groupBy("entity").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_id").alias("source_ids"),
         F.count_if(F.col("destination_id").isNull()).alias("null_destinations"),
         F.count_if(F.col("destination_id").rlike("[A-Z]")).alias("non_lower"))
-    j = per.join(amb, per["entity"].eqNullSafe(amb["entity"]), "left").drop(amb["entity"])
+    j = per.join(amb, per["entity"].eqNullSafe(amb["_e"]), "left")
     return j.select("entity", "rows", "source_ids", "null_destinations",
                     F.coalesce("ambiguous", F.lit(0)).cast("bigint").alias("ambiguous"), "non_lower")
 
