@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from parity.functions.text import clean_name, fold_name
 from parity.operators import lookup as lk
 from parity.operators.graph import connected_components, transitive_closure
-from parity.operators.mapping import validate_mapping
-from parity.operators.report import (combined, detail, html_rows, mismatch_columns,
-                                     mismatch_rate_by_column, scorecard, status_summary)
+from parity.operators import mapping as mp
+from parity.operators import report as rp
 from parity.plans import audits
 from parity.plans import diagnostics as dx
 from parity.plans import extracts as x
@@ -90,8 +89,8 @@ def normalized_mapping(spark, data_dir):
     return _t(spark, data_dir).mapping
 
 
-def validate_mapping_job(spark, data_dir):
-    return validate_mapping(_t(spark, data_dir).mapping)
+def validate_mapping(spark, data_dir):
+    return mp.validate_mapping(_t(spark, data_dir).mapping)
 
 
 def mapping_name_fold(spark, data_dir):
@@ -166,7 +165,7 @@ def side_gating(spark, data_dir):
     return dx.mapped_side(_t(spark, data_dir), "employees", "destination")
 
 
-def apply_mapping_job(spark, data_dir):
+def apply_mapping(spark, data_dir):
     return dx.mapped_side(_t(spark, data_dir), "employees", "origin")
 
 
@@ -186,35 +185,35 @@ def _employees(spark, data_dir) -> audits.Prepared:
 
 def reconcile_rows(spark, data_dir):
     p = _employees(spark, data_dir)
-    return detail(p.reconciled, p.mapping, [])
+    return rp.detail(p.reconciled, p.mapping, [])
 
 
-def status_summary_job(spark, data_dir):
-    return status_summary(_employees(spark, data_dir).reconciled)
+def status_summary(spark, data_dir):
+    return rp.status_summary(_employees(spark, data_dir).reconciled)
 
 
-def scorecard_job(spark, data_dir):
-    return scorecard(_employees(spark, data_dir).reconciled, "employees")
+def scorecard(spark, data_dir):
+    return rp.scorecard(_employees(spark, data_dir).reconciled, "employees")
 
 
 def combined_report(spark, data_dir):
     p = _employees(spark, data_dir)
-    return combined(p.reconciled, p.mapping, p.audit_cols)
+    return rp.combined(p.reconciled, p.mapping, p.audit_cols)
 
 
 def html_report_rows(spark, data_dir):
     p = _employees(spark, data_dir)
-    return html_rows(combined(p.reconciled, p.mapping, p.audit_cols))
+    return rp.html_rows(rp.combined(p.reconciled, p.mapping, p.audit_cols))
 
 
-def mismatch_columns_job(spark, data_dir):
+def mismatch_columns(spark, data_dir):
     p = _employees(spark, data_dir)
-    return mismatch_columns(p.reconciled, p.mapping)
+    return rp.mismatch_columns(p.reconciled, p.mapping)
 
 
-def mismatch_rate_by_column_job(spark, data_dir):
+def mismatch_rate_by_column(spark, data_dir):
     p = _employees(spark, data_dir)
-    return mismatch_rate_by_column(mismatch_columns(p.reconciled, p.mapping), p.mapping)
+    return rp.mismatch_rate_by_column(rp.mismatch_columns(p.reconciled, p.mapping), p.mapping)
 
 
 def reconcile_null_keys(spark, data_dir):
@@ -308,7 +307,7 @@ def reconcile_history_append(spark, data_dir, run_id: str = "nightly"):
 
 def snapshot_write(spark, data_dir, fmt: str = "parquet"):
     p = _employees(spark, data_dir)
-    return write_snapshot(detail(p.reconciled, p.mapping, p.audit_cols), run_dir(spark, "snapshots"),
+    return write_snapshot(rp.detail(p.reconciled, p.mapping, p.audit_cols), run_dir(spark, "snapshots"),
                           "employees_reconciled", fmt)
 
 
