@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing runs of Unicode whitespace (Java's Unicode White_Space
-# class).  Spark's own trim() removes only U+0020.
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters.  Spark's own trim() removes only U+0020.
+WHITESPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # strip_prefix: a first token without whitespace or underscore, an underscore,
 # then any number of lower-case/digit tokens each followed by an underscore;
@@ -29,7 +30,7 @@ _INVISIBLE = "[\u200b\ufeff]"
 
 def ws_trim(c: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def _strip_zeros(text: Column) -> Column:

@@ -38,39 +38,77 @@ def clean_lookup(lookup: DataFrame, order_col: str | None = "seq") -> DataFrame:
     return lookup.select(cols)
 
 
-def resolve(lookup: DataFrame, lookup_column: str, return_column: str,
-            dedupe: str | None = None, order_col: str = "seq") -> DataFrame:
-    """One row per distinct key: ``(_lk_key, _lk_value, _lk_ambiguous)``.
+STRATEGIES = ("first", "last", "most_common", None)
 
-    ``lookup`` must already be clean (see :func:`clean_lookup`).  Rows with a
-    null key can never match and are dropped.
+
+def value_col(strategy: str | None) -> str:
+    """Column of a multi-strategy resolution holding ``strategy``'s value."""
+    return f"{VALUE}_{strategy or 'unique'}"
+
+
+def resolve_many(lookup: DataFrame, lookup_column: str, return_column: str,
+                 strategies, order_col: str = "seq") -> DataFrame:
+    """Resolve several dedupe strategies of one key column in one aggregation.
+
+    One row per distinct non-null key: ``_lk_key``, one ``_lk_value_<strategy>``
+    column per strategy (``unique`` for none) and ``_lk_ambiguous``.  First
+    and last alone need a single aggregation; most_common (or the ambiguity
+    check) adds a second one over the distinct (key, value) pairs.
     """
     for name in (lookup_column, return_column):
         if name not in lookup.columns:
             raise KeyError(f"lookup table has no column '{name}'; available: {lookup.columns}")
-    strategy = (dedupe or "").strip().lower() or None
+    wanted = []
+    for st in strategies:
+        st = (st or "").strip().lower() or None
+        if st not in STRATEGIES:
+            raise ValueError(f"unknown dedupe strategy '{st}'")
+        if st in ("first", "last") and order_col not in lookup.columns:
+            raise KeyError(f"dedupe '{st}' needs the order column '{order_col}'")
+        if st not in wanted:
+            wanted.append(st)
     k, v = F.col(f"`{lookup_column}`"), F.col(f"`{return_column}`")
     base = lookup.filter(k.isNotNull())
-    if strategy in ("first", "last"):
-        if order_col not in lookup.columns:
-            raise KeyError(f"dedupe '{strategy}' needs the order column '{order_col}'")
-        pick = F.min if strategy == "first" else F.max
-        return (base.groupBy(k.alias(KEY))
-                .agg(pick(F.struct(F.col(order_col).alias("o"), v.alias("v"))).alias("w"))
-                .select(KEY, F.col("w.v").alias(VALUE), F.lit(False).alias(AMBIGUOUS)))
-    if strategy == "most_common":
-        counted = base.groupBy(k.alias(KEY), v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        # Non-null values first, then the highest count, then the smallest value.
-        best = F.min(F.struct(F.col("v").isNull().alias("null_last"),
-                              (-F.col("n")).alias("neg_n"), F.col("v").alias("v")))
-        return (counted.groupBy(KEY).agg(best.alias("w"))
-                .select(KEY, F.col("w.v").alias(VALUE), F.lit(False).alias(AMBIGUOUS)))
-    if strategy is not None:
-        raise ValueError(f"unknown dedupe strategy '{dedupe}'")
-    lo, hi = F.min(F.struct(v.alias("v"))), F.max(F.struct(v.alias("v")))
-    return (base.groupBy(k.alias(KEY)).agg(lo.alias("lo"), hi.alias("hi"))
-            .select(KEY, F.col("lo.v").alias(VALUE),
-                    (~F.col("lo.v").eqNullSafe(F.col("hi.v"))).alias(AMBIGUOUS)))
+    if all(st in ("first", "last") for st in wanted):
+        aggs = []
+        for st in wanted:
+            pick = F.min if st == "first" else F.max
+            aggs.append(pick(F.struct(F.col(order_col).alias("o"), v.alias("v"))).alias(st))
+        agg = base.groupBy(k.alias(KEY)).agg(*aggs)
+        return agg.select(KEY, *[F.col(f"{st}.v").alias(value_col(st)) for st in wanted],
+                          F.lit(False).alias(AMBIGUOUS))
+    has_order = order_col in lookup.columns
+    pair_aggs = [F.count(F.lit(1)).alias("n")]
+    if has_order:
+        pair_aggs += [F.min(order_col).alias("omin"), F.max(order_col).alias("omax")]
+    pairs = base.groupBy(k.alias(KEY), v.alias("v")).agg(*pair_aggs)
+    aggs, outs = [F.count(F.lit(1)).alias("_values")], []
+    for st in wanted:
+        if st == "first":
+            aggs.append(F.min(F.struct("omin", "v")).alias("first"))
+        elif st == "last":
+            aggs.append(F.max(F.struct("omax", "v")).alias("last"))
+        elif st == "most_common":
+            # Non-null values first, then the highest count, then the smallest value.
+            aggs.append(F.min(F.struct(F.col("v").isNull().alias("nl"), (-F.col("n")).alias("nn"),
+                                       F.col("v"))).alias("most_common"))
+        else:
+            aggs.append(F.min(F.struct("v")).alias("unique"))
+        outs.append(F.col(f"{st or 'unique'}.v").alias(value_col(st)))
+    ambiguous = (F.col("_values") > 1) if None in wanted else F.lit(False)
+    return pairs.groupBy(KEY).agg(*aggs).select(KEY, *outs, ambiguous.alias(AMBIGUOUS))
+
+
+def resolve(lookup: DataFrame, lookup_column: str, return_column: str,
+            dedupe: str | None = None, order_col: str = "seq") -> DataFrame:
+    """One row per distinct key: ``(_lk_key, _lk_value, _lk_ambiguous)``.
+
+    ``lookup`` must already be clean (see :func:`clean_lookup`).  Rows with a
+    null key can never match and are dropped.
+    """
+    st = (dedupe or "").strip().lower() or None
+    r = resolve_many(lookup, lookup_column, return_column, [st], order_col)
+    return r.select(KEY, F.col(value_col(st)).alias(VALUE), AMBIGUOUS)
 
 
 def resolved_table(lookup: DataFrame, dedupe: str, lookup_column: str = "source_id",
@@ -92,21 +130,23 @@ def null_spread_key(value: Column, spread: Column) -> Column:
 
 
 def translate(df: DataFrame, input_col: str, output_col: str, resolved: DataFrame,
-              spread: Column | None = None) -> DataFrame:
+              spread: Column | None = None, value: str = VALUE) -> DataFrame:
     """Left-join ``df`` to a resolved lookup on the trimmed text of ``input_col``.
 
-    Adds ``output_col`` holding the translated value, or null when the value is
-    not in the lookup.  Row count is unchanged because resolved keys are
-    unique.  A key that is ambiguous (no dedupe strategy) raises an error.
+    Adds ``output_col`` holding the translated value (``value`` column of
+    ``resolved``), or null when the value is not in the lookup.  Row count is
+    unchanged because resolved keys are unique.  A key that is ambiguous (no
+    dedupe strategy) raises an error when a row uses it.
     """
     spread = spread if spread is not None else F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     probe = ws_trim(F.col(f"`{input_col}`"))
     left = df.withColumn("_lk_probe", null_spread_key(probe, spread))
-    right = resolved.select(F.concat(F.lit("="), F.col(KEY)).alias("_lk_join"), VALUE, AMBIGUOUS)
+    right = resolved.select(F.concat(F.lit("="), F.col(KEY)).alias("_lk_join"),
+                            F.col(value).alias("_lk_out"), F.col(AMBIGUOUS).alias("_lk_amb"))
     joined = left.join(right, F.col("_lk_probe") == F.col("_lk_join"), "left")
-    value = F.when(F.col(AMBIGUOUS), F.raise_error(F.concat(
-        F.lit("lookup key is ambiguous without a dedupe strategy: "), probe))).otherwise(F.col(VALUE))
-    return joined.withColumn(output_col, value).drop("_lk_probe", "_lk_join", VALUE, AMBIGUOUS)
+    out = F.when(F.col("_lk_amb"), F.raise_error(F.concat(
+        F.lit("lookup key is ambiguous without a dedupe strategy: "), probe))).otherwise(F.col("_lk_out"))
+    return joined.withColumn(output_col, out).drop("_lk_probe", "_lk_join", "_lk_out", "_lk_amb")
 
 
 def ambiguous_keys(lookup: DataFrame, lookup_column: str = "source_id",

@@ -14,8 +14,8 @@ a large share of a side.  Spark's adaptive skew handling does not split full
 outer joins, so keys whose row count exceeds a data-relative threshold are
 split here: the larger side of such a key is spread over ``S`` salt buckets
 by a row hash and the smaller side is copied into every bucket.  The set of
-hot keys is bounded by construction (a key is hot only when it holds more than
-``1/max_hot_keys`` of all rows), so it is broadcast safely.
+hot keys is bounded by construction (at most ``max_hot_keys`` per side, taken
+by a top-k over per-key counts), so it is broadcast safely.
 """
 
 from __future__ import annotations
@@ -38,9 +38,8 @@ HASH_E, HASH_A = "_hash_expected", "_hash_actual"
 class SkewPolicy:
     """When and how hot join keys are split.
 
-    A key is hot when its origin plus destination rows exceed both
-    ``min_hot_rows`` and ``1/max_hot_keys`` of all rows; at most
-    ``max_hot_keys`` keys can qualify.  A hot key's larger side is spread over
+    A key is hot on a side when it holds more than ``min_hot_rows`` rows
+    there and is among that side's ``max_hot_keys`` largest keys.  A hot key's larger side is spread over
     ``ceil(rows / rows_per_bucket)`` buckets (at most ``max_buckets``).
     """
 
@@ -77,19 +76,27 @@ def _nullsafe(left: DataFrame, right: DataFrame, lcols: list[str], rcols: list[s
 
 
 def _hot_keys(e: DataFrame, a: DataFrame, ek: list[str], ak: list[str], policy: SkewPolicy) -> DataFrame:
-    """Hot keys with their side counts and bucket count (at most max_hot_keys rows)."""
-    ce = e.groupBy(*ek).agg(F.count(F.lit(1)).alias("_m"))
-    ca = a.groupBy(*ak).agg(F.count(F.lit(1)).alias("_n"))
-    both = ce.join(ca, _nullsafe(ce, ca, ek, ak), "full").select(
-        *[F.coalesce(ce[x], ca[y]).alias(f"_hk{i}") for i, (x, y) in enumerate(zip(ek, ak))],
+    """Hot keys with their side counts and bucket count.
+
+    Each side contributes at most ``max_hot_keys`` keys: its largest key groups
+    above ``min_hot_rows`` (a per-partition top-k, then a merge: no shuffle of
+    all keys, no global join of key counts).  Any key left out is smaller than
+    the smallest one kept, so it holds less than 1/max_hot_keys of its side.
+    """
+    def top(side: DataFrame, keys: list[str], name: str) -> DataFrame:
+        counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+        return (counts.filter(F.col(name) > policy.min_hot_rows)
+                .orderBy(F.desc(name)).limit(policy.max_hot_keys))
+
+    he, ha = top(e, ek, "_m"), top(a, ak, "_n")
+    # Both inputs hold at most max_hot_keys rows.
+    both = he.join(ha, _nullsafe(he, ha, ek, ak), "full").select(
+        *[F.coalesce(he[x], ha[y]).alias(f"_hk{i}") for i, (x, y) in enumerate(zip(ek, ak))],
         F.coalesce(F.col("_m"), F.lit(0)).alias("_m"),
         F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
-    total = both.select(F.sum(F.col("_m") + F.col("_n"))).scalar()
-    threshold = F.greatest(F.lit(policy.min_hot_rows).cast("double"), total / F.lit(policy.max_hot_keys))
     buckets = F.least(F.ceil(F.greatest("_m", "_n") / F.lit(policy.rows_per_bucket)),
                       F.lit(policy.max_buckets)).cast("int")
-    return (both.filter((F.col("_m") + F.col("_n")) > threshold)
-            .select(*[f"_hk{i}" for i in range(len(ek))], "_m", "_n", buckets.alias("_s")))
+    return both.select(*[f"_hk{i}" for i in range(len(ek))], "_m", "_n", buckets.alias("_s"))
 
 
 def _salted(side: DataFrame, keys: list[str], hot: DataFrame, is_origin: bool) -> DataFrame:
@@ -97,7 +104,8 @@ def _salted(side: DataFrame, keys: list[str], hot: DataFrame, is_origin: bool) -
     hk = [f"_hk{i}" for i in range(len(keys))]
     tagged = side.join(F.broadcast(hot), _nullsafe(side, hot, keys, hk), "left")
     mine, other = ("_m", "_n") if is_origin else ("_n", "_m")
-    # The origin side is spread when it is at least as large; ties go to it.
+    # The larger side of a hot key is spread, the other copied; ties go to the
+    # origin.  A count of 0 means "not hot on that side", i.e. smaller.
     spread = (F.col(mine) >= F.col(other)) if is_origin else (F.col(mine) > F.col(other))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in side.columns])
     salt = (F.when(F.col("_s").isNull(), F.array(F.lit(0)))

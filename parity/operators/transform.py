@@ -114,11 +114,16 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     if joins:
         # Spread unmatchable null inputs over the shuffle by a hash of the row.
         out = out.withColumn("_spread", F.xxhash64(*[F.col(f"`{c}`") for c in out.columns]))
-        resolved_cache: dict[tuple, DataFrame] = {}
+        # One resolution per lookup column pair, covering every strategy used.
+        wanted: dict[tuple, list] = {}
+        for _tmp_in, _tmp_out, rule in joins:
+            p = rule.params
+            sig = (p["lookup_column"], p["return_column"])
+            wanted.setdefault(sig, []).append((p.get("dedupe") or "").strip().lower() or None)
+        resolved = {sig: lk.resolve_many(lookup, sig[0], sig[1], sts, order_col) for sig, sts in wanted.items()}
         for tmp_in, tmp_out, rule in joins:
             p = rule.params
-            sig = (p["lookup_column"], p["return_column"], (p.get("dedupe") or "").lower())
-            if sig not in resolved_cache:
-                resolved_cache[sig] = lk.resolve(lookup, sig[0], sig[1], sig[2] or None, order_col)
-            out = lk.translate(out, tmp_in, tmp_out, resolved_cache[sig], spread=F.col("_spread"))
+            strategy = (p.get("dedupe") or "").strip().lower() or None
+            out = lk.translate(out, tmp_in, tmp_out, resolved[(p["lookup_column"], p["return_column"])],
+                               spread=F.col("_spread"), value=lk.value_col(strategy))
     return out.select(final)

@@ -98,15 +98,27 @@ def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str) -> Dat
     return spark.read.parquet(f"{folder}/scorecard")
 
 
-def run_dataset(t: Tables, dataset: str, folder: str, **kw) -> tuple[DataFrame, DataFrame, Prepared]:
+def run_dataset(t: Tables, dataset: str, folder: str, skew: SkewPolicy | None = None,
+                **kw) -> tuple[DataFrame, DataFrame, Prepared]:
     """Run one dataset job into ``folder`` (which must not exist yet).
 
-    Returns the reconciled table read back from its parquet copy, the
-    scorecard, and the planned pieces.
+    Both mapped sides are written once (``expected``, ``actual``) and the
+    reconcile reads them back: the extraction and id translation run a
+    single time, the hot-key pass scans only the key columns of a parquet
+    table, and a lost executor restarts from the written sides.  Returns the
+    reconciled table read back from its parquet copy, the scorecard, and the
+    planned pieces.
     """
-    p = prepare(t, dataset, **kw)
-    p.reconciled.write.mode("errorifexists").parquet(f"{folder}/reconciled")
-    rec = t.spark.read.parquet(f"{folder}/reconciled")
+    spark = t.spark
+    p = prepare(t, dataset, skew=skew, **kw)
+    p.expected.write.mode("errorifexists").parquet(f"{folder}/expected")
+    p.actual.write.mode("errorifexists").parquet(f"{folder}/actual")
+    expected = spark.read.parquet(f"{folder}/expected")
+    actual = spark.read.parquet(f"{folder}/actual")
+    rec = reconcile(expected, actual, p.mapping, p.audit_cols, skew)
+    rec.write.mode("errorifexists").parquet(f"{folder}/reconciled")
+    rec = spark.read.parquet(f"{folder}/reconciled")
+    p = Prepared(p.mapping, p.origin, p.destination, expected, actual, p.audit_cols, rec)
     card = write_reports(rec, p, dataset, folder)
     return rec, card, p
 
