@@ -107,19 +107,21 @@ def _salted(side: DataFrame, keys: list[str], hot: DataFrame, is_origin: bool) -
     # The larger side of a hot key is spread, the other copied; ties go to the
     # origin.  A count of 0 means "not hot on that side", i.e. smaller.
     spread = (F.col(mine) >= F.col(other)) if is_origin else (F.col(mine) > F.col(other))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in side.columns])
+    ident = ["_rid"] if "_rid" in side.columns else side.columns
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in ident])
     salt = (F.when(F.col("_s").isNull(), F.array(F.lit(0)))
             .when(spread, F.array(F.pmod(row_hash, F.col("_s").cast("bigint")).cast("int")))
             .otherwise(F.sequence(F.lit(0), F.col("_s") - 1)))
     copied = F.col("_s").isNotNull() & ~spread
     prefix = "_e" if is_origin else "_a"
-    return tagged.select(*[F.col(f"`{c}`") for c in side.columns],
+    return tagged.select(*[F.col(f"`{c}`") for c in side.columns if c != "_rid"],
                          F.explode(salt).alias(f"{prefix}_salt"),
                          copied.alias(f"{prefix}_copied"))
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
-              audit_cols: list[str] | None = None, skew: SkewPolicy | None = None) -> DataFrame:
+              audit_cols: list[str] | None = None, skew: SkewPolicy | None = None,
+              row_ids: tuple[Column, Column] | None = None) -> DataFrame:
     """Reconcile mapped sides; see the module docstring for the semantics.
 
     ``expected`` and ``actual`` are outputs of
@@ -127,6 +129,11 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
     destination.  Columns of the result, in order: keys, ``audit_cols``,
     ``<value>_expected``..., ``_hash_expected``, ``<value>_actual``...,
     ``_hash_actual``, ``reconciliation_status``.
+
+    ``row_ids`` optionally gives a deterministic identity per input row (for
+    example the file and row position of a written table).  Hot keys are then
+    spread by it, so even a hot group of byte-identical copies is split;
+    without it rows are spread by a hash of their values.
     """
     skew = skew or SkewPolicy()
     audit_cols = list(audit_cols or [])
@@ -144,14 +151,16 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
         *[q(k).alias(x) for k, x in zip(keys, ek)],
         *[q(c) for c in audit_cols],
         *[q(v).alias(f"{v}_expected") for v in values],
-        fingerprint([q(v) for v in values]).alias(HASH_E))
+        fingerprint([q(v) for v in values]).alias(HASH_E),
+        *([row_ids[0].alias("_rid")] if row_ids and skew.enabled else []))
     a = actual.select(
         *[q(k).alias(x) for k, x in zip(keys, ak)],
         *[q(v).alias(f"{v}_actual") for v in values],
-        fingerprint([q(v) for v in values]).alias(HASH_A))
+        fingerprint([q(v) for v in values]).alias(HASH_A),
+        *([row_ids[1].alias("_rid")] if row_ids and skew.enabled else []))
 
     if skew.enabled:
-        hot = _hot_keys(e, a, ek, ak, skew)
+        hot = _hot_keys(e.drop("_rid"), a.drop("_rid"), ek, ak, skew)
         e2, a2 = _salted(e, ek, hot, True), _salted(a, ak, hot, False)
         cond = _nullsafe(e2, a2, ek, ak) & (e2["_e_salt"] == a2["_a_salt"])
         joined = e2.join(a2, cond, "full")

@@ -52,9 +52,21 @@ def check_schema(df: DataFrame, mapping: Mapping, side: str, pad_keys: bool = Fa
                 f"available: {df.columns}")
 
 
+def resolutions(mapping: Mapping, side: str, lookup: DataFrame, order_col: str = "seq") -> dict[tuple, DataFrame]:
+    """The resolved lookups the ``idmap`` rules of ``side`` need, one per
+    (lookup column, return column) pair, covering every strategy used."""
+    wanted: dict[tuple, list] = {}
+    for rule in mapping.rules:
+        if rule.rule == "idmap" and rule.runs_on(side):
+            p = rule.params
+            wanted.setdefault((p["lookup_column"], p["return_column"]), []).append(
+                (p.get("dedupe") or "").strip().lower() or None)
+    return {sig: lk.resolve_many(lookup, sig[0], sig[1], sts, order_col) for sig, sts in wanted.items()}
+
+
 def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame | None = None,
                   audit: bool = False, pad_keys: bool = False, scale: int = 9,
-                  order_col: str = "seq") -> DataFrame:
+                  order_col: str = "seq", resolved: dict[tuple, DataFrame] | None = None) -> DataFrame:
     """Transform ``df`` into the mapping's target names as canonical text.
 
     ``side`` is ``origin`` or ``destination``.  ``lookup`` must be a clean
@@ -63,6 +75,8 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     every rule is kept as ``_origin_<source column>`` ("" when the column is
     absent).  A missing key column is an error unless ``pad_keys``, which
     fills it with empty text; a missing non-key column reads as null.
+    ``resolved`` may hold lookups already resolved by :func:`resolutions`
+    (for example written once and reused by every micro-batch of a stream).
     """
     side = side.lower()
     if side not in SIDES:
@@ -93,7 +107,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
         elif rule.rule == "strip_prefix":
             value = strip_prefix(text)
         elif rule.rule == "idmap":
-            if lookup is None:
+            if lookup is None and resolved is None:
                 raise ValueError(f"idmap on '{rule.target}' needs a lookup table")
             tmp_in, tmp_out = f"_idmap_in_{i}", f"_idmap_out_{i}"
             staged.append(text.alias(tmp_in))
@@ -114,13 +128,8 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     if joins:
         # Spread unmatchable null inputs over the shuffle by a hash of the row.
         out = out.withColumn("_spread", F.xxhash64(*[F.col(f"`{c}`") for c in out.columns]))
-        # One resolution per lookup column pair, covering every strategy used.
-        wanted: dict[tuple, list] = {}
-        for _tmp_in, _tmp_out, rule in joins:
-            p = rule.params
-            sig = (p["lookup_column"], p["return_column"])
-            wanted.setdefault(sig, []).append((p.get("dedupe") or "").strip().lower() or None)
-        resolved = {sig: lk.resolve_many(lookup, sig[0], sig[1], sts, order_col) for sig, sts in wanted.items()}
+        if resolved is None:
+            resolved = resolutions(mapping, side, lookup, order_col)
         for tmp_in, tmp_out, rule in joins:
             p = rule.params
             strategy = (p.get("dedupe") or "").strip().lower() or None

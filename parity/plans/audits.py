@@ -115,7 +115,10 @@ def run_dataset(t: Tables, dataset: str, folder: str, skew: SkewPolicy | None =
     p.actual.write.mode("errorifexists").parquet(f"{folder}/actual")
     expected = spark.read.parquet(f"{folder}/expected")
     actual = spark.read.parquet(f"{folder}/actual")
-    rec = reconcile(expected, actual, p.mapping, p.audit_cols, skew)
+    # File and row position identify every written row, so hot keys split
+    # even when their rows are identical copies.
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    rec = reconcile(expected, actual, p.mapping, p.audit_cols, skew, row_ids=(position, position))
     rec.write.mode("errorifexists").parquet(f"{folder}/reconciled")
     rec = spark.read.parquet(f"{folder}/reconciled")
     p = Prepared(p.mapping, p.origin, p.destination, expected, actual, p.audit_cols, rec)
@@ -143,7 +146,8 @@ def _attempt_id() -> str:
 
 def _read_runs(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_RUN_SCHEMA).parquet(f"{folder}/_runs")
+        return (spark.read.schema(_RUN_SCHEMA).option("basePath", f"{folder}/_runs")
+                .parquet(f"{folder}/_runs"))
     except AnalysisException:
         return None
 
@@ -156,31 +160,40 @@ def finished_datasets(spark: SparkSession, folder: str) -> set[str]:
     return {r["dataset"] for r in runs.filter(F.col("error").isNull()).select("dataset").distinct().collect()}
 
 
-def run_all(t: Tables, folder: str, datasets: list[str] | None = None, **kw) -> DataFrame:
+def _run_one(t: Tables, folder: str, name: str, **kw) -> None:
+    """Run one dataset of a multi-dataset run and append its row to the run table."""
+    spark = t.spark
+    attempt = _attempt_id()
+    try:
+        _rec, card, _p = run_dataset(t, name, f"{folder}/{name}/{attempt}", **kw)
+        row = card.select(*SCORECARD_COLUMNS, F.lit(None).cast("string").alias("error"))
+    except Exception as exc:  # each dataset is isolated; the error is reported
+        first_line = str(exc).splitlines()[0] if str(exc) else ""
+        row = spark.createDataFrame([(name, None, None, None, None, None, None, None, None,
+                                      f"{type(exc).__name__}: {first_line}"[:1000])],
+                                    ", ".join(_RUN_SCHEMA.split(", ")[:10]))
+    (row.select("*", F.current_timestamp().alias("finished_at"))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_runs/attempt={attempt}"))
+
+
+def run_all(t: Tables, folder: str, datasets: list[str] | None = None, parallel: int = 4, **kw) -> DataFrame:
     """Run every dataset of the mapping table into ``folder``.
 
-    One failing dataset never stops the others: its row carries the error and
-    null counts.  Each finished dataset appends its scorecard to the run table
-    ``<folder>/_runs``; rerunning into the same folder skips datasets already
-    finished, so a stopped run resumes where it stopped.
+    Datasets run concurrently (``parallel`` at a time, each its own Spark
+    jobs), and one failing dataset never stops the others: its row carries
+    the error and null counts.  Each finished dataset adds its scorecard to
+    the run table ``<folder>/_runs``; rerunning into the same folder skips
+    datasets already finished, so a stopped run resumes where it stopped.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = t.spark
     names = datasets if datasets is not None else dataset_names(t.table("column_map"))
     done = finished_datasets(spark, folder)
-    for name in names:
-        if name in done:
-            continue
-        attempt = _attempt_id()
-        try:
-            _rec, card, _p = run_dataset(t, name, f"{folder}/{name}/{attempt}", **kw)
-            row = card.select(*SCORECARD_COLUMNS, F.lit(None).cast("string").alias("error"))
-        except Exception as exc:  # each dataset is isolated; the error is reported
-            msg = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-            row = spark.createDataFrame(
-                [(name, None, None, None, None, None, None, None, None, msg[:1000])],
-                ", ".join(_RUN_SCHEMA.split(", ")[:10]))
-        (row.select("*", F.lit(attempt).alias("attempt"), F.current_timestamp().alias("finished_at"))
-         .coalesce(1).write.mode("append").parquet(f"{folder}/_runs"))
+    todo = [n for n in names if n not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for f in [pool.submit(_run_one, t, folder, name, **kw) for name in todo]:
+            f.result()
     return latest_runs(spark, folder, names)
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from parity.operators.mapping import load_mapping
 from parity.operators.reconcile import EXTRA, HASH_A, HASH_E, MATCH, MISMATCH, MISSING, STATUS
-from parity.operators.transform import apply_mapping, audit_name
+from pyspark.sql.utils import AnalysisException
+
+from parity.operators.transform import apply_mapping, audit_name, resolutions
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
 
@@ -56,18 +58,36 @@ def _fp(values):
     return fingerprint([F.col(v) for v in values])
 
 
-def start_employee_stream(t: Tables, out: str, checkpoint: str, max_files: int = 1):
+def _written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` on the first start; later starts reuse it."""
+    spark = df.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+
+def start_employee_stream(t: Tables, out: str, checkpoint: str, static: str | None = None,
+                          max_files: int = 1):
     """Start the streaming employees reconcile into the file table ``out``.
 
+    The static inputs (the mapped destination and the resolved lookups) are
+    written once below ``static`` and read by every micro-batch, instead of
+    re-aggregating the lookup and re-extracting the destination per batch.
     Returns the started query; ``availableNow`` processes what has arrived
     and stops, a later start resumes from the checkpoint.
     """
     spark = t.spark
+    static = static or f"{checkpoint}_static"
     mapping = load_mapping(t.mapping, "employees")
+    resolved = {sig: _written_once(df, f"{static}/lookup_{i}")
+                for i, (sig, df) in enumerate(sorted(resolutions(mapping, "origin", t.lookup).items()))}
+    actual = _written_once(apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup),
+                           f"{static}/actual")
     users = table_stream(spark, t.folder, "app_user", max_files)
     origin = x.employees_origin(t, users=users)
-    expected = apply_mapping(origin, mapping, "origin", t.lookup, audit=True)
-    actual = apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup)
+    expected = apply_mapping(origin, mapping, "origin", audit=True, resolved=resolved)
     rows = _pairs(expected, actual, mapping).withColumn("_version", F.current_timestamp())
     return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))

@@ -13,7 +13,7 @@ def stream_reconcile_employees(spark: SparkSession, data_dir: str, run_id: str |
     """Stream origin users into the employees reconcile; return the current results."""
     t = Tables(spark, data_dir)
     base = run_dir(spark, "stream_reconcile_employees", run_id)
-    st.start_employee_stream(t, f"{base}/results", f"{base}/checkpoint").awaitTermination()
+    st.start_employee_stream(t, f"{base}/results", f"{base}/checkpoint", f"{base}/static").awaitTermination()
     return st.current_results(t, f"{base}/results").select("person_id", "reconciliation_status")
 
 

@@ -177,3 +177,19 @@ def test_swapping_sides_swaps_missing_and_extra(spark, rows):
     ba = Counter(r["reconciliation_status"] for r in rec_rows(spark, other, rows, m, NO_SKEW))
     assert ab["MISSING_IN_DEST"] == ba["EXTRA_IN_DEST"] and ab["EXTRA_IN_DEST"] == ba["MISSING_IN_DEST"]
     assert ab["MATCH"] == ba["MATCH"] and ab["MISMATCH"] == ba["MISMATCH"]
+
+
+def test_hot_group_of_identical_copies_is_split(spark, tmp_path):
+    from pyspark.sql import functions as F
+    m = simple()
+    rows = [("a", "1")] * 40 + [("b", "2")]
+    spark.createDataFrame(rows, "k string, v string").repartition(3).write.parquet(str(tmp_path / "o"))
+    spark.createDataFrame([("a", "1"), ("a", "9"), ("c", "3")], "k string, v string").write.parquet(str(tmp_path / "d"))
+    o, d = spark.read.parquet(str(tmp_path / "o")), spark.read.parquet(str(tmp_path / "d"))
+    e, a = apply_mapping(o, m, "origin"), apply_mapping(d, m, "destination")
+    pos = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    policy = SkewPolicy(min_hot_rows=5, max_hot_keys=2, rows_per_bucket=5, max_buckets=8)
+    salted = reconcile(e, a, m, [], policy, row_ids=(pos, pos))
+    plain = reconcile(e, a, m, [], NO_SKEW)
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    assert salted.count() == 40 * 2 + 1 + 1
