@@ -136,3 +136,13 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
             out = lk.translate(out, tmp_in, tmp_out, resolved[(p["lookup_column"], p["return_column"])],
                                spread=F.col("_spread"), value=lk.value_col(strategy))
     return out.select(final)
+
+
+def clean_headers(df: DataFrame) -> DataFrame:
+    """Rename columns to their clean names: outer whitespace trimmed, U+200B and
+    U+FEFF deleted, case kept.  Names that collide once cleaned are an error."""
+    from parity.functions.text import py_clean_name
+    names = [py_clean_name(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise SchemaMismatch(f"column names collide once cleaned: {df.columns}")
+    return df.toDF(*names)

@@ -86,11 +86,17 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     return Prepared(mapping, o, d, e, a, audit_cols, rec)
 
 
-def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str) -> DataFrame:
+def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str,
+                  sort_by_key: bool = False) -> DataFrame:
     """Write combined CSV, summary CSV, HTML rows and the scorecard of a
-    materialised reconcile; returns the scorecard read back."""
+    materialised reconcile; returns the scorecard read back.
+
+    With ``sort_by_key`` the combined report and HTML rows are range-sorted by
+    key (a sort at the sink only, never ahead of the join)."""
     spark = rec.sparkSession
     report = combined(rec, p.mapping, p.audit_cols)
+    if sort_by_key:
+        report = report.orderBy(*[F.col(f"`{k}`").asc_nulls_first() for k in p.mapping.keys])
     write_csv(report, f"{folder}/combined")
     write_csv(status_summary(rec).coalesce(1), f"{folder}/summary")
     write_text(html_rows(report), "html", f"{folder}/html")

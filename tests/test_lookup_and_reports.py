@@ -112,3 +112,32 @@ def test_mapping_normalisation_and_validation(spark):
     v = {r["dataset_name"]: (r["valid"], r["error"]) for r in validate_mapping(norm).collect()}
     assert v["d"] == (True, None)
     assert v["bad"][0] is False and v["bad"][1]
+
+
+def test_sql_with_bound_list_parameters(spark):
+    from parity.sources.sql_params import run_sql
+    users = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 30)], "id bigint, unit bigint")
+    sql = ("SELECT id FROM users_v WHERE array_contains(:units, unit) "
+           "AND NOT array_contains(:excluded, id) AND id >= :min_id")
+    got = run_sql(spark, sql, {"units": [10, 20, None], "excluded": [2], "min_id": 1}, {"users_v": users})
+    assert sorted(r["id"] for r in got.collect()) == [1, 3]
+
+
+def test_clean_headers(spark):
+    from parity.operators.transform import SchemaMismatch, clean_headers
+    df = spark.createDataFrame([(1, 2)], "` CustomerID ` int, `Name\u200b` int")
+    assert clean_headers(df).columns == ["CustomerID", "Name"]
+    with pytest.raises(SchemaMismatch):
+        clean_headers(spark.createDataFrame([(1, 2)], "`a ` int, `a` int"))
+
+
+def test_self_reconcile_is_all_match(spark, tiny):
+    from parity.plans import audits
+    from parity.sources.tables import Tables
+    t = Tables(spark, tiny)
+    d = audits.sides(t, "sites")[1]
+    p = audits.prepare(t, "sites", origin=None)
+    from parity.operators.reconcile import reconcile
+    a = p.actual.dropDuplicates(p.mapping.keys)
+    rec = reconcile(a, a, p.mapping)
+    assert {r["reconciliation_status"] for r in rec.collect()} == {"MATCH"} and d is not None
