@@ -85,8 +85,11 @@ def _hot_keys(e: DataFrame, a: DataFrame, ek: list[str], ak: list[str], policy:
     """
     def top(side: DataFrame, keys: list[str], name: str) -> DataFrame:
         counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+        # A total order (count, then key) keeps the chosen set identical on
+        # every evaluation, so both sides always agree on the hot keys.
         return (counts.filter(F.col(name) > policy.min_hot_rows)
-                .orderBy(F.desc(name)).limit(policy.max_hot_keys))
+                .orderBy(F.desc(name), *[F.col(k).asc_nulls_first() for k in keys])
+                .limit(policy.max_hot_keys))
 
     he, ha = top(e, ek, "_m"), top(a, ak, "_n")
     # Both inputs hold at most max_hot_keys rows.
