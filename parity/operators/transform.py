@@ -30,6 +30,17 @@ def audit_name(rule: ColumnRule) -> str:
     return f"_origin_{rule.source}"
 
 
+def audit_rules(mapping: Mapping) -> list[ColumnRule]:
+    """Rules whose source gets an evidence column: one per source column,
+    even when a source feeds several targets."""
+    seen, out = set(), []
+    for rule in mapping.rules:
+        if rule.source not in seen:
+            seen.add(rule.source)
+            out.append(rule)
+    return out
+
+
 def folded_columns(df: DataFrame) -> dict[str, str]:
     """Map folded header -> actual column name; colliding headers are an error."""
     out: dict[str, str] = {}
@@ -119,7 +130,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
         staged.append(value.alias(f"_v_{i}"))
         final.append(F.col(f"_v_{i}").alias(rule.target))
     if audit:
-        for rule in mapping.rules:
+        for rule in audit_rules(mapping):
             raw = raw_text(rule.source)
             staged.append((raw if raw is not None else F.lit("")).alias(audit_name(rule)))
             final.append(F.col(f"`{audit_name(rule)}`"))

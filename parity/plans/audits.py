@@ -21,7 +21,7 @@ from parity.operators.mapping import Mapping, dataset_names, load_mapping
 from parity.operators.reconcile import SkewPolicy, reconcile
 from parity.operators.report import (SCORECARD_COLUMNS, combined, detail, html_rows, scorecard,
                                      status_summary)
-from parity.operators.transform import apply_mapping, audit_name, check_schema
+from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema
 from parity.plans import extracts as x
 from parity.sources.files import write_csv, write_text
 from parity.sources.tables import Tables
@@ -81,7 +81,7 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     check_schema(d, mapping, "destination", pad_keys)
     e = apply_mapping(o, mapping, "origin", t.lookup, audit=True)
     a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys)
-    audit_cols = [audit_name(r) for r in mapping.rules]
+    audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(e, a, mapping, audit_cols, skew)
     return Prepared(mapping, o, d, e, a, audit_cols, rec)
 

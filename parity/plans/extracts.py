@@ -61,9 +61,10 @@ def at(df: DataFrame, col: str, text: str) -> Column:
 # --- employees -------------------------------------------------------------
 
 def eligible_users(t: Tables, termination_cutoff: str = TERMINATION_CUTOFF,
-                   created_before: str = CREATED_BEFORE, org_unit_ids: Ids = None) -> DataFrame:
-    """app_user rows that the employee extract keeps (all columns)."""
-    u = t.app_user
+                   created_before: str = CREATED_BEFORE, org_unit_ids: Ids = None,
+                   users: DataFrame | None = None) -> DataFrame:
+    """app_user rows (or ``users``) that the employee extract keeps (all columns)."""
+    u = t.app_user if users is None else users
     status = F.col("employment_status")
     kept = u.filter(
         F.col("role_id").isNotNull() & F.col("pay_code_id").isNotNull()
@@ -89,8 +90,7 @@ def employees_origin(t: Tables, termination_cutoff: str = TERMINATION_CUTOFF,
     or ``terminated`` after ``termination_cutoff``.  ``users`` replaces the
     app_user table (for example with one micro-batch of a stream).
     """
-    src = t if users is None else _with_users(t, users)
-    u = eligible_users(src, termination_cutoff, created_before, org_unit_ids)
+    u = eligible_users(t, termination_cutoff, created_before, org_unit_ids, users)
     u = drop_ids(u, "id", excluded_user_ids)
     return u.select(
         F.col("org_unit_id"),
@@ -101,15 +101,6 @@ def employees_origin(t: Tables, termination_cutoff: str = TERMINATION_CUTOFF,
         F.lit("employee").alias("entity_type"))
 
 
-class _with_users(Tables):
-    """The same tables with app_user replaced."""
-
-    def __init__(self, base: Tables, users: DataFrame):
-        super().__init__(base.spark, base.folder)
-        self._cache.update(base._cache)
-        self._cache["app_user"] = users
-
-
 def site_groups(t: Tables) -> DataFrame:
     """Destination group ids of type exactly ``Site``."""
     return t.org_group.filter(F.col("group_type") == "Site").select(F.col("group_id").alias("_site"))

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from parity.operators.mapping import load_mapping
 from parity.operators.reconcile import reconcile
-from parity.operators.transform import apply_mapping, audit_name
+from parity.operators.transform import apply_mapping, audit_name, audit_rules
 from parity.operators.versioned import append_version, new_version, read_current
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
@@ -75,7 +75,7 @@ def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
     cur_e = _semi(read_current(spark, f"{store}/expected", [audit_name(key_rule)]), touched, keys)
     cur_a = read_current(spark, f"{store}/actual", ["person_id"] if "person_id" in keys else keys)
     cur_a = _semi(cur_a, touched, keys)
-    audit_cols = [audit_name(r) for r in mapping.rules]
+    audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(cur_e, cur_a, mapping, audit_cols)
     append_version(rec, f"{store}/results", version)
 

@@ -193,3 +193,10 @@ def test_hot_group_of_identical_copies_is_split(spark, tmp_path):
     plain = reconcile(e, a, m, [], NO_SKEW)
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
     assert salted.count() == 40 * 2 + 1 + 1
+
+
+def test_one_source_feeding_two_targets(spark):
+    m = Mapping("t", (ColumnRule("k", "k", "direct", True), ColumnRule("v", "v1"), ColumnRule("v", "v2", "bool_to_int")))
+    e = apply_mapping(spark.createDataFrame([("a", "true")], "k string, v string"), m, "origin", audit=True)
+    row = e.first()
+    assert e.columns == ["k", "v1", "v2", "_origin_k", "_origin_v"] and (row["v1"], row["v2"]) == ("true", "1")
