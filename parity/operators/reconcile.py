@@ -1,4 +1,4 @@
-"""Reconcile two mapped sides: a null-safe full outer join labelled by status.
+"""Reconcile two mapped sides: a null-safe outer comparison labelled by status.
 
 * Rows pair on all key columns; a null key equals a null key.
 * A key on ``m`` origin rows and ``n`` destination rows gives ``m * n`` rows.
@@ -9,19 +9,19 @@
 Each side carries a SHA-256 fingerprint of its non-key values, computed
 before the join, so a status needs only the two digests.
 
-Skew: a single key (typically the null key of every untranslated id) may hold
-a large share of a side.  Spark's adaptive skew handling does not split full
-outer joins, so keys whose row count exceeds a data-relative threshold are
-split here: the larger side of such a key is spread over ``S`` salt buckets
-by a row hash and the smaller side is copied into every bucket.  The set of
-hot keys is bounded by construction (at most ``max_hot_keys`` per side, taken
-by a top-k over per-key counts), so it is broadcast safely.
+Skew: a single key (typically the null key of every untranslated id, or a
+group of repeated rows) may hold a large share of a side.  Spark's adaptive
+execution splits skewed partitions of inner and anti joins but not of full
+outer joins, so the full outer join is written as its three parts: the inner
+join of both sides (pairs), the origin rows whose key the destination lacks,
+and the destination rows whose key the origin lacks.  The anti joins probe the
+*distinct* keys of the other side, so a hot key there is one row.  Each side's
+shuffle is shared by its inner and anti join, and adaptive execution splits
+any oversized partition of either side at run time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +34,6 @@ STATUS = "reconciliation_status"
 HASH_E, HASH_A = "_hash_expected", "_hash_actual"
 
 
-@dataclass(frozen=True)
-class SkewPolicy:
-    """When and how hot join keys are split.
-
-    A key is hot on a side when it holds more than ``min_hot_rows`` rows
-    there and is among that side's ``max_hot_keys`` largest keys.  A hot key's larger side is spread over
-    ``ceil(rows / rows_per_bucket)`` buckets (at most ``max_buckets``).
-    """
-
-    enabled: bool = True
-    min_hot_rows: int = 200_000
-    max_hot_keys: int = 2_000
-    rows_per_bucket: int = 100_000
-    max_buckets: int = 4_096
-
-
 def status_rank(c: Column) -> Column:
     """Display order of statuses: MATCH, MISMATCH, MISSING_IN_DEST, EXTRA_IN_DEST."""
     rank = F.lit(len(STATUS_ORDER))
@@ -75,56 +59,8 @@ def _nullsafe(left: DataFrame, right: DataFrame, lcols: list[str], rcols: list[s
     return cond
 
 
-def _hot_keys(e: DataFrame, a: DataFrame, ek: list[str], ak: list[str], policy: SkewPolicy) -> DataFrame:
-    """Hot keys with their side counts and bucket count.
-
-    Each side contributes at most ``max_hot_keys`` keys: its largest key groups
-    above ``min_hot_rows`` (a per-partition top-k, then a merge: no shuffle of
-    all keys, no global join of key counts).  Any key left out is smaller than
-    the smallest one kept, so it holds less than 1/max_hot_keys of its side.
-    """
-    def top(side: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-        # A total order (count, then key) keeps the chosen set identical on
-        # every evaluation, so both sides always agree on the hot keys.
-        return (counts.filter(F.col(name) > policy.min_hot_rows)
-                .orderBy(F.desc(name), *[F.col(k).asc_nulls_first() for k in keys])
-                .limit(policy.max_hot_keys))
-
-    he, ha = top(e, ek, "_m"), top(a, ak, "_n")
-    # Both inputs hold at most max_hot_keys rows.
-    both = he.join(ha, _nullsafe(he, ha, ek, ak), "full").select(
-        *[F.coalesce(he[x], ha[y]).alias(f"_hk{i}") for i, (x, y) in enumerate(zip(ek, ak))],
-        F.coalesce(F.col("_m"), F.lit(0)).alias("_m"),
-        F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
-    buckets = F.least(F.ceil(F.greatest("_m", "_n") / F.lit(policy.rows_per_bucket)),
-                      F.lit(policy.max_buckets)).cast("int")
-    return both.select(*[f"_hk{i}" for i in range(len(ek))], "_m", "_n", buckets.alias("_s"))
-
-
-def _salted(side: DataFrame, keys: list[str], hot: DataFrame, is_origin: bool) -> DataFrame:
-    """Tag rows of hot keys with a salt bucket (spread) or all buckets (copied)."""
-    hk = [f"_hk{i}" for i in range(len(keys))]
-    tagged = side.join(F.broadcast(hot), _nullsafe(side, hot, keys, hk), "left")
-    mine, other = ("_m", "_n") if is_origin else ("_n", "_m")
-    # The larger side of a hot key is spread, the other copied; ties go to the
-    # origin.  A count of 0 means "not hot on that side", i.e. smaller.
-    spread = (F.col(mine) >= F.col(other)) if is_origin else (F.col(mine) > F.col(other))
-    ident = ["_rid"] if "_rid" in side.columns else side.columns
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in ident])
-    salt = (F.when(F.col("_s").isNull(), F.array(F.lit(0)))
-            .when(spread, F.array(F.pmod(row_hash, F.col("_s").cast("bigint")).cast("int")))
-            .otherwise(F.sequence(F.lit(0), F.col("_s") - 1)))
-    copied = F.col("_s").isNotNull() & ~spread
-    prefix = "_e" if is_origin else "_a"
-    return tagged.select(*[F.col(f"`{c}`") for c in side.columns if c != "_rid"],
-                         F.explode(salt).alias(f"{prefix}_salt"),
-                         copied.alias(f"{prefix}_copied"))
-
-
 def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
-              audit_cols: list[str] | None = None, skew: SkewPolicy | None = None,
-              row_ids: tuple[Column, Column] | None = None) -> DataFrame:
+              audit_cols: list[str] | None = None) -> DataFrame:
     """Reconcile mapped sides; see the module docstring for the semantics.
 
     ``expected`` and ``actual`` are outputs of
@@ -132,13 +68,7 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
     destination.  Columns of the result, in order: keys, ``audit_cols``,
     ``<value>_expected``..., ``_hash_expected``, ``<value>_actual``...,
     ``_hash_actual``, ``reconciliation_status``.
-
-    ``row_ids`` optionally gives a deterministic identity per input row (for
-    example the file and row position of a written table).  Hot keys are then
-    spread by it, so even a hot group of byte-identical copies is split;
-    without it rows are spread by a hash of their values.
     """
-    skew = skew or SkewPolicy()
     audit_cols = list(audit_cols or [])
     keys, values = mapping.keys, mapping.values
     if not keys:
@@ -154,33 +84,33 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
         *[q(k).alias(x) for k, x in zip(keys, ek)],
         *[q(c) for c in audit_cols],
         *[q(v).alias(f"{v}_expected") for v in values],
-        fingerprint([q(v) for v in values]).alias(HASH_E),
-        *([row_ids[0].alias("_rid")] if row_ids and skew.enabled else []))
+        fingerprint([q(v) for v in values]).alias(HASH_E))
     a = actual.select(
         *[q(k).alias(x) for k, x in zip(keys, ak)],
         *[q(v).alias(f"{v}_actual") for v in values],
-        fingerprint([q(v) for v in values]).alias(HASH_A),
-        *([row_ids[1].alias("_rid")] if row_ids and skew.enabled else []))
-
-    if skew.enabled:
-        hot = _hot_keys(e.drop("_rid"), a.drop("_rid"), ek, ak, skew)
-        e2, a2 = _salted(e, ek, hot, True), _salted(a, ak, hot, False)
-        cond = _nullsafe(e2, a2, ek, ak) & (e2["_e_salt"] == a2["_a_salt"])
-        joined = e2.join(a2, cond, "full")
-        # A copied row that found no partner in its bucket pairs in another one.
-        joined = joined.filter(
-            ~((F.col(HASH_E).isNull() & F.coalesce(F.col("_a_copied"), F.lit(False)))
-              | (F.col(HASH_A).isNull() & F.coalesce(F.col("_e_copied"), F.lit(False)))))
-    else:
-        joined = e.join(a, _nullsafe(e, a, ek, ak), "full")
+        fingerprint([q(v) for v in values]).alias(HASH_A))
+    e_cols = [c for c in e.columns if c not in ek]
+    a_cols = [c for c in a.columns if c not in ak]
+
+    pairs = e.join(a, _nullsafe(e, a, ek, ak), "inner")
+    pairs = pairs.select(*[F.col(x).alias(k) for x, k in zip(ek, keys)],
+                         *[q(c) for c in e_cols], *[q(c) for c in a_cols])
+    a_keys = a.select(*ak).distinct()
+    missing = e.join(a_keys, _nullsafe(e, a_keys, ek, ak), "left_anti").select(
+        *[F.col(x).alias(k) for x, k in zip(ek, keys)], *[q(c) for c in e_cols],
+        *[F.lit(None).cast("string").alias(c) for c in a_cols])
+    e_keys = e.select(*ek).distinct()
+    extra = a.join(e_keys, _nullsafe(a, e_keys, ak, ek), "left_anti").select(
+        *[F.col(x).alias(k) for x, k in zip(ak, keys)],
+        *[F.lit(None).cast("string").alias(c) for c in e_cols], *[q(c) for c in a_cols])
+    joined = pairs.unionByName(missing).unionByName(extra)
 
     status = (F.when(F.col(HASH_A).isNull(), F.lit(MISSING))
               .when(F.col(HASH_E).isNull(), F.lit(EXTRA))
               .when(F.col(HASH_E) == F.col(HASH_A), F.lit(MATCH))
               .otherwise(F.lit(MISMATCH)))
     return joined.select(
-        *[F.coalesce(F.col(x), F.col(y)).alias(k) for k, x, y in zip(keys, ek, ak)],
-        *[q(c) for c in audit_cols],
+        *[q(k) for k in keys], *[q(c) for c in audit_cols],
         *[F.col(f"`{v}_expected`") for v in values], F.col(HASH_E),
         *[F.col(f"`{v}_actual`") for v in values], F.col(HASH_A),
         status.alias(STATUS))

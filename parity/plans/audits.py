@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parity.operators.mapping import Mapping, dataset_names, load_mapping
-from parity.operators.reconcile import SkewPolicy, reconcile
+from parity.operators.reconcile import reconcile
 from parity.operators.report import (SCORECARD_COLUMNS, combined, detail, html_rows, scorecard,
                                      status_summary)
 from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema
@@ -73,7 +73,7 @@ def sides(t: Tables, dataset: str, origin: DataFrame | None = None,
 
 def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
             destination: DataFrame | None = None, mapping: Mapping | None = None,
-            pad_keys: bool = False, skew: SkewPolicy | None = None) -> Prepared:
+            pad_keys: bool = False) -> Prepared:
     """Plan one dataset's reconcile; schemas are checked before any join."""
     mapping = mapping or load_mapping(t.mapping, dataset)
     o, d = sides(t, dataset, origin, destination)
@@ -82,7 +82,7 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     e = apply_mapping(o, mapping, "origin", t.lookup, audit=True)
     a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys)
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
-    rec = reconcile(e, a, mapping, audit_cols, skew)
+    rec = reconcile(e, a, mapping, audit_cols)
     return Prepared(mapping, o, d, e, a, audit_cols, rec)
 
 
@@ -104,27 +104,23 @@ def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str,
     return spark.read.parquet(f"{folder}/scorecard")
 
 
-def run_dataset(t: Tables, dataset: str, folder: str, skew: SkewPolicy | None = None,
-                **kw) -> tuple[DataFrame, DataFrame, Prepared]:
+def run_dataset(t: Tables, dataset: str, folder: str, **kw) -> tuple[DataFrame, DataFrame, Prepared]:
     """Run one dataset job into ``folder`` (which must not exist yet).
 
     Both mapped sides are written once (``expected``, ``actual``) and the
     reconcile reads them back: the extraction and id translation run a
-    single time, the hot-key pass scans only the key columns of a parquet
-    table, and a lost executor restarts from the written sides.  Returns the
+    single time, the distinct-key probes scan only the key columns of a
+    parquet table, and a lost executor restarts from the written sides.  Returns the
     reconciled table read back from its parquet copy, the scorecard, and the
     planned pieces.
     """
     spark = t.spark
-    p = prepare(t, dataset, skew=skew, **kw)
+    p = prepare(t, dataset, **kw)
     p.expected.write.mode("errorifexists").parquet(f"{folder}/expected")
     p.actual.write.mode("errorifexists").parquet(f"{folder}/actual")
     expected = spark.read.parquet(f"{folder}/expected")
     actual = spark.read.parquet(f"{folder}/actual")
-    # File and row position identify every written row, so hot keys split
-    # even when their rows are identical copies.
-    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    rec = reconcile(expected, actual, p.mapping, p.audit_cols, skew, row_ids=(position, position))
+    rec = reconcile(expected, actual, p.mapping, p.audit_cols)
     rec.write.mode("errorifexists").parquet(f"{folder}/reconciled")
     rec = spark.read.parquet(f"{folder}/reconciled")
     p = Prepared(p.mapping, p.origin, p.destination, expected, actual, p.audit_cols, rec)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parity.functions.text import bool_to_int, canonical, canonical_frame, strip_prefix, ws_trim
 from parity.operators import lookup as lk
 from parity.operators.mapping import ColumnRule, Mapping, load_mapping
-from parity.operators.reconcile import MATCH, MISMATCH, STATUS, SkewPolicy, reconcile
+from parity.operators.reconcile import MATCH, MISMATCH, STATUS, reconcile
 from parity.operators.report import status_counts
 from parity.operators.transform import apply_mapping
 from parity.plans import extracts as x

@@ -10,12 +10,10 @@ from hypothesis import strategies as st
 
 from parity.operators.lookup import clean_lookup
 from parity.operators.mapping import ColumnRule, Mapping, MappingError
-from parity.operators.reconcile import SkewPolicy, reconcile
+from parity.operators.reconcile import reconcile
 from parity.operators.report import scorecard
 from parity.operators.transform import SchemaMismatch, apply_mapping, audit_name
 
-TINY_SKEW = SkewPolicy(min_hot_rows=0, max_hot_keys=3, rows_per_bucket=2, max_buckets=8)
-NO_SKEW = SkewPolicy(enabled=False)
 
 EXAMPLE = Mapping("example", (
     ColumnRule("src_employee_id", "employee_id", "idmap", True, "SOURCE",
@@ -26,7 +24,7 @@ EXAMPLE = Mapping("example", (
 ))
 
 
-def run_example(spark, skew):
+def run_example(spark):
     # Made-up people, ids and emails.
     lookup = clean_lookup(spark.createDataFrame(
         [(1, "1", "G1"), (2, "2", "G2"), (3, "3", "G3")], "seq long, src_id string, dest_id string"))
@@ -39,12 +37,11 @@ def run_example(spark, skew):
         "employee_id string, active_flag int, organisation_name string, email_address string")
     e = apply_mapping(origin, EXAMPLE, "origin", lookup, audit=True)
     a = apply_mapping(dest, EXAMPLE, "destination", lookup)
-    return reconcile(e, a, EXAMPLE, [audit_name(r) for r in EXAMPLE.rules], skew)
+    return reconcile(e, a, EXAMPLE, [audit_name(r) for r in EXAMPLE.rules])
 
 
-@pytest.mark.parametrize("skew", [NO_SKEW, TINY_SKEW, SkewPolicy()])
-def test_end_to_end_example(spark, skew):
-    rec = run_example(spark, skew)
+def test_end_to_end_example(spark):
+    rec = run_example(spark)
     got = {r["employee_id"]: r["reconciliation_status"] for r in rec.collect()}
     assert got == {"G1": "MATCH", "G2": "MISMATCH", "G3": "MISSING_IN_DEST", "G9": "EXTRA_IN_DEST"}
     card = scorecard(rec, "example").first()
@@ -57,22 +54,20 @@ def simple(key="k", values=("v",)):
     return Mapping("t", tuple(rules))
 
 
-def rec_rows(spark, left, right, mapping, skew, schema="k string, v string"):
+def rec_rows(spark, left, right, mapping, schema="k string, v string"):
     e = apply_mapping(spark.createDataFrame(left, schema), mapping, "origin")
     a = apply_mapping(spark.createDataFrame(right, schema), mapping, "destination")
-    return reconcile(e, a, mapping, [], skew).collect()
+    return reconcile(e, a, mapping, []).collect()
 
 
-@pytest.mark.parametrize("skew", [NO_SKEW, TINY_SKEW])
-def test_duplicate_keys_give_m_times_n_rows(spark, skew):
-    rows = rec_rows(spark, [("a", "1"), ("a", "2")], [("a", "1"), ("a", "3"), ("a", "4")], simple(), skew)
+def test_duplicate_keys_give_m_times_n_rows(spark):
+    rows = rec_rows(spark, [("a", "1"), ("a", "2")], [("a", "1"), ("a", "3"), ("a", "4")], simple())
     assert len(rows) == 6
     assert Counter(r["reconciliation_status"] for r in rows) == Counter({"MISMATCH": 5, "MATCH": 1})
 
 
-@pytest.mark.parametrize("skew", [NO_SKEW, TINY_SKEW])
-def test_null_keys_match_only_null_keys(spark, skew):
-    rows = rec_rows(spark, [(None, "x"), ("b", "y")], [(None, "x"), ("c", "y")], simple(), skew)
+def test_null_keys_match_only_null_keys(spark):
+    rows = rec_rows(spark, [(None, "x"), ("b", "y")], [(None, "x"), ("c", "y")], simple())
     got = sorted((r["k"] or "", r["reconciliation_status"]) for r in rows)
     assert got == [("", "MATCH"), ("b", "MISSING_IN_DEST"), ("c", "EXTRA_IN_DEST")]
 
@@ -86,18 +81,18 @@ def test_integer_matches_double(spark):
 
 def test_delimiters_do_not_hide_a_mismatch(spark):
     m = simple(values=("v", "w"))
-    rows = rec_rows(spark, [("a", "a||b", "c")], [("a", "a", "b||c")], m, NO_SKEW, "k string, v string, w string")
+    rows = rec_rows(spark, [("a", "a||b", "c")], [("a", "a", "b||c")], m, "k string, v string, w string")
     assert rows[0]["reconciliation_status"] == "MISMATCH"
 
 
 def test_null_differs_from_empty_text(spark):
-    rows = rec_rows(spark, [("a", None)], [("a", "")], simple(), NO_SKEW)
+    rows = rec_rows(spark, [("a", None)], [("a", "")], simple())
     assert rows[0]["reconciliation_status"] == "MISMATCH"
 
 
 def test_keys_only_never_mismatch(spark):
     m = Mapping("t", (ColumnRule("k", "k", "direct", True),))
-    rows = rec_rows(spark, [("a", "1")], [("a", "2")], m, NO_SKEW)
+    rows = rec_rows(spark, [("a", "1")], [("a", "2")], m)
     assert [r["reconciliation_status"] for r in rows] == ["MATCH"]
 
 
@@ -155,17 +150,22 @@ side = st.lists(st.tuples(keys, vals), max_size=8)
 
 @settings(max_examples=15, deadline=None)
 @given(left=side, right=side)
-def test_salted_join_equals_plain_join(spark, left, right):
-    m = simple()
-    plain = rec_rows(spark, left, right, m, NO_SKEW)
-    salted = rec_rows(spark, left, right, m, TINY_SKEW)
-    def norm(rows):
-        return sorted((tuple(r) for r in rows), key=repr)
-    assert norm(plain) == norm(salted)
+def test_row_count_is_m_times_n(spark, left, right):
+    rows = rec_rows(spark, left, right, simple())
     ck = Counter(k for k, _ in left)
     cn = Counter(k for k, _ in right)
     expected = sum(ck[k] * cn[k] if cn[k] else ck[k] for k in ck) + sum(cn[k] for k in cn if not ck[k])
-    assert len(plain) == expected
+    assert len(rows) == expected
+    pairs = Counter((r["k"], r["v_expected"], r["v_actual"]) for r in rows)
+    want = Counter()
+    for k, v in left:
+        partners = [w for k2, w in right if k2 == k]
+        for w in partners or [None]:
+            want[(k, v, w)] += 1
+    for k, w in right:
+        if not ck[k]:
+            want[(k, None, w)] += 1
+    assert pairs == want
 
 
 @settings(max_examples=10, deadline=None)
@@ -173,26 +173,42 @@ def test_salted_join_equals_plain_join(spark, left, right):
 def test_swapping_sides_swaps_missing_and_extra(spark, rows):
     m = simple()
     other = rows[: len(rows) // 2]
-    ab = Counter(r["reconciliation_status"] for r in rec_rows(spark, rows, other, m, NO_SKEW))
-    ba = Counter(r["reconciliation_status"] for r in rec_rows(spark, other, rows, m, NO_SKEW))
+    ab = Counter(r["reconciliation_status"] for r in rec_rows(spark, rows, other, m))
+    ba = Counter(r["reconciliation_status"] for r in rec_rows(spark, other, rows, m))
     assert ab["MISSING_IN_DEST"] == ba["EXTRA_IN_DEST"] and ab["EXTRA_IN_DEST"] == ba["MISSING_IN_DEST"]
     assert ab["MATCH"] == ba["MATCH"] and ab["MISMATCH"] == ba["MISMATCH"]
 
 
-def test_hot_group_of_identical_copies_is_split(spark, tmp_path):
-    from pyspark.sql import functions as F
+def test_hot_key_partitions_are_split_at_run_time(spark):
+    """A hot key (including identical copies and null keys) lands in a skewed
+    partition; adaptive execution splits it and the result is unchanged."""
     m = simple()
-    rows = [("a", "1")] * 40 + [("b", "2")]
-    spark.createDataFrame(rows, "k string, v string").repartition(3).write.parquet(str(tmp_path / "o"))
-    spark.createDataFrame([("a", "1"), ("a", "9"), ("c", "3")], "k string, v string").write.parquet(str(tmp_path / "d"))
-    o, d = spark.read.parquet(str(tmp_path / "o")), spark.read.parquet(str(tmp_path / "d"))
+    rows = [("a", "1")] * 3000 + [(None, "n")] * 2000 + [(f"k{i}", "x") for i in range(50)]
+    o = spark.createDataFrame(rows, "k string, v string")
+    d = spark.createDataFrame([("a", "1"), ("a", "9"), (None, "n"), ("c", "3")], "k string, v string")
     e, a = apply_mapping(o, m, "origin"), apply_mapping(d, m, "destination")
-    pos = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    policy = SkewPolicy(min_hot_rows=5, max_hot_keys=2, rows_per_bucket=5, max_buckets=8)
-    salted = reconcile(e, a, m, [], policy, row_ids=(pos, pos))
-    plain = reconcile(e, a, m, [], NO_SKEW)
-    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
-    assert salted.count() == 40 * 2 + 1 + 1
+    conf = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rec = reconcile(e, a, m, [])
+        got = Counter((r["k"], r["reconciliation_status"]) for r in rec.collect())
+        plan = rec._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got[("a", "MATCH")] == 3000 and got[("a", "MISMATCH")] == 3000
+    assert got[(None, "MATCH")] == 2000 and got[("c", "EXTRA_IN_DEST")] == 1
+    assert sum(got.values()) == 6000 + 2000 + 50 + 1
+    assert "skew=true" in plan
 
 
 def test_one_source_feeding_two_targets(spark):
