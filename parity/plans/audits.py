@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from parity.operators.mapping import Mapping, dataset_names, load_mapping
+from parity.operators.mapping import Mapping, MappingError, dataset_names, load_mapping, validate_mapping
 from parity.operators.reconcile import reconcile
 from parity.operators.report import (SCORECARD_COLUMNS, combined, detail, html_rows, scorecard,
                                      status_summary)
@@ -162,11 +162,16 @@ def finished_datasets(spark: SparkSession, folder: str) -> set[str]:
     return {r["dataset"] for r in runs.filter(F.col("error").isNull()).select("dataset").distinct().collect()}
 
 
-def _run_one(t: Tables, folder: str, name: str, **kw) -> None:
-    """Run one dataset of a multi-dataset run and append its row to the run table."""
+def _run_one(t: Tables, folder: str, name: str, invalid: str | None = None, **kw) -> None:
+    """Run one dataset of a multi-dataset run and append its row to the run table.
+
+    ``invalid`` is the validation error of the dataset's mapping: such a
+    dataset is refused without reading any data."""
     spark = t.spark
     attempt = _attempt_id()
     try:
+        if invalid is not None:
+            raise MappingError(f"invalid mapping: {invalid}")
         _rec, card, _p = run_dataset(t, name, f"{folder}/{name}/{attempt}", **kw)
         row = card.select(*SCORECARD_COLUMNS, F.lit(None).cast("string").alias("error"))
     except Exception as exc:  # each dataset is isolated; the error is reported
@@ -193,8 +198,10 @@ def run_all(t: Tables, folder: str, datasets: list[str] | None = None, parallel:
     names = datasets if datasets is not None else dataset_names(t.table("column_map"))
     done = finished_datasets(spark, folder)
     todo = [n for n in names if n not in done]
+    checks = {r["dataset_name"]: r["error"] for r in validate_mapping(t.mapping)
+              .filter(~F.col("valid")).select("dataset_name", "error").collect()}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for f in [pool.submit(_run_one, t, folder, name, **kw) for name in todo]:
+        for f in [pool.submit(_run_one, t, folder, name, checks.get(name), **kw) for name in todo]:
             f.result()
     return latest_runs(spark, folder, names)
 
