@@ -29,11 +29,13 @@ from parity.sources.tables import Tables
 
 @dataclass(frozen=True)
 class DatasetPair:
-    """How to extract the origin and destination inputs of one dataset."""
+    """How to extract the origin and destination inputs of one dataset, and
+    any rows set aside from the comparison (written next to the reports)."""
 
     name: str
     origin: Callable[[Tables], DataFrame]
     destination: Callable[[Tables], DataFrame]
+    set_aside: Callable[[Tables], DataFrame] | None = None
 
 
 PAIRS = {
@@ -41,7 +43,8 @@ PAIRS = {
     "sites": DatasetPair("sites", x.sites_origin, x.sites_destination),
     "departments": DatasetPair("departments", x.departments_origin, x.departments_destination),
     "feature_flags": DatasetPair("feature_flags", x.enabled_sites_origin, x.feature_flags_destination),
-    "flsa_codes": DatasetPair("flsa_codes", x.flsa_codes_origin, x.flsa_codes_destination),
+    "flsa_codes": DatasetPair("flsa_codes", x.flsa_codes_origin, x.flsa_codes_destination,
+                              x.flsa_code_quarantine),
     "time_off_reasons": DatasetPair("time_off_reasons", x.time_off_reasons_origin,
                                     x.time_off_reasons_destination),
 }
@@ -116,6 +119,9 @@ def run_dataset(t: Tables, dataset: str, folder: str, **kw) -> tuple[DataFrame,
     """
     spark = t.spark
     p = prepare(t, dataset, **kw)
+    pair = PAIRS.get(dataset)
+    if pair is not None and pair.set_aside is not None and kw.get("origin") is None:
+        pair.set_aside(t).write.mode("errorifexists").parquet(f"{folder}/set_aside")
     p.expected.write.mode("errorifexists").parquet(f"{folder}/expected")
     p.actual.write.mode("errorifexists").parquet(f"{folder}/actual")
     expected = spark.read.parquet(f"{folder}/expected")

@@ -196,14 +196,30 @@ def scorecard(spark, data_dir):
     return rp.scorecard(_employees(spark, data_dir).reconciled, "employees")
 
 
-def combined_report(spark, data_dir):
+def _materialised_employees(spark, data_dir, job: str):
+    """The employees reconcile written once into a run folder and read back."""
     p = _employees(spark, data_dir)
-    return rp.combined(p.reconciled, p.mapping, p.audit_cols)
+    folder = run_dir(spark, job)
+    p.reconciled.write.mode("errorifexists").parquet(f"{folder}/reconciled")
+    return p, spark.read.parquet(f"{folder}/reconciled"), folder
+
+
+def combined_report(spark, data_dir):
+    """Combined employees report, written as a CSV folder and returned."""
+    from parity.sources.files import write_csv
+    p, rec, folder = _materialised_employees(spark, data_dir, "combined_report")
+    report = rp.combined(rec, p.mapping, p.audit_cols)
+    write_csv(report, f"{folder}/combined")
+    return report
 
 
 def html_report_rows(spark, data_dir):
-    p = _employees(spark, data_dir)
-    return rp.html_rows(rp.combined(p.reconciled, p.mapping, p.audit_cols))
+    """Status-coloured HTML rows of the combined report, written as text files."""
+    from parity.sources.files import write_text
+    p, rec, folder = _materialised_employees(spark, data_dir, "html_report_rows")
+    rows = rp.html_rows(rp.combined(rec, p.mapping, p.audit_cols))
+    write_text(rows, "html", f"{folder}/html")
+    return rows
 
 
 def mismatch_columns(spark, data_dir):
