@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parity.functions.text import bool_to_int, canonical, canonical_frame, strip_prefix, ws_trim
+from parity.functions.text import bool_to_int, canonical, canonical_frame, fingerprint, strip_prefix, ws_trim
 from parity.operators import lookup as lk
 from parity.operators.mapping import ColumnRule, Mapping, load_mapping
 from parity.operators.reconcile import MATCH, MISMATCH, STATUS, reconcile
@@ -493,7 +493,6 @@ def audit_trail(t: Tables, dataset: str = "employees") -> DataFrame:
 
 def row_fingerprints(t: Tables) -> DataFrame:
     """Fingerprint of each mapped origin employee row, with its raw employee id."""
-    from parity.functions.text import fingerprint
     mapping = load_mapping(t.mapping, "employees")
     o = x.employees_origin(t)
     e = apply_mapping(o, mapping, "origin", t.lookup, audit=True)

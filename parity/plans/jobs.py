@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from parity.functions.text import clean_name, fold_name
+from parity.functions.text import clean_name, fold_name, ws_trim
 from parity.operators import lookup as lk
 from parity.operators.graph import connected_components, transitive_closure
 from parity.operators import mapping as mp
@@ -392,7 +392,7 @@ def person_identity_clusters(spark, data_dir):
     t = _t(spark, data_dir)
     persons = t.person.select("person_id", "email")
     by_email = (persons.filter(F.col("email").isNotNull())
-                .select("person_id", F.concat(F.lit("e:"), F.lower(dx.ws_trim(F.col("email")))).alias("g")))
+                .select("person_id", F.concat(F.lit("e:"), F.lower(ws_trim(F.col("email")))).alias("g")))
     by_ext = (t.person_site_map.filter(F.col("external_id").isNotNull())
               .select("person_id", F.concat(F.lit("x:"), F.col("external_id")).alias("g"))
               .join(persons.select(F.col("person_id").alias("_p")), F.col("person_id") == F.col("_p"), "left_semi"))
@@ -461,7 +461,6 @@ def probable_person_matches(spark, data_dir):
     destination site.  Each pair carries which evidence matched and a score
     (email 0.6, name 0.3, same site 0.1).
     """
-    from parity.functions.text import ws_trim
     p = _employees(spark, data_dir)
     rec = p.reconciled
     norm_name = lambda c: F.regexp_replace(F.lower(c), r"[^\p{L}]", "")
