@@ -32,68 +32,84 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 # --- extracts --------------------------------------------------------------
 
 def extract_employees_origin(spark, data_dir):
+    """Origin employees: eligible users of the listed units, one row per user."""
     return x.employees_origin(_t(spark, data_dir))
 
 
 def extract_employees_destination(spark, data_dir):
+    """Destination employees: persons with their home-site maps, fan-out collapsed."""
     return x.employees_destination(_t(spark, data_dir))
 
 
 def extract_departments_origin(spark, data_dir):
+    """Origin departments: distinct names per origin group (Default and All Locations merge into Campus-Wide)."""
     return x.departments_origin(_t(spark, data_dir))
 
 
 def extract_departments_destination(spark, data_dir):
+    """Destination departments: active department links per company."""
     return x.departments_destination(_t(spark, data_dir))
 
 
 def extract_sites_origin(spark, data_dir):
+    """Origin sites: units that are not disabled, demo or archived."""
     return x.sites_origin(_t(spark, data_dir))
 
 
 def extract_sites_destination(spark, data_dir):
+    """Destination sites: company, site link, site and building with address."""
     return x.sites_destination(_t(spark, data_dir))
 
 
 def extract_feature_flags_origin(spark, data_dir):
+    """Origin feature flags: feature keys enabled per unit."""
     return x.feature_flags_origin(_t(spark, data_dir))
 
 
 def extract_feature_flags_destination(spark, data_dir):
+    """Destination feature flags: on/off state of one feature per site."""
     return x.feature_flags_destination(_t(spark, data_dir))
 
 
 def extract_flsa_codes_origin(spark, data_dir):
+    """Origin FLSA codes: vendor codes per unit, internal value minus one."""
     return x.flsa_codes_origin(_t(spark, data_dir))
 
 
 def extract_flsa_codes_destination(spark, data_dir):
+    """Destination FLSA codes and values per site."""
     return x.flsa_codes_destination(_t(spark, data_dir))
 
 
 def extract_time_off_reasons_origin(spark, data_dir):
+    """Origin time-off reasons: distinct trimmed names per group, retired ones dropped."""
     return x.time_off_reasons_origin(_t(spark, data_dir))
 
 
 def extract_time_off_reasons_destination(spark, data_dir):
+    """Destination time-off reasons and their active state per company."""
     return x.time_off_reasons_destination(_t(spark, data_dir))
 
 
 def flsa_code_quarantine(spark, data_dir):
+    """Origin FLSA rows whose internal code is not an integer."""
     return x.flsa_code_quarantine(_t(spark, data_dir))
 
 
 # --- mapping and lookup ----------------------------------------------------
 
 def normalized_mapping(spark, data_dir):
+    """The column mapping normalised for the reconcile jobs."""
     return _t(spark, data_dir).mapping
 
 
 def validate_mapping(spark, data_dir):
+    """Per dataset: rule and key counts and whether its mapping may run."""
     return mp.validate_mapping(_t(spark, data_dir).mapping)
 
 
 def mapping_name_fold(spark, data_dir):
+    """Column names of the mapping cleaned and folded as headers are matched."""
     cm = _t(spark, data_dir).column_map
     return cm.select("rule_id", clean_name(F.col("source_column")).alias("source_clean"),
                      clean_name(F.col("target_column")).alias("target_clean"),
@@ -102,6 +118,7 @@ def mapping_name_fold(spark, data_dir):
 
 
 def lookup_clean(spark, data_dir):
+    """The id lookup with every text cell trimmed."""
     return _t(spark, data_dir).lookup.select("seq", "entity", "source_id", "destination_id")
 
 
@@ -110,70 +127,86 @@ def _idmap(spark, data_dir, dedupe):
 
 
 def idmap_first(spark, data_dir):
+    """Each lookup source id resolved to the destination id of its first row."""
     return _idmap(spark, data_dir, "first")
 
 
 def idmap_last(spark, data_dir):
+    """Each lookup source id resolved to the destination id of its last row."""
     return _idmap(spark, data_dir, "last")
 
 
 def idmap_most_common(spark, data_dir):
+    """Each lookup source id resolved to its most frequent destination id."""
     return _idmap(spark, data_dir, "most_common")
 
 
 def lookup_ambiguous_keys(spark, data_dir):
+    """Lookup source ids that map to more than one destination id."""
     return lk.ambiguous_keys(_t(spark, data_dir).lookup)
 
 
 def lookup_coverage_by_entity(spark, data_dir):
+    """Per lookup entity: size, null destinations, ambiguity and upper-case ids."""
     return dx.lookup_coverage(_t(spark, data_dir))
 
 
 def unmapped_ids(spark, data_dir):
+    """Origin employee ids the lookup cannot translate: row count and five samples."""
     t = _t(spark, data_dir)
     ids = x.employees_origin(t).select(F.col("employee_id").cast("string").alias("v"))
     return lk.unmapped(ids, "v", t.lookup)
 
 
 def lookup_suggestions(spark, data_dir):
+    """Lookup rows to add for unmapped users, found through destination external ids."""
     return dx.lookup_suggestions(_t(spark, data_dir))
 
 
 def site_name_candidates(spark, data_dir):
+    """Destination sites for origin units without a lookup entry, by normalised name."""
     return dx.site_name_candidates(_t(spark, data_dir))
 
 
 # --- rules -----------------------------------------------------------------
 
 def canonical_text(spark, data_dir):
+    """Every app_user value as canonical comparison text."""
     return dx.canonical_app_user(_t(spark, data_dir))
 
 
 def bool_to_int_rule(spark, data_dir):
+    """The bool_to_int rule applied to the three status flags of each unit."""
     return dx.unit_flags_as_int(_t(spark, data_dir))
 
 
 def strip_prefix_rule(spark, data_dir):
+    """The strip_prefix rule applied to every destination group name."""
     return dx.group_names_stripped(_t(spark, data_dir))
 
 
 def origin_side_fold(spark, data_dir):
+    """The origin value of a strip_prefix rule on TARGET: trimmed and upper-cased only."""
     return dx.origin_side_fold(_t(spark, data_dir))
 
 
 def side_gating(spark, data_dir):
+    """The employees rules applied to the destination extract (SOURCE-only rules skipped)."""
     return dx.mapped_side(_t(spark, data_dir), "employees", "destination")
 
 
 def apply_mapping(spark, data_dir):
+    """The employees rules applied to the origin extract, in destination names."""
     return dx.mapped_side(_t(spark, data_dir), "employees", "origin")
 
 
 def audit_trail(spark, data_dir):
+    """Raw origin values (canonical text) next to the translated employee keys."""
     return dx.audit_trail(_t(spark, data_dir))
 
 
 def row_fingerprint(spark, data_dir):
+    """Fingerprint of each mapped origin employee row."""
     return dx.row_fingerprints(_t(spark, data_dir))
 
 
@@ -184,15 +217,18 @@ def _employees(spark, data_dir) -> audits.Prepared:
 
 
 def reconcile_rows(spark, data_dir):
+    """The employees reconcile, one labelled row per joined pair."""
     p = _employees(spark, data_dir)
     return rp.detail(p.reconciled, p.mapping, [])
 
 
 def status_summary(spark, data_dir):
+    """Reconciled employee rows per status, in display order."""
     return rp.status_summary(_employees(spark, data_dir).reconciled)
 
 
 def scorecard(spark, data_dir):
+    """Pass/fail scorecard and verdict text of the employees reconcile."""
     return rp.scorecard(_employees(spark, data_dir).reconciled, "employees")
 
 
@@ -223,53 +259,65 @@ def html_report_rows(spark, data_dir):
 
 
 def mismatch_columns(spark, data_dir):
+    """The compared columns that differ on each mismatched employee row."""
     p = _employees(spark, data_dir)
     return rp.mismatch_columns(p.reconciled, p.mapping)
 
 
 def mismatch_rate_by_column(spark, data_dir):
+    """Share of mismatched employee rows caused by each compared column."""
     p = _employees(spark, data_dir)
     return rp.mismatch_rate_by_column(rp.mismatch_columns(p.reconciled, p.mapping), p.mapping)
 
 
 def reconcile_null_keys(spark, data_dir):
+    """Employee rows whose key is null after translation, per status."""
     p = _employees(spark, data_dir)
     return dx.null_keys(p.reconciled, p.mapping.keys)
 
 
 def reconcile_duplicate_keys(spark, data_dir):
+    """Employee keys on more than one row of either side, and the rows they produce."""
     return dx.duplicate_keys(_t(spark, data_dir), "employees")
 
 
 def reconcile_keys_only(spark, data_dir):
+    """Time-off reasons reconciled on their keys alone (presence only)."""
     return dx.keys_only(_t(spark, data_dir), "time_off_reasons")
 
 
 def email_case_only_mismatch(spark, data_dir):
+    """Employee mismatches caused only by email case or outer whitespace."""
     return dx.email_case_only(_employees(spark, data_dir).reconciled)
 
 
 def status_by_site(spark, data_dir):
+    """Employees reconcile broken down by destination site."""
     return dx.status_by_site(_employees(spark, data_dir).reconciled)
 
 
 def site_headcount_comparison(spark, data_dir):
+    """Employees per destination site in both systems and the difference."""
     return dx.site_headcount(_t(spark, data_dir))
 
 
 def key_profile(spark, data_dir):
+    """Join-key profile of both employees sides before a large run."""
     return dx.key_profile(_t(spark, data_dir))
 
 
 def sampled_match_rate(spark, data_dir):
+    """Employees match percentage over a seeded 2% sample of keys."""
     return dx.sampled_match_rate(_t(spark, data_dir))
 
 
 def cardinality_check(spark, data_dir):
+    """Each valid dataset's cardinality hint checked against its key repeats."""
     return dx.cardinality_check(_t(spark, data_dir))
 
 
 def side_row_counts(spark, data_dir):
+    """Origin and destination input rows of every dataset, before joining."""
     return dx.side_row_counts(_t(spark, data_dir))
 
 
@@ -280,34 +328,42 @@ def _audit(spark, data_dir, dataset):
 
 
 def audit_employees(spark, data_dir):
+    """Whole employees job: both extracts, mapping, reconcile, reports."""
     return _audit(spark, data_dir, "employees")
 
 
 def audit_sites(spark, data_dir):
+    """Whole sites job: live units against destination sites and buildings."""
     return _audit(spark, data_dir, "sites")
 
 
 def audit_departments(spark, data_dir):
+    """Whole departments job: department names per company in both systems."""
     return _audit(spark, data_dir, "departments")
 
 
 def audit_feature_flags(spark, data_dir):
+    """Whole feature-flag job for one feature: enabled sites in both systems."""
     return _audit(spark, data_dir, "feature_flags")
 
 
 def audit_flsa_codes(spark, data_dir):
+    """Whole FLSA job: code values per site in both systems."""
     return _audit(spark, data_dir, "flsa_codes")
 
 
 def audit_time_off_reasons(spark, data_dir):
+    """Whole time-off job: active reason names per company in both systems."""
     return _audit(spark, data_dir, "time_off_reasons")
 
 
 def audit_all_datasets(spark, data_dir):
+    """Every dataset of the mapping table, one scorecard row each, failures isolated."""
     return audits.run_all(_t(spark, data_dir), run_dir(spark, "audit_all"))
 
 
 def run_rollup(spark, data_dir):
+    """One row for a whole run: datasets attempted, succeeded, errored, passed, failed."""
     return audits.run_rollup(audit_all_datasets(spark, data_dir))
 
 
@@ -322,6 +378,7 @@ def reconcile_history_append(spark, data_dir, run_id: str = "nightly"):
 
 
 def snapshot_write(spark, data_dir, fmt: str = "parquet"):
+    """Timestamped snapshot of the reconciled employee rows; returns its path and row count."""
     p = _employees(spark, data_dir)
     return write_snapshot(rp.detail(p.reconciled, p.mapping, p.audit_cols), run_dir(spark, "snapshots"),
                           "employees_reconciled", fmt)
@@ -330,65 +387,80 @@ def snapshot_write(spark, data_dir, fmt: str = "parquet"):
 # --- data quality ----------------------------------------------------------
 
 def duplicate_emails(spark, data_dir):
+    """Origin users sharing an email once case and outer whitespace are ignored."""
     return dx.duplicate_emails(_t(spark, data_dir))
 
 
 def excluded_units(spark, data_dir):
+    """Origin units the site extract leaves out, with the reason."""
     return dx.excluded_units(_t(spark, data_dir))
 
 
 def excluded_employees_reasons(spark, data_dir):
+    """Origin users the employee extract leaves out, with the first reason."""
     return dx.excluded_employees(_t(spark, data_dir))
 
 
 def terminated_users_migrated(spark, data_dir):
+    """Users terminated before the cutoff that still exist in the destination."""
     return dx.terminated_users_migrated(_t(spark, data_dir))
 
 
 def time_off_reason_variants(spark, data_dir):
+    """Reason names per origin group that differ only in case or outer spaces."""
     return dx.time_off_reason_variants(_t(spark, data_dir))
 
 
 def person_site_fanout(spark, data_dir):
+    """Destination persons with several site-map rows."""
     return dx.person_site_fanout(_t(spark, data_dir))
 
 
 def orphan_site_maps(spark, data_dir):
+    """Destination site-map rows that point at no person or no site."""
     return dx.orphan_site_maps(_t(spark, data_dir))
 
 
 def building_completeness(spark, data_dir):
+    """Per destination site: buildings and missing address data."""
     return dx.building_completeness(_t(spark, data_dir))
 
 
 def company_site_hierarchy_check(spark, data_dir):
+    """Whether each migrated site hangs under the company of its origin unit."""
     return dx.company_site_hierarchy(_t(spark, data_dir))
 
 
 def feature_flag_matrix(spark, data_dir):
+    """Every feature's on/off state per site in both systems."""
     return dx.feature_flag_matrix(_t(spark, data_dir))
 
 
 def approx_distinct_persons_per_site(spark, data_dir):
+    """Distinct persons per home site (sketch for large sites, exact for small)."""
     return dx.approx_distinct_persons(_t(spark, data_dir))
 
 
 def unit_size_quantiles(spark, data_dir):
+    """Quantiles of users per origin unit, showing the largest units."""
     return dx.unit_size_quantiles(_t(spark, data_dir))
 
 
 def top_sites_by_mappings(spark, data_dir):
+    """The ten home sites with the most site-map rows."""
     return dx.top_sites(_t(spark, data_dir))
 
 
 # --- graphs ----------------------------------------------------------------
 
 def org_hierarchy_closure(spark, data_dir):
+    """Every ancestor-descendant pair of the destination group hierarchy."""
     t = _t(spark, data_dir)
     return transitive_closure(x.active_links(t), "group_id", "related_group_id")
 
 
 def person_identity_clusters(spark, data_dir):
+    """Destination persons grouped by shared email or shared origin id."""
     t = _t(spark, data_dir)
     persons = t.person.select("person_id", "email")
     by_email = (persons.filter(F.col("email").isNotNull())
