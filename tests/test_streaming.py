@@ -33,3 +33,26 @@ def test_stream_resumes_after_stop(spark, tiny, tmp_path):
     want = Counter((r["person_id"], r["reconciliation_status"])
                    for r in full.select("person_id", "reconciliation_status").collect())
     assert first > 0 and got == want
+
+
+def test_daily_changes_survive_a_restart(spark, tiny, tmp_path):
+    # Split in delivery order (row position in the file): later rows are at
+    # most 30 days late, inside the 31-day watermark.
+    folder = str(tmp_path / "tables")
+    users = Tables(spark, tiny).app_user
+    pos = users.withColumn("_pos", F.col("_metadata.row_index"))
+    cut = users.count() // 3
+    first = pos.filter(F.col("_pos") < cut).drop("_pos")
+    rest = pos.filter(F.col("_pos") >= cut).drop("_pos")
+    first.coalesce(1).write.mode("append").parquet(f"{folder}/app_user.parquet")
+    t = Tables(spark, folder)
+    out, ck = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
+    st.user_changes_daily_stream(t, out, ck).awaitTermination()
+    rest.coalesce(1).write.mode("append").parquet(f"{folder}/app_user.parquet")
+    st.user_changes_daily_stream(t, out, ck).awaitTermination()
+    st.user_changes_daily_stream(t, out, ck).awaitTermination()
+    got = {r["day"]: (r["changes"], r["terminated"], r["users"]) for r in st.daily_changes(spark, out).collect()}
+    want = {r["day"]: (r["c"], r["t"], r["u"]) for r in users.groupBy(F.to_date("updated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(F.col("employment_status") == "terminated").alias("t"),
+        F.count_distinct("id").alias("u")).collect()}
+    assert got == want
