@@ -62,18 +62,46 @@ def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
     persons = _window(t.person, "modified_at", p_mark, until)
     version = new_version()
 
+    row_key = audit_name(key_rule)
     exp = apply_mapping(x.employees_origin(t, users=users), mapping, "origin", t.lookup, audit=True)
     act = apply_mapping(x.employees_destination(t, persons=persons), mapping, "destination", t.lookup)
-    append_version(exp, f"{store}/expected", version)
-    append_version(act, f"{store}/actual", version)
-
-    stored_exp = spark.read.parquet(f"{store}/expected/_version={version}")
-    stored_act = spark.read.parquet(f"{store}/actual/_version={version}")
-    touched = (stored_exp.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-               .unionByName(stored_act.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]))
-               .distinct())
-    cur_e = _semi(read_current(spark, f"{store}/expected", [audit_name(key_rule)]), touched, keys)
-    cur_a = read_current(spark, f"{store}/actual", ["person_id"] if "person_id" in keys else keys)
+    # A changed user or person that no longer yields rows leaves a tombstone,
+    # so its earlier rows stop counting; live rows carry _deleted = false.
+    changed_users = users.select(F.col("id").cast("string").alias(row_key)).distinct()
+    changed_persons = persons.select("person_id").distinct()
+    prev_e = read_current(spark, f"{store}/expected", [row_key])
+    prev_a = read_current(spark, f"{store}/actual", ["person_id"])
+    gone_e = changed_users.join(exp.select(row_key), row_key, "left_anti")
+    gone_a = changed_persons.join(act.select("person_id"), "person_id", "left_anti")
+    exp_rows = exp.withColumn("_deleted", F.lit(False)).unionByName(
+        gone_e.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+    act_rows = act.withColumn("_deleted", F.lit(False)).unionByName(
+        gone_a.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+    append_version(exp_rows, f"{store}/expected", version)
+    append_version(act_rows, f"{store}/actual", version)
+
+    new_e = spark.read.parquet(f"{store}/expected/_version={version}")
+    new_a = spark.read.parquet(f"{store}/actual/_version={version}")
+
+    def key_cols(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+
+    touched = key_cols(new_e.filter(~F.col("_deleted"))).unionByName(key_cols(new_a.filter(~F.col("_deleted"))))
+    # Keys the changed rows had before the change are touched as well.
+    if prev_e is not None:
+        old_e = prev_e.join(new_e.select(row_key), row_key, "left_semi")
+        touched = touched.unionByName(key_cols(old_e.filter(~F.col("_deleted"))))
+    if prev_a is not None:
+        old_a = prev_a.join(new_a.select("person_id").distinct(), "person_id", "left_semi")
+        touched = touched.unionByName(key_cols(old_a.filter(~F.col("_deleted"))))
+    # The touched keys feed both sides; they are written once and read back,
+    # so each side probes a plain table instead of re-deriving the key set
+    # (two branches sharing that derivation planned to a wrong join result).
+    touched.distinct().write.mode("errorifexists").parquet(f"{store}/touched/_version={version}")
+    touched = spark.read.parquet(f"{store}/touched/_version={version}")
+    cur_e = read_current(spark, f"{store}/expected", [row_key]).filter(~F.col("_deleted")).drop("_deleted")
+    cur_e = _semi(cur_e, touched, keys)
+    cur_a = read_current(spark, f"{store}/actual", ["person_id"]).filter(~F.col("_deleted")).drop("_deleted")
     cur_a = _semi(cur_a, touched, keys)
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(cur_e, cur_a, mapping, audit_cols)

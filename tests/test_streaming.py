@@ -56,3 +56,31 @@ def test_daily_changes_survive_a_restart(spark, tiny, tmp_path):
         F.count(F.lit(1)).alias("c"), F.count_if(F.col("employment_status") == "terminated").alias("t"),
         F.count_distinct("id").alias("u")).collect()}
     assert got == want
+
+
+def test_incremental_run_drops_a_user_who_left(spark, tiny, tmp_path):
+    """Run 1 on the original tables; run 2 after one eligible user became an
+    agency worker (an update made up for the test): the stored results then
+    equal a full reconcile of the updated tables."""
+    from parity.plans import incremental
+    src = Tables(spark, tiny)
+    names = ("org_unit", "person", "person_site_map", "org_group", "id_lookup", "column_map")
+    before, after = str(tmp_path / "before"), str(tmp_path / "after")
+    for folder in (before, after):
+        for name in names:
+            src.table(name).write.parquet(f"{folder}/{name}.parquet")
+    users = src.app_user
+    users.write.parquet(f"{before}/app_user.parquet")
+    leaver = audits.prepare(src, "employees").expected.filter(F.col("person_id").isNotNull()) \
+        .select(F.col("_origin_employee_id").cast("bigint").alias("id")).orderBy("id").first()["id"]
+    changed = users.withColumn("employment_type", F.when(F.col("id") == leaver, F.lit("agency"))
+                               .otherwise(F.col("employment_type"))) \
+        .withColumn("updated_at", F.when(F.col("id") == leaver, F.lit("2026-12-31 00:00:00").cast("timestamp_ntz"))
+                    .otherwise(F.col("updated_at")))
+    changed.write.parquet(f"{after}/app_user.parquet")
+    store = str(tmp_path / "store")
+    incremental.run(Tables(spark, before), store)
+    got = incremental.run(Tables(spark, after), store)
+    want = audits.prepare(Tables(spark, after), "employees").reconciled
+    cols = ["person_id", "_origin_employee_id", "reconciliation_status"]
+    assert Counter(map(tuple, got.select(cols).collect())) == Counter(map(tuple, want.select(cols).collect()))
