@@ -84,3 +84,27 @@ def test_chain_of_shared_ids_forms_one_cluster(spark):
     df = spark.createDataFrame(pairs, "n string, g string")
     got = {r["n"]: r["component"] for r in connected_components(df, "n", "g").collect()}
     assert set(got.values()) == {"p1"} and len(got) == 4
+
+
+def test_identity_clusters_job_matches_union_find(spark):
+    """The job on the odd tables against a union-find over the same links."""
+    from tests.conftest import data_root
+    from parity.plans import jobs
+    from parity.sources.tables import Tables
+    folder = f"{data_root()}/odd"
+    t = Tables(spark, folder)
+    persons = {r["person_id"]: r["email"] for r in t.person.select("person_id", "email").collect()}
+    pairs = []
+    for pid, email in persons.items():
+        if email is not None:
+            pairs.append((pid, "e:" + email.strip(" \t\n\r\f\v 　").lower()))
+    for r in t.person_site_map.select("person_id", "external_id").collect():
+        if r["external_id"] is not None and r["person_id"] in persons:
+            pairs.append((r["person_id"], "x:" + r["external_id"]))
+    label = brute_components(pairs)
+    sizes = {}
+    for n, c in label.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    want = {n: (c, sizes[c]) for n, c in label.items() if sizes[c] >= 2}
+    got = {r["person_id"]: (r["cluster_id"], r["size"]) for r in jobs.person_identity_clusters(spark, folder).collect()}
+    assert got == want

@@ -41,3 +41,16 @@ def test_top_sites_are_the_largest(spark, sf001):
     counts = (Tables(spark, sf001).person_site_map.filter(F.col("home_site_id").isNotNull())
               .groupBy("home_site_id").count().orderBy(F.desc("count")).collect())
     assert len(top) == 10 and [r["rows"] for r in top] == [r["count"] for r in counts[:10]]
+
+
+def test_snapshot_reads_back_as_the_reconciled_rows(spark, sf001):
+    from collections import Counter
+    from parity.plans import audits
+    from parity.operators.report import detail
+    from parity.sources.tables import Tables
+    row = jobs.snapshot_write(spark, sf001).first()
+    back = spark.read.parquet(row["path"])
+    p = audits.prepare(Tables(spark, sf001), "employees")
+    want = detail(p.reconciled, p.mapping, p.audit_cols)
+    assert row["rows"] == want.count() == back.count()
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, want.collect()))
