@@ -149,6 +149,19 @@ def translate(df: DataFrame, input_col: str, output_col: str, resolved: DataFram
     return joined.withColumn(output_col, out).drop("_lk_probe", "_lk_join", "_lk_out", "_lk_amb")
 
 
+def probed_only(resolved: DataFrame, df: DataFrame, input_col: str) -> DataFrame:
+    """The resolved lookup cut down to the values ``df`` actually probes.
+
+    For a reference column with few distinct values (a unit, a group) the
+    distinct probes are tiny after partial aggregation, so the cut lookup is
+    tiny too and adaptive execution broadcasts it: the large side is joined
+    in place instead of being shuffled by a skewed key.
+    """
+    probes = (df.select(ws_trim(F.col(f"`{input_col}`")).alias("_lk_p"))
+              .filter(F.col("_lk_p").isNotNull()).distinct())
+    return resolved.join(probes, F.col(KEY) == F.col("_lk_p"), "left_semi")
+
+
 def ambiguous_keys(lookup: DataFrame, lookup_column: str = "source_id",
                    return_column: str = "destination_id") -> DataFrame:
     """Keys whose rows carry two or more distinct values (null counts as one).

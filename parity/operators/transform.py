@@ -144,7 +144,12 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
         for tmp_in, tmp_out, rule in joins:
             p = rule.params
             strategy = (p.get("dedupe") or "").strip().lower() or None
-            out = lk.translate(out, tmp_in, tmp_out, resolved[(p["lookup_column"], p["return_column"])],
+            table = resolved[(p["lookup_column"], p["return_column"])]
+            if not rule.is_key:
+                # Non-key translations usually reference a small dimension
+                # (units, groups): probe only the values present.
+                table = lk.probed_only(table, out, tmp_in)
+            out = lk.translate(out, tmp_in, tmp_out, table,
                                spread=F.col("_spread"), value=lk.value_col(strategy))
     return out.select(final)
 
