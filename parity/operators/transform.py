@@ -145,7 +145,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
             p = rule.params
             strategy = (p.get("dedupe") or "").strip().lower() or None
             table = resolved[(p["lookup_column"], p["return_column"])]
-            if not rule.is_key:
+            if not rule.is_key and not out.isStreaming:
                 # Non-key translations usually reference a small dimension
                 # (units, groups): probe only the values present.
                 table = lk.probed_only(table, out, tmp_in)
