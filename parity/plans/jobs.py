@@ -11,8 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parity.functions.text import clean_name, fold_name, ws_trim
+from parity.functions.time import wall_micros
 from parity.operators import lookup as lk
 from parity.operators.graph import connected_components, transitive_closure
 from parity.operators import mapping as mp
@@ -493,7 +495,7 @@ def late_row_report(spark, data_dir, block_rows: int = 1_000_000):
     inside = Window.partitionBy("_f", "_b").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     j = u.withColumn("_run", F.max("updated_at").over(inside)).join(prefix, ["_f", "_b"])
     earlier = F.greatest(F.col("_prev"), F.col("_run"))
-    micros = lambda c: F.unix_micros(c.cast("timestamp"))
+    micros = wall_micros if isinstance(u.schema["updated_at"].dataType, T.TimestampNTZType) else F.unix_micros
     lateness = F.floor((micros(earlier) - micros(F.col("updated_at"))) / F.lit(1_000_000)).cast("bigint")
     return (j.filter(earlier > F.col("updated_at"))
             .select("id", "updated_at", lateness.alias("lateness_seconds")))

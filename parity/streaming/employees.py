@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from parity.functions.text import fingerprint
+from parity.functions.time import utc_day, wall_instant
 from parity.operators.mapping import load_mapping
 from parity.operators.reconcile import EXTRA, HASH_A, HASH_E, MATCH, MISMATCH, MISSING, STATUS
-from pyspark.sql.utils import AnalysisException
-
 from parity.operators.transform import apply_mapping, audit_name, resolutions
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
@@ -129,16 +130,18 @@ def user_changes_daily_stream(t: Tables, out: str, checkpoint: str, lateness: st
     """
     spark = t.spark
     users = table_stream(spark, t.folder, "app_user", max_files)
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast
-    # keeps the wall-clock value.
-    events = users.withColumn("event_time", F.col("updated_at").cast("timestamp"))
+    # Watermarks need an instant: read the wall clock as UTC, so windows and
+    # days never depend on the session time zone.
+    ts = F.col("updated_at")
+    instant = wall_instant(ts) if isinstance(users.schema["updated_at"].dataType, T.TimestampNTZType) else ts
+    events = users.withColumn("event_time", instant)
     agg = (events.withWatermark("event_time", lateness)
            .groupBy(F.window("event_time", "1 day").alias("w"), F.col("id"))
            .agg(F.count(F.lit(1)).alias("changes"),
                 F.count_if(F.col("employment_status") == "terminated").alias("terminated")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date(F.col("w.start")).alias("day"), "id", "changes", "terminated")
+        (batch.select(utc_day(F.col("w.start")).alias("day"), "id", "changes", "terminated")
          .write.mode("append").parquet(f"{out}/batch_id={batch_id}"))
 
     return (agg.writeStream.outputMode("update").foreachBatch(write)

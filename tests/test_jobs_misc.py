@@ -54,3 +54,23 @@ def test_snapshot_reads_back_as_the_reconciled_rows(spark, sf001):
     want = detail(p.reconciled, p.mapping, p.audit_cols)
     assert row["rows"] == want.count() == back.count()
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_time_jobs_do_not_depend_on_the_session_zone(spark, sf001, tiny, tmp_path):
+    from parity.sources.tables import Tables
+    from parity.streaming import employees as st
+    before = sorted(map(tuple, jobs.late_row_report(spark, sf001).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(map(tuple, jobs.late_row_report(spark, sf001).collect()))
+        t = Tables(spark, tiny)
+        out, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+        st.user_changes_daily_stream(t, out, ck).awaitTermination()
+        days = {r["day"]: r["changes"] for r in st.daily_changes(spark, out).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    from pyspark.sql import functions as F
+    want = {r["d"]: r["n"] for r in Tables(spark, tiny).app_user.groupBy(F.to_date("updated_at").alias("d"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert before == after and days == want
