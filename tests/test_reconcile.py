@@ -216,3 +216,18 @@ def test_one_source_feeding_two_targets(spark):
     e = apply_mapping(spark.createDataFrame([("a", "true")], "k string, v string"), m, "origin", audit=True)
     row = e.first()
     assert e.columns == ["k", "v1", "v2", "_origin_k", "_origin_v"] and (row["v1"], row["v2"]) == ("true", "1")
+
+
+def test_result_does_not_depend_on_adaptive_execution(spark):
+    rows_l = [("a", "1"), ("a", "2"), (None, "x"), ("b", "y"), ("B", "y"), (" b", "y")]
+    rows_r = [("a", "1"), (None, "x"), (None, "z"), ("b", "y"), ("c", "q")]
+    with_aqe = Counter(map(tuple, rec_rows(spark, rows_l, rows_r, simple())))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        without = Counter(map(tuple, rec_rows(spark, rows_l, rows_r, simple())))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert with_aqe == without
+    statuses = Counter((r[0], r[-1]) for r in with_aqe.elements())
+    assert statuses[("B", "MISSING_IN_DEST")] == 1 and statuses[(" b", "MISSING_IN_DEST")] == 1
+    assert statuses[(None, "MATCH")] == 1 and statuses[(None, "MISMATCH")] == 1
