@@ -141,3 +141,23 @@ def test_self_reconcile_is_all_match(spark, tiny):
     a = p.actual.dropDuplicates(p.mapping.keys)
     rec = reconcile(a, a, p.mapping)
     assert {r["reconciliation_status"] for r in rec.collect()} == {"MATCH"} and d is not None
+
+
+def test_null_probes_spread_over_the_shuffle(spark):
+    """Rows whose id cannot be translated (null) do not pile up in one task."""
+    from collections import Counter as C
+    rows = [(None, i) for i in range(4000)] + [("1", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "v string, n int")
+    resolved = lk.resolve(lookup_df(spark), "source_id", "destination_id", "last")
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = lk.translate(df, "v", "out", resolved).withColumn("_p", F.spark_partition_id())
+        per = C(r["_p"] for r in out.select("_p").collect())
+        vals = C(r["out"] for r in out.select("out").collect())
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    assert max(per.values()) < 0.5 * sum(per.values())
+    assert vals[None] == 4000 and vals["C"] == 100
