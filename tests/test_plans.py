@@ -33,3 +33,8 @@ def test_extract_filters_reach_the_scan(spark, sf001):
 def test_summary_shuffles_only_the_status(spark, sf001):
     text = plan_text(jobs.status_summary(spark, sf001))
     assert "partial_count" in text
+
+
+def test_reconcile_avoids_the_unsplittable_full_outer_join(spark, sf001):
+    text = plan_text(jobs.reconcile_rows(spark, sf001))
+    assert "FullOuter" not in text and "LeftAnti" in text and "Inner" in text
