@@ -74,3 +74,22 @@ def test_time_jobs_do_not_depend_on_the_session_zone(spark, sf001, tiny, tmp_pat
     want = {r["d"]: r["n"] for r in Tables(spark, tiny).app_user.groupBy(F.to_date("updated_at").alias("d"))
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert before == after and days == want
+
+
+def test_csv_audit_fails_on_a_missing_file(spark, tiny, tmp_path):
+    import pytest
+    from parity.plans import audits
+    from parity.sources.tables import Tables
+    with pytest.raises(Exception):
+        audits.audit_csv(Tables(spark, tiny), "employees", str(tmp_path / "absent_origin"),
+                         str(tmp_path / "absent_destination"), str(tmp_path / "job"))
+
+
+def test_reports_sorted_by_key(spark, tiny, tmp_path):
+    from parity.plans import audits
+    from parity.sources.files import read_csv
+    from parity.sources.tables import Tables
+    p = audits.prepare(Tables(spark, tiny), "sites")
+    audits.write_reports(p.reconciled, p, "sites", str(tmp_path / "r"), sort_by_key=True)
+    keys = [r["dest_site_id"] for r in read_csv(spark, str(tmp_path / "r" / "combined")).collect()]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k or ""))
