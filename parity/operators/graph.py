@@ -1,11 +1,11 @@
 """Iterative graph jobs as DataFrame loops: transitive closure and
 connected components.
 
-Each iteration is a join plus an aggregation; the loop runs on the driver
-only to decide whether another iteration is needed (one ``isEmpty`` or count
-per round).  Intermediate results are checkpointed into the shared folder so
-lineage stays short and a lost executor re-reads a checkpoint instead of
-replaying every round.
+Each round is a join plus an aggregation; the driver only decides whether
+another round is needed.  Every round writes its (narrow) result into the
+shared folder, so lineage stays short and a lost executor re-reads a table
+instead of replaying earlier rounds.  Rounds grow with the logarithm of the
+longest path, and a loop ends only when nothing changes.
 """
 
 from __future__ import annotations
@@ -13,61 +13,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.session import ensure_checkpoint_dir
+from parity.session import run_dir
 
 
-def transitive_closure(edges: DataFrame, parent: str, child: str, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, parent: str, child: str) -> DataFrame:
     """Every (ancestor, descendant) pair joined by a path, with its shortest length.
 
-    Breadth-first: round ``k`` extends exactly the pairs first reached at
-    distance ``k``, so a pair's first discovery is its shortest path.  Cycles
-    end the search (a pair is never rediscovered); a node that reaches itself
-    gets a row with its shortest cycle length.
+    Path doubling: after round ``k`` all pairs up to ``2**k`` steps apart are
+    known, because a path of that length is two known halves joined at its
+    middle.  A node that reaches itself gets a row with its shortest cycle
+    length; cycles need no special care, since only shorter lengths count as
+    a change.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = (edges.select(F.col(parent).alias("a"), F.col(child).alias("d"))
-         .filter(F.col("a").isNotNull() & F.col("d").isNotNull()).distinct())
-    step = e.select(F.col("a").alias("_via"), F.col("d").alias("_to"))
-    reach = e.withColumn("depth", F.lit(1)).checkpoint()
-    frontier = reach
-    for _ in range(max_rounds):
-        nxt = (frontier.join(step, frontier["d"] == step["_via"])
-               .select("a", F.col("_to").alias("d"), (F.col("depth") + 1).alias("depth"))
-               .groupBy("a", "d").agg(F.min("depth").alias("depth")))
-        new = nxt.join(reach, ["a", "d"], "left_anti").checkpoint()
-        if new.isEmpty():
+    base = run_dir(spark, "closure")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum("depth")).first())
+
+    reach = written(edges.select(F.col(parent).alias("a"), F.col(child).alias("d"))
+                    .filter(F.col("a").isNotNull() & F.col("d").isNotNull()).distinct()
+                    .withColumn("depth", F.lit(1)), "0")
+    seen, k = state(reach), 0
+    while True:
+        k += 1
+        left = reach.select("a", F.col("d").alias("_via"), F.col("depth").alias("_first"))
+        right = reach.select(F.col("a").alias("_via"), "d", F.col("depth").alias("_second"))
+        longer = left.join(right, "_via").select("a", "d", (F.col("_first") + F.col("_second")).alias("depth"))
+        reach = written(reach.unionByName(longer).groupBy("a", "d").agg(F.min("depth").alias("depth")), str(k))
+        now = state(reach)
+        if now == seen:
             break
-        reach = reach.unionByName(new).checkpoint()
-        frontier = new
+        seen = now
     return reach.select(F.col("a").alias("ancestor"), F.col("d").alias("descendant"),
                         F.col("depth").cast("int").alias("depth"))
 
 
-def connected_components(membership: DataFrame, node: str, group: str, max_rounds: int = 10_000) -> DataFrame:
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
+
+    ``links`` holds undirected links between the values of columns ``a`` and
+    ``b``.  Rounds alternate two star contractions: each node hands its
+    larger neighbours, then its smaller ones, to the smallest neighbour it
+    has.  Links therefore collapse into one star per component in a number
+    of rounds that grows with the logarithm of its diameter, and the number of
+    rows never exceeds the number of links.  Returns ``node, component``;
+    nodes without a link to another node have no row.
+    """
+    spark = links.sparkSession
+    base = run_dir(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
+
+    e = written(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+                .filter(F.col("hi") != F.col("lo")).distinct(), "0")
+    seen, k = state(e), 0
+    while seen[0]:
+        k += 1
+        both = e.union(e.select("lo", "hi")).toDF("u", "v")
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = (both.filter("v > u").join(least, "u")
+                  .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+        smallest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        smaller = (larger.join(smallest, "hi").filter("lo != m")
+                   .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+        e = written(smallest.select("hi", F.col("m").alias("lo")).union(smaller).distinct(), str(k))
+        now = state(e)
+        if now == seen:
+            break
+        seen = now
+    roots = e.select(F.col("lo").alias("node")).distinct()
+    return (e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+            .union(roots.select("node", F.col("node").alias("component"))))
+
+
+def connected_components(membership: DataFrame, node: str, group: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Nodes are linked when they share a group (``membership`` holds one row
-    per node-group pair).  Labels propagate through the bipartite
-    node-group graph: a group takes the smallest label of its members, a node
-    the smallest label of its groups.  No pairs within a group are ever
-    generated, so a group holding a third of all nodes costs one partial
-    aggregation per round, not a quadratic blow-up.
+    per node-group pair).  Each member is linked to the smallest member of
+    its group only, so a group holding a third of all nodes gives one link per
+    node and no pairs within a group are ever generated.
     """
-    spark = membership.sparkSession
-    ensure_checkpoint_dir(spark)
     m = (membership.select(F.col(node).alias("n"), F.col(group).alias("g"))
-         .filter(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct().checkpoint())
-    labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        g_label = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        n_best = m.join(g_label, "g").groupBy("n").agg(F.min("gl").alias("best"))
-        new = (labels.join(n_best, "n", "left")
-               .select("n", F.least("label", F.coalesce("best", "label")).alias("label"),
-                       (F.col("best") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.filter(F.col("_changed")).isEmpty()
-        labels = new.drop("_changed")
-        if changed:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+         .filter(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct())
+    first = m.groupBy("g").agg(F.min("n").alias("first"))
+    labels = link_components(m.join(first, "g"), "n", "first")
+    return (m.select("n").distinct().join(labels, F.col("n") == F.col("node"), "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))
