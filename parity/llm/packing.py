@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.llm.shared import document_key
+
 CAPACITY = 8192  # characters, about 2,000 tokens of English
 SHARD_DOCUMENTS = 8192
 
@@ -38,21 +40,19 @@ def pack_items(items: list[tuple[int, int, int]], capacity: int) -> list[int]:
     share = Counter(source for _, source, _ in items)
     slots = {s: max(1, math.ceil(1.25 * n / len(items) * per_sequence)) for s, n in share.items()}
     slots = {s: min(n, share[s]) for s, n in slots.items()}
-    first_bit, bits = {}, 0
+    mask, bits = {}, 0
     for s, n in slots.items():
-        first_bit[s], bits = bits, bits + n
+        mask[s], bits = (1 << n) - 1 << bits, bits + n
     repeated = {c: i for i, c in enumerate(c for c, n in Counter(c for _, _, c in items).items() if n > 1)}
-    seen: Counter = Counter()
     free: list[tuple[int, int]] = []  # (room left, sequence)
     sources: list[int] = []
     clusters: list[int] = []
     placed = []
     for length, source, cluster in items:
-        slot = 1 << (first_bit[source] + seen[source] % slots[source])
-        seen[source] += 1
+        own = mask[source]
         member = 1 << repeated[cluster] if cluster in repeated else 0
         at = bisect_left(free, (length, -1))
-        while at < len(free) and (sources[free[at][1]] & slot or clusters[free[at][1]] & member):
+        while at < len(free) and (sources[free[at][1]] & own == own or clusters[free[at][1]] & member):
             at += 1
         if at < len(free):
             left, sequence = free.pop(at)
@@ -60,7 +60,8 @@ def pack_items(items: list[tuple[int, int, int]], capacity: int) -> list[int]:
             left, sequence = capacity, len(sources)
             sources.append(0)
             clusters.append(0)
-        sources[sequence] |= slot
+        unused = own & ~sources[sequence]
+        sources[sequence] |= unused & -unused
         clusters[sequence] |= member
         if left > length:
             insort(free, (left - length, sequence))
@@ -79,7 +80,12 @@ def pack_documents(documents: DataFrame, cluster: Column | None = None, capacity
     sized = documents.select(
         "doc_id", F.xxhash64("source").alias("source"), F.length(text).alias("size"),
         (cluster if cluster is not None else F.xxhash64(text)).alias("cluster"))
-    shards = documents.count() // SHARD_DOCUMENTS + 1
+    return place(sized, documents.count(), capacity)
+
+
+def place(sized: DataFrame, count: int, capacity: int) -> DataFrame:
+    """Pack ``count`` documents given as ``doc_id, source, size, cluster``."""
+    shards = count // SHARD_DOCUMENTS + 1
     pieces = (sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(
                   F.ceil(F.col("size") / capacity) - 1, F.lit(0)).cast("int"))))
               .select("doc_id", "source", "cluster", (F.col("piece") * capacity).alias("start"),
@@ -102,10 +108,20 @@ def pack_documents(documents: DataFrame, cluster: Column | None = None, capacity
 def packed_texts(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The placed pieces of ``pack_documents`` with their ``text``.
 
-    A ``doc_id`` that several rows share stands for one of them.
+    Of rows that share a ``doc_id`` one is packed.
     """
-    one = documents.select(F.col("doc_id").alias("_id"), "text", "source").dropDuplicates(["_id"])
-    placed = pack_documents(one.withColumnRenamed("_id", "doc_id"), capacity=capacity)
-    return (placed.join(one.select("_id", "text"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    text = F.coalesce("text", F.lit(""))
+    keyed = documents.select(document_key().alias("_key"), "doc_id", "source", text.alias("text"),
+                             F.xxhash64(text).alias("_hash"))
+    sizes = keyed.groupBy("_key").agg(F.min(F.struct(
+        F.col("_hash").alias("cluster"), "doc_id", F.xxhash64("source").alias("source"),
+        F.length("text").alias("size"))).alias("d")).select("d.*")
+    placed = (place(sizes, documents.count(), capacity)
+              .groupBy(document_key().alias("_key"))
+              .agg(F.collect_list(F.struct("sequence_id", "position", "start", "length")).alias("pieces")))
+    # The join and the choice of one row need rows of one key together, so the texts are shuffled once.
+    whole = (keyed.join(placed, "_key").groupBy("_key")
+             .agg(F.min(F.struct("_hash", "doc_id", "text", "pieces")).alias("d")).select("d.*"))
+    return (whole.select("doc_id", "text", F.inline("pieces"))
             .select("sequence_id", "position", "doc_id", "start", "length",
-                    F.coalesce(F.col("text"), F.lit("")).substr(F.col("start") + 1, F.col("length")).alias("text")))
+                    F.col("text").substr(F.col("start") + 1, F.col("length")).alias("text")))

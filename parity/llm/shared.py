@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from parity.session import run_dir
 
@@ -23,6 +24,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def document_key(column: str = "doc_id") -> Column:
+    """A join key that is never null: rows without an id meet under the smallest long."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(-2**63))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Hint a broadcast for a written table of a few narrow columns, once its rows are
     counted and at most ``BROADCAST_ROWS``; a larger one is joined by a shuffle."""

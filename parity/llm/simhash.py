@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.shared import map_rows, written
+from parity.llm.shared import document_key, map_rows, written
 from parity.operators.graph import link_components
 
 SHINGLE_WORDS = 3
@@ -96,5 +96,6 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows that share a ``doc_id`` count as one document, so one of them stays.
     """
     kept = (near_duplicate_components(documents).filter("doc_id <=> component_id")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+            .select(document_key().alias("_key")).distinct())
+    # Both steps need rows of one key together, so the texts are shuffled once.
+    return documents.withColumn("_key", document_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

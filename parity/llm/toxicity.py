@@ -81,11 +81,14 @@ def compose(*machines: Transducer) -> dict[tuple[int, ...], dict[str, tuple[tupl
     return table
 
 
+#: Read from left to right.
 GRAMMAR = compose(
-    marked("target", 4, {"insult": 1.5, "threat": 1.0}, {"threat": 0.1}),
+    marked("target", 4, {"insult": 1.5}, {}),
     marked("negation", 3, {"insult": 0.3, "threat": 0.2}, {}),
     marked("report", 6, {"insult": 0.5, "threat": 0.3}, {}),
 )
+#: Read from right to left, because a threat comes before the person it is aimed at.
+AIM = marked("target", 3, {}, {"threat": 0.1})
 
 
 class ToxicityModel:
@@ -96,14 +99,26 @@ class ToxicityModel:
     def insult(self, word: str) -> float:
         return max((self.insults.get(word[:k], 0.0) for k in range(4, min(len(word), 12) + 1)), default=0.0)
 
+    def symbol(self, word: str) -> tuple[str, float]:
+        if word[:4] in self.heads and (weight := self.insult(word)):
+            return "insult", weight
+        if word in THREATS:
+            return "threat", 3.0
+        return ("target" if word in TARGETS else "negation" if word in NEGATIONS
+                else "report" if word in REPORTS else "other"), 0.0
+
     def clause(self, words: list[str]) -> float:
+        read = [self.symbol(w) for w in words]
+        if not any(weight for _, weight in read):
+            return 0.0
+        aim, aimed = 0, []
+        for symbol, _ in reversed(read):
+            aim, factor = AIM.step(aim, symbol)
+            aimed.append(factor)
         state, total = (0, 0, 0), 0.0
-        for w in words:
-            weight = self.insult(w) if w[:4] in self.heads else 0.0
-            symbol = ("insult" if weight else "threat" if w in THREATS else "target" if w in TARGETS
-                      else "negation" if w in NEGATIONS else "report" if w in REPORTS else "other")
+        for (symbol, weight), ahead in zip(read, reversed(aimed)):
             state, factor = GRAMMAR[state][symbol]
-            total += factor * (weight or 3.0 * (symbol == "threat"))
+            total += factor * ahead * weight
         return total
 
     def score(self, text: str | None) -> float:
