@@ -38,14 +38,29 @@ def _strip_zeros(text: Column) -> Column:
     return F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
 
 
-def canonical(c: Column, dtype: T.DataType, scale: int = 9) -> Column:
+def _plain_number(text: Column) -> Column:
+    """A number's shortest text (``1.5E-7``, ``-0.0``) as a plain decimal with the same digits."""
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), "^-", "")
+    whole = F.substring_index(mantissa, ".", 1)
+    fraction = F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise("")
+    power = F.when(text.contains("E"), F.substring_index(text, "E", -1)).otherwise("0").try_cast("int")
+    digits, point = F.concat(whole, fraction), F.length(whole) + power
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))))
+    plain = _strip_zeros(plain)
+    return F.when(plain == "0", "0").otherwise(F.concat(sign, plain))
+
+
+def canonical(c: Column, dtype: T.DataType) -> Column:
     """Render ``c`` of type ``dtype`` as canonical text.
 
     * text is unchanged (no trimming, no case change);
     * integers are plain decimal digits;
     * booleans are ``True`` / ``False``;
-    * floating point and decimal values are plain decimals without trailing
-      zeros, rounded to ``scale`` fractional digits (never scientific notation);
+    * floating point and decimal values are plain decimals with all their digits and
+      no trailing zeros (never scientific notation);
     * dates are ``yyyy-MM-dd``; timestamps ``yyyy-MM-dd HH:mm:ss`` with the
       fraction only when it is non-zero (session time zone, UTC by default);
     * binary is hex; arrays, maps and structs are JSON;
@@ -58,15 +73,12 @@ def canonical(c: Column, dtype: T.DataType, scale: int = 9) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("True")).when(~c, F.lit("False"))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        as_dec = c.try_cast(T.DecimalType(38, scale)).cast("string")
-        rendered = _strip_zeros(as_dec) if scale > 0 else as_dec
-        # NaN, infinities and magnitudes beyond decimal(38) fall back to
-        # Spark's own rendering.
-        return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-            F.coalesce(rendered, c.cast("string")))
-    if isinstance(dtype, T.DecimalType):
         text = c.cast("string")
-        return _strip_zeros(text) if dtype.scale > 0 else text
+        return F.when(text.rlike("^-?[0-9]"), _plain_number(text)).otherwise(text)  # else NaN or an infinity
+    if isinstance(dtype, T.DecimalType) and dtype.scale > 0:
+        return _plain_number(c.cast("string"))  # its own text may be scientific, such as 0E-9
+    if isinstance(dtype, T.DecimalType):
+        return c.cast("string")
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return c.cast("string")
     if isinstance(dtype, T.BinaryType):
@@ -78,9 +90,9 @@ def canonical(c: Column, dtype: T.DataType, scale: int = 9) -> Column:
     return c.cast("string")
 
 
-def canonical_frame(df: DataFrame, scale: int = 9) -> DataFrame:
+def canonical_frame(df: DataFrame) -> DataFrame:
     """Every column of ``df`` as canonical text, names unchanged."""
-    return df.select([canonical(F.col(f"`{f.name}`"), f.dataType, scale).alias(f.name)
+    return df.select([canonical(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
                       for f in df.schema.fields])
 
 
@@ -95,8 +107,8 @@ def bool_to_int(text: Column) -> Column:
 def strip_prefix(text: Column) -> Column:
     """Remove a batch or environment prefix and upper-case the rest.
 
-    ``Batch1_HR`` gives ``HR``; ``Testing_phase_1_Belmont Village`` gives
-    ``BELMONT VILLAGE``; ``Batch1_MODIFIED_IT`` keeps ``MODIFIED_IT`` because
+    ``Wave3_Laundry`` gives ``LAUNDRY``; ``Trial_run_2_North Dock`` gives
+    ``NORTH DOCK``; ``Wave3_OLD_Stock`` keeps ``OLD_STOCK`` because
     upper-case tokens are part of the name.  A value with a line break, or
     one that would be stripped to nothing, is only trimmed and upper-cased.
     """

@@ -10,12 +10,19 @@ longest path, and a loop ends only when nothing changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parity.session import run_dir
 
 
+def _round(df: DataFrame, path: str, total: Column) -> tuple[DataFrame, tuple]:
+    """Write one round's rows; returns them read back, and their number and ``total`` to tell a change."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(total).alias("total")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), (seen.get["rows"], seen.get["total"])
+
+
 def transitive_closure(edges: DataFrame, parent: str, child: str) -> DataFrame:
     """Every (ancestor, descendant) pair joined by a path, with its shortest length.
 
@@ -27,25 +34,17 @@ def transitive_closure(edges: DataFrame, parent: str, child: str) -> DataFrame:
     """
     spark = edges.sparkSession
     base = run_dir(spark, "closure")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum("depth")).first())
-
-    reach = written(edges.select(F.col(parent).alias("a"), F.col(child).alias("d"))
-                    .filter(F.col("a").isNotNull() & F.col("d").isNotNull()).distinct()
-                    .withColumn("depth", F.lit(1)), "0")
-    seen, k = state(reach), 0
-    while True:
+    reach, seen = _round(edges.select(F.col(parent).alias("a"), F.col(child).alias("d"))
+                         .filter(F.col("a").isNotNull() & F.col("d").isNotNull()).distinct()
+                         .withColumn("depth", F.lit(1)), f"{base}/0", F.col("depth"))
+    k = 0
+    while seen[0]:
         k += 1
         left = reach.select("a", F.col("d").alias("_via"), F.col("depth").alias("_first"))
         right = reach.select(F.col("a").alias("_via"), "d", F.col("depth").alias("_second"))
         longer = left.join(right, "_via").select("a", "d", (F.col("_first") + F.col("_second")).alias("depth"))
-        reach = written(reach.unionByName(longer).groupBy("a", "d").agg(F.min("depth").alias("depth")), str(k))
-        now = state(reach)
+        reach, now = _round(reach.unionByName(longer).groupBy("a", "d").agg(F.min("depth").alias("depth")),
+                            f"{base}/{k}", F.col("depth"))
         if now == seen:
             break
         seen = now
@@ -66,17 +65,10 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     spark = links.sparkSession
     base = run_dir(spark, "components")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{base}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
-
-    e = written(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-                .filter(F.col("hi") != F.col("lo")).distinct(), "0")
-    seen, k = state(e), 0
+    total = F.xxhash64("hi", "lo").cast("decimal(38,0)")
+    e, seen = _round(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+                     .filter(F.col("hi") != F.col("lo")).distinct(), f"{base}/0", total)
+    k = 0
     while seen[0]:
         k += 1
         both = e.union(e.select("lo", "hi")).toDF("u", "v")
@@ -86,8 +78,7 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         smallest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
         smaller = (larger.join(smallest, "hi").filter("lo != m")
                    .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
-        e = written(smallest.select("hi", F.col("m").alias("lo")).union(smaller).distinct(), str(k))
-        now = state(e)
+        e, now = _round(smallest.select("hi", F.col("m").alias("lo")).union(smaller).distinct(), f"{base}/{k}", total)
         if now == seen:
             break
         seen = now

@@ -57,7 +57,7 @@ def resolve_many(lookup: DataFrame, lookup_column: str, return_column: str,
     """
     for name in (lookup_column, return_column):
         if name not in lookup.columns:
-            raise KeyError(f"lookup table has no column '{name}'; available: {lookup.columns}")
+            raise KeyError(f"a rule translates through '{name}', but the lookup only has {lookup.columns}")
     wanted = []
     for st in strategies:
         st = (st or "").strip().lower() or None
@@ -135,14 +135,16 @@ def translate(df: DataFrame, input_col: str, output_col: str, resolved: DataFram
 
     Adds ``output_col`` holding the translated value (``value`` column of
     ``resolved``), or null when the value is not in the lookup.  Row count is
-    unchanged because resolved keys are unique.  A key that is ambiguous (no
-    dedupe strategy) raises an error when a row uses it.
+    unchanged because resolved keys are unique.  Without a dedupe strategy, a key
+    that is ambiguous raises an error when a row uses it.
     """
     spread = spread if spread is not None else F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     probe = ws_trim(F.col(f"`{input_col}`"))
     left = df.withColumn("_lk_probe", null_spread_key(probe, spread))
+    # Other rules on the same columns may have a strategy; only this rule's counts.
+    ambiguous = F.col(AMBIGUOUS) if value in (VALUE, value_col(None)) else F.lit(False)
     right = resolved.select(F.concat(F.lit("="), F.col(KEY)).alias("_lk_join"),
-                            F.col(value).alias("_lk_out"), F.col(AMBIGUOUS).alias("_lk_amb"))
+                            F.col(value).alias("_lk_out"), ambiguous.alias("_lk_amb"))
     joined = left.join(right, F.col("_lk_probe") == F.col("_lk_join"), "left")
     out = F.when(F.col("_lk_amb"), F.raise_error(F.concat(
         F.lit("lookup key is ambiguous without a dedupe strategy: "), probe))).otherwise(F.col("_lk_out"))

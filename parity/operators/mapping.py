@@ -26,11 +26,6 @@ DEDUPE_STRATEGIES = ("first", "last", "most_common")
 SIDES = ("SOURCE", "TARGET", "BOTH")
 KEY_FLAGS = ("Y", "YES", "TRUE", "1")
 
-# A mapping is configuration: a dataset with more rules than this is refused
-# rather than collected to the driver.
-MAX_RULES = 10_000
-
-
 class MappingError(ValueError):
     """The mapping of a dataset cannot drive a reconcile."""
 
@@ -201,16 +196,14 @@ class Mapping:
 def load_mapping(normalized: DataFrame, dataset: str) -> Mapping:
     """Collect and validate the rules of ``dataset`` from a normalised table."""
     rows = (normalized.filter(F.col("dataset_name") == dataset)
-            .orderBy("rule_id").limit(MAX_RULES + 1).collect())
+            .orderBy("rule_id").collect())
     if not rows:
         raise MappingError(f"no mapping rules for dataset '{dataset}'")
-    if len(rows) > MAX_RULES:
-        raise MappingError(f"dataset '{dataset}' has more than {MAX_RULES} rules")
     return Mapping.from_rows(dataset, rows)
 
 
 def dataset_names(normalized_or_raw: DataFrame) -> list[str]:
     """Distinct trimmed dataset names of a mapping table, sorted."""
     rows = (normalized_or_raw.select(ws_trim(F.col("dataset_name")).alias("d"))
-            .distinct().orderBy("d").limit(MAX_RULES + 1).collect())
+            .distinct().orderBy("d").collect())
     return [r["d"] for r in rows if r["d"] is not None]

@@ -59,8 +59,8 @@ def check_schema(df: DataFrame, mapping: Mapping, side: str, pad_keys: bool = Fa
         name = rule.source if side == "origin" else rule.target
         if rule.is_key and py_fold_name(name) not in cols and not pad_keys:
             raise SchemaMismatch(
-                f"key column '{name}' is absent from the {side} side of '{mapping.dataset}'; "
-                f"available: {df.columns}")
+                f"'{mapping.dataset}' pairs rows by '{name}', which the {side} table does not have; "
+                f"its columns are {df.columns}. Pad keys to read it as empty text.")
 
 
 def resolutions(mapping: Mapping, side: str, lookup: DataFrame, order_col: str = "seq") -> dict[tuple, DataFrame]:
@@ -76,7 +76,7 @@ def resolutions(mapping: Mapping, side: str, lookup: DataFrame, order_col: str =
 
 
 def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame | None = None,
-                  audit: bool = False, pad_keys: bool = False, scale: int = 9,
+                  audit: bool = False, pad_keys: bool = False,
                   order_col: str = "seq", resolved: dict[tuple, DataFrame] | None = None) -> DataFrame:
     """Transform ``df`` into the mapping's target names as canonical text.
 
@@ -91,7 +91,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     """
     side = side.lower()
     if side not in SIDES:
-        raise ValueError("side must be 'origin' or 'destination'")
+        raise ValueError("a mapping is applied to the 'origin' or the 'destination'")
     check_schema(df, mapping, side, pad_keys)
     cols = folded_columns(df)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -100,7 +100,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
         actual = cols.get(py_fold_name(name))
         if actual is None:
             return None
-        return canonical(F.col(f"`{actual}`"), types[actual], scale)
+        return canonical(F.col(f"`{actual}`"), types[actual])
 
     staged: list[Column] = []   # first projection: rule outputs or idmap inputs
     final: list[Column] = []    # after the idmap joins

@@ -48,11 +48,14 @@ def _nullsafe(a: DataFrame, b: DataFrame, keys: list[str], bk: list[str]) -> Col
     return cond
 
 
-def read_current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
-    """Rows of the newest version per key (all rows of that version for the key)."""
+def read_current(spark: SparkSession, table: str, keys: list[str], until: str | None = None) -> DataFrame | None:
+    """Rows of the newest version per key (all rows of that version for the key),
+    leaving out versions after ``until``."""
     df = read_all(spark, table)
     if df is None:
         return None
+    if until is not None:
+        df = df.filter(F.col(VERSION) <= until)
     bk = [f"_cur_{i}" for i in range(len(keys))]
     newest = df.groupBy(*[F.col(k).alias(b) for k, b in zip(keys, bk)]).agg(F.max(VERSION).alias("_newest"))
     cond = _nullsafe(df, newest, keys, bk) & (df[VERSION] == newest["_newest"])

@@ -80,9 +80,9 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     """Plan one dataset's reconcile; schemas are checked before any join."""
     mapping = mapping or load_mapping(t.mapping, dataset)
     o, d = sides(t, dataset, origin, destination)
-    check_schema(o, mapping, "origin")
+    check_schema(o, mapping, "origin", pad_keys)
     check_schema(d, mapping, "destination", pad_keys)
-    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True)
+    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys)
     a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys)
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(e, a, mapping, audit_cols)
@@ -181,9 +181,8 @@ def _run_one(t: Tables, folder: str, name: str, invalid: str | None = None, **kw
         _rec, card, _p = run_dataset(t, name, f"{folder}/{name}/{attempt}", **kw)
         row = card.select(*SCORECARD_COLUMNS, F.lit(None).cast("string").alias("error"))
     except Exception as exc:  # each dataset is isolated; the error is reported
-        first_line = str(exc).splitlines()[0] if str(exc) else ""
         row = spark.createDataFrame([(name, None, None, None, None, None, None, None, None,
-                                      f"{type(exc).__name__}: {first_line}"[:1000])],
+                                      f"{type(exc).__name__}: {exc}")],
                                     ", ".join(_RUN_SCHEMA.split(", ")[:10]))
     (row.select("*", F.current_timestamp().alias("finished_at"))
      .coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_runs/attempt={attempt}"))
@@ -237,22 +236,21 @@ def run_rollup(runs: DataFrame) -> DataFrame:
 def append_history(runs: DataFrame, history: str, run_id: str, run_started=None) -> DataFrame:
     """Append a run's scorecards to the history table at ``history``.
 
-    Rows land in ``run_id=<id>/attempt=<n>``; readers see only the latest
+    Rows carry their run id and attempt as text; readers see only the latest
     attempt of each run id, so rerunning a run id replaces its rows without
     deleting anything.
     """
     spark = runs.sparkSession
     started = F.lit(run_started).cast("timestamp") if run_started is not None else F.current_timestamp()
-    (runs.select("dataset", "outcome", "match_pct", "total", "error", started.alias("run_started"))
-     .coalesce(1).write.mode("errorifexists")
-     .parquet(f"{history}/run_id={run_id}/attempt={_attempt_id()}"))
+    (runs.select("dataset", "outcome", "match_pct", "total", "error", started.alias("run_started"),
+                 F.lit(run_id).alias("run_id"), F.lit(_attempt_id()).alias("attempt"))
+     .coalesce(1).write.mode("append").parquet(history))
     return read_history(spark, history)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """History rows of the latest attempt of every run id."""
-    h = spark.read.option("basePath", history).parquet(history)
-    h = h.withColumn("run_id", F.col("run_id").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
+    h = spark.read.parquet(history)
     last = h.groupBy("run_id").agg(F.max("attempt").alias("_last"))
     return (h.join(last, (h["run_id"] == last["run_id"]) & (h["attempt"] == last["_last"]), "left_semi")
             .select("run_id", "dataset", "outcome", "match_pct", "total", "error", "run_started"))
@@ -268,3 +266,17 @@ def audit_csv(t: Tables, dataset: str, origin_csv: str, destination_csv: str, fo
     o = read_csv(t.spark, origin_csv)
     d = read_csv(t.spark, destination_csv)
     return audit(t, dataset, folder, origin=o, destination=d, **kw)
+
+
+def audit_jdbc(t: Tables, dataset: str, registry: DataFrame, origin: tuple[str, str], destination: tuple[str, str],
+               folder: str, origin_read: dict | None = None, destination_read: dict | None = None, **kw) -> DataFrame:
+    """Live job: both extracts run on their database servers.
+
+    ``origin`` and ``destination`` name a connection key of ``registry`` and the file
+    of the query.  ``origin_read`` and ``destination_read`` hold the partition column and bounds
+    (see :func:`parity.sources.jdbc.reader_options`) that split a large extract over several connections.
+    """
+    from parity.sources.jdbc import read_by_key
+    o = read_by_key(t.spark, registry, *origin, **(origin_read or {}))
+    d = read_by_key(t.spark, registry, *destination, **(destination_read or {}))
+    return audit(t, dataset, folder, origin=o, destination=d, **kw)

@@ -194,9 +194,11 @@ def site_headcount(t: Tables) -> DataFrame:
 def duplicate_emails(t: Tables) -> DataFrame:
     """Users sharing an email once case and outer whitespace are ignored."""
     u = t.app_user.select("id", F.lower(ws_trim(F.col("email_address"))).alias("email_key"))
-    return (u.filter(F.col("email_key").isNotNull()).groupBy("email_key")
-            .agg(F.count(F.lit(1)).alias("users"), F.sort_array(F.collect_list("id")).alias("user_ids"))
-            .filter(F.col("users") >= 2))
+    # Count first: ids are gathered only for addresses that repeat.
+    repeated = (u.filter(F.col("email_key").isNotNull()).groupBy("email_key").agg(F.count(F.lit(1)).alias("users"))
+                .filter(F.col("users") >= 2))
+    return (u.join(repeated, "email_key").groupBy("email_key", "users")
+            .agg(F.sort_array(F.collect_list("id")).alias("user_ids")))
 
 
 def excluded_units(t: Tables) -> DataFrame:
@@ -358,7 +360,7 @@ def site_name_candidates(t: Tables) -> DataFrame:
             .select("origin_site_id", "dest_site_id", "name_key").distinct())
 
 
-MAX_FEATURES = 10_000
+FEATURE_BUCKETS = 64
 
 
 def feature_flag_matrix(t: Tables) -> DataFrame:
@@ -370,16 +372,11 @@ def feature_flag_matrix(t: Tables) -> DataFrame:
     resolved = lk.resolve(t.lookup, "source_id", "destination_id", "last")
     units = t.org_unit.select(F.col("id").alias("origin_site_id"), F.col("id").cast("string").alias("_text"))
     units = lk.translate(units, "_text", "dest_site_id", resolved).filter(F.col("dest_site_id").isNotNull())
-    # Every (unit, feature) pair is an output row.  Features are a small
-    # dimension: collect it behind a size check and attach it to each unit as
-    # a literal array, so the large side is never shuffled for the pairing.
-    rows = feats.orderBy("feature_key").limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} features; the matrix would not fit a report")
-    fl = F.array(*[F.struct(F.lit(r["feature_key"]).alias("feature_key"), F.lit(r["guid"]).cast("string").alias("guid"))
-                   for r in rows]) if rows else F.array().cast("array<struct<feature_key:string,guid:string>>")
-    grid = units.select("origin_site_id", "dest_site_id", F.explode(fl).alias("f")).select(
-        "origin_site_id", "dest_site_id", "f.feature_key", "f.guid")
+    # Every (unit, feature) pair is an output row.  Units are dealt into buckets and
+    # each bucket gets a copy of the features, so the pairing is an equi-join spread over tasks.
+    copies = feats.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(FEATURE_BUCKETS - 1))))
+    grid = (units.withColumn("_bucket", F.pmod(F.hash("origin_site_id"), F.lit(FEATURE_BUCKETS)))
+            .join(copies, "_bucket").select("origin_site_id", "dest_site_id", "feature_key", "guid"))
     on_o = (t.unit_entry.filter(F.col("kind") == "feature_flag")
             .select(F.col("org_unit_id").alias("_ou"), F.col("name").alias("_fk")).distinct()
             .withColumn("_o_on", F.lit(True)))
@@ -396,16 +393,11 @@ def feature_flag_matrix(t: Tables) -> DataFrame:
 
 # --- estimates at scale ----------------------------------------------------
 
-def approx_distinct_persons(t: Tables, rsd: float = 0.01, exact_below: int = 1_000) -> DataFrame:
-    """Distinct persons per home site: a HyperLogLog sketch for large sites,
-    an exact count for small ones (where a sketch's error would show)."""
+def distinct_persons(t: Tables) -> DataFrame:
+    """Distinct persons per home site.  Repeated pairs collapse before they are
+    shuffled, and a site's pairs are counted on many tasks, so an exact count costs no more memory than a sketch."""
     m = t.person_site_map.filter(F.col("home_site_id").isNotNull()).select("home_site_id", "person_id")
-    est = m.groupBy("home_site_id").agg(F.approx_count_distinct("person_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select(F.col("home_site_id").alias("_s"))
-    exact = (m.join(small, F.col("home_site_id") == F.col("_s"), "left_semi")
-             .groupBy("home_site_id").agg(F.count_distinct("person_id").alias("exact")))
-    return (est.join(exact, "home_site_id", "left")
-            .select("home_site_id", F.coalesce("exact", "est").cast("bigint").alias("persons")))
+    return m.distinct().groupBy("home_site_id").agg(F.count("person_id").alias("persons"))
 
 
 def unit_size_quantiles(t: Tables, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -498,3 +490,41 @@ def row_fingerprints(t: Tables) -> DataFrame:
     e = apply_mapping(o, mapping, "origin", t.lookup, audit=True)
     return e.select(F.col("_origin_employee_id").cast("bigint").alias("employee_id"),
                     fingerprint([_q(v) for v in mapping.values]).alias("fingerprint"))
+
+
+# --- people that lost their id ---------------------------------------------
+
+# What a candidate shares with the user, from the strongest evidence down.
+_EVIDENCE = (("email", "name", "site"), ("email", "name"), ("email", "site"), ("email",), ("name", "site"))
+_POINTS = {"email": 6, "name": 3, "site": 1}
+
+
+def best_matches(reconciled: DataFrame) -> DataFrame:
+    """The best extra destination person for each missing origin user of an employees reconcile.
+
+    Persons are first aggregated per kind of shared evidence, to the smallest id and a
+    count.  Each user then meets one row per kind, so an address shared by many
+    users and many persons never pairs them all.
+    """
+    def people(status: str, person: Column, side: str) -> DataFrame:
+        name = F.regexp_replace(F.lower(F.col(f"full_name_{side}")), r"[^\p{L}]", "")
+        return reconciled.filter(F.col("reconciliation_status") == status).select(
+            person.alias("who"), F.lower(ws_trim(F.col(f"email_{side}"))).alias("email"),
+            F.when(name != "", name).alias("name"), F.col(f"dest_site_id_{side}").alias("site"))
+
+    users = people("MISSING_IN_DEST", F.col("_origin_employee_id").cast("bigint"), "expected")
+    persons = people("EXTRA_IN_DEST", F.col("person_id"), "actual")
+    for i, shared in enumerate(_EVIDENCE):
+        block = persons.dropna(subset=list(shared)).select(*shared, "who").distinct().groupBy(*shared).agg(
+            F.min("who").alias(f"p{i}"), F.count("who").alias(f"n{i}"))
+        users = users.join(block, list(shared), "left")
+    n = [F.coalesce(f"n{i}", F.lit(0)) for i in range(len(_EVIDENCE))]
+    found = F.coalesce(*[F.when(F.col(f"p{i}").isNotNull(), F.struct(
+        (-F.lit(sum(_POINTS[e] for e in shared))).alias("less"), F.col(f"p{i}").alias("person_id"),
+        *[F.lit(e in shared).alias(f"_{e}") for e in _POINTS])) for i, shared in enumerate(_EVIDENCE)])
+    # By email or by name and site, less those found by both.
+    best = (users.select("who", found.alias("b"), (n[3] + n[4] - n[0]).alias("candidates")).filter("b is not null")
+            .groupBy("who").agg(F.min("b").alias("b"), F.max("candidates").alias("candidates")))
+    return best.select(F.col("who").alias("user_id"), "b.person_id", F.col("b._email").alias("email_match"),
+                       F.col("b._name").alias("name_match"), F.col("b._site").alias("same_site"),
+                       (-F.col("b.less") / 10).cast("double").alias("score"), "candidates")

@@ -229,7 +229,7 @@ def feature_flags_destination(t: Tables, feature_key: str = FEATURE, dest_site_i
 
 # --- FLSA codes ------------------------------------------------------------
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _flsa_rows(t: Tables, org_unit_ids: Ids = None, org_group_ids: Ids = None) -> DataFrame:
@@ -238,14 +238,17 @@ def _flsa_rows(t: Tables, org_unit_ids: Ids = None, org_group_ids: Ids = None) -
 
 
 def flsa_is_integer() -> Column:
-    """internal_code is an optional sign and digits once outer spaces are removed."""
-    return F.coalesce(F.trim(F.col("internal_code")).rlike(_INTEGER), F.lit(False))
+    """internal_code is an optional sign and digits once outer spaces are removed, and
+    fits the value column; a code too large for it would otherwise vanish as a null."""
+    code = F.trim(F.col("internal_code"))
+    fits = code.try_cast("bigint").between(-2**31 + 1, 2**31)
+    return F.coalesce(code.rlike(_INTEGER) & fits, F.lit(False))
 
 
 def flsa_codes_origin(t: Tables, org_unit_ids: Ids = None, org_group_ids: Ids = None) -> DataFrame:
     """Vendor FLSA codes per unit, internal value read as an integer minus one."""
     m = _flsa_rows(t, org_unit_ids, org_group_ids)
-    value = F.when(flsa_is_integer(), F.trim(F.col("internal_code")).try_cast("int") - 1)
+    value = F.when(flsa_is_integer(), F.trim(F.col("internal_code")).try_cast("bigint") - 1)
     return m.select(F.col("group_id").alias("origin_group_id"), F.col("org_unit_id").alias("origin_site_id"),
                     F.col("vendor_code").alias("flsa_code"), value.cast("int").alias("flsa_value"))
 

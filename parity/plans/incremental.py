@@ -14,6 +14,9 @@ the stored sides, and replaces every result row of each touched key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -29,10 +32,10 @@ from parity.sources.tables import Tables
 def _marks(t: Tables, store: str):
     try:
         row = t.spark.read.parquet(f"{store}/state").agg(
-            F.max("users_mark").alias("u"), F.max("persons_mark").alias("p")).first()
-        return row["u"], row["p"]
+            F.max("users_mark").alias("u"), F.max("persons_mark").alias("p"), F.max("version").alias("v")).first()
+        return row["u"], row["p"], row["v"]
     except AnalysisException:
-        return None, None
+        return None, None, None
 
 
 def _window(df: DataFrame, col: str, after, until: str | None) -> DataFrame:
@@ -51,13 +54,19 @@ def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(keys_df, cond, "left_semi")
 
 
+def _anti(keys_df: DataFrame, df: DataFrame, keys: list[str]) -> DataFrame:
+    present = df.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)]).distinct()
+    cond = reduce(and_, [F.col(f"_k{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(keys))])
+    return keys_df.join(present, cond, "left_anti")
+
+
 def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
     """One incremental run; returns the current stored results."""
     spark = t.spark
     mapping = load_mapping(t.mapping, "employees")
     keys = mapping.keys
     key_rule = next(r for r in mapping.rules if r.is_key)
-    u_mark, p_mark = _marks(t, store)
+    u_mark, p_mark, finished = _marks(t, store)
     users = _window(t.app_user, "updated_at", u_mark, until)
     persons = _window(t.person, "modified_at", p_mark, until)
     version = new_version()
@@ -69,8 +78,10 @@ def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
     # so its earlier rows stop counting; live rows carry _deleted = false.
     changed_users = users.select(F.col("id").cast("string").alias(row_key)).distinct()
     changed_persons = persons.select("person_id").distinct()
-    prev_e = read_current(spark, f"{store}/expected", [row_key])
-    prev_a = read_current(spark, f"{store}/actual", ["person_id"])
+    # Old keys come from the last finished run: a run that stopped midway has
+    # stored sides whose results were never redone.
+    prev_e = read_current(spark, f"{store}/expected", [row_key], finished) if finished else None
+    prev_a = read_current(spark, f"{store}/actual", ["person_id"], finished) if finished else None
     gone_e = changed_users.join(exp.select(row_key), row_key, "left_anti")
     gone_a = changed_persons.join(act.select("person_id"), "person_id", "left_anti")
     exp_rows = exp.withColumn("_deleted", F.lit(False)).unionByName(
@@ -105,14 +116,19 @@ def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
     cur_a = _semi(cur_a, touched, keys)
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(cur_e, cur_a, mapping, audit_cols)
-    append_version(rec, f"{store}/results", version)
+    rec.write.mode("errorifexists").parquet(f"{store}/reconciled/_version={version}")
+    rec = spark.read.schema(rec.schema).parquet(f"{store}/reconciled/_version={version}")
+    # A touched key without rows leaves a tombstone, or its old rows would stay.
+    empty = _anti(touched, rec, keys).select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)])
+    append_version(rec.withColumn("_deleted", F.lit(False)).unionByName(
+        empty.withColumn("_deleted", F.lit(True)), allowMissingColumns=True), f"{store}/results", version)
 
     u_new = users.select(F.max("updated_at")).scalar()
     p_new = persons.select(F.max("modified_at")).scalar()
     u_prev = F.lit(u_mark).cast(t.app_user.schema["updated_at"].dataType)
     p_prev = F.lit(p_mark).cast(t.person.schema["modified_at"].dataType)
     (spark.range(1).select(F.greatest(u_new, u_prev).alias("users_mark"),
-                           F.greatest(p_new, p_prev).alias("persons_mark"))
+                           F.greatest(p_new, p_prev).alias("persons_mark"), F.lit(version).alias("version"))
      .write.mode("append").parquet(f"{store}/state"))
     return current(t, store)
 
@@ -120,4 +136,4 @@ def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
 def current(t: Tables, store: str) -> DataFrame:
     """The stored reconciled rows: for each key, those of its latest run."""
     mapping = load_mapping(t.mapping, "employees")
-    return read_current(t.spark, f"{store}/results", mapping.keys)
+    return read_current(t.spark, f"{store}/results", mapping.keys).filter(~F.col("_deleted")).drop("_deleted")

@@ -440,7 +440,7 @@ def feature_flag_matrix(spark, data_dir):
 
 def approx_distinct_persons_per_site(spark, data_dir):
     """Distinct persons per home site (sketch for large sites, exact for small)."""
-    return dx.approx_distinct_persons(_t(spark, data_dir))
+    return dx.distinct_persons(_t(spark, data_dir))
 
 
 def unit_size_quantiles(spark, data_dir):
@@ -528,33 +528,15 @@ def lookup_upsert(spark, data_dir, batches: int = 4):
 
 
 def probable_person_matches(spark, data_dir):
-    """Pair origin users missing from the destination with extra destination
-    persons that are likely the same person.
+    """For each origin user missing from the destination, the extra destination
+    person most likely to be the same one.
 
     Candidates share a normalised email, or a normalised full name on the same
-    destination site.  Each pair carries which evidence matched and a score
-    (email 0.6, name 0.3, same site 0.1).
+    destination site.  The score adds up the evidence (email 0.6, name 0.3, same site
+    0.1); ties go to the smallest person id, and ``candidates`` counts all of them.
     """
     p = _employees(spark, data_dir)
-    rec = p.reconciled
-    norm_name = lambda c: F.regexp_replace(F.lower(c), r"[^\p{L}]", "")
-    missing = rec.filter(F.col("reconciliation_status") == "MISSING_IN_DEST").select(
-        F.col("_origin_employee_id").cast("bigint").alias("user_id"),
-        F.lower(ws_trim(F.col("email_expected"))).alias("o_email"),
-        norm_name(F.col("full_name_expected")).alias("o_name"),
-        F.col("dest_site_id_expected").alias("o_site"))
-    extra = rec.filter(F.col("reconciliation_status") == "EXTRA_IN_DEST").select(
-        F.col("person_id"), F.lower(ws_trim(F.col("email_actual"))).alias("d_email"),
-        norm_name(F.col("full_name_actual")).alias("d_name"), F.col("dest_site_id_actual").alias("d_site"))
-    by_email = missing.join(extra, F.col("o_email") == F.col("d_email"))
-    by_name = missing.join(extra, (F.col("o_name") == F.col("d_name")) & (F.col("o_name") != "")
-                           & (F.col("o_site") == F.col("d_site")))
-    pairs = by_email.unionByName(by_name).dropDuplicates(["user_id", "person_id"])
-    email_match = F.coalesce(F.col("o_email") == F.col("d_email"), F.lit(False))
-    name_match = F.coalesce((F.col("o_name") == F.col("d_name")) & (F.col("o_name") != ""), F.lit(False))
-    same_site = F.coalesce(F.col("o_site") == F.col("d_site"), F.lit(False))
-    score = (email_match.cast("double") * 0.6 + name_match.cast("double") * 0.3
-             + same_site.cast("double") * 0.1)
-    return pairs.select("user_id", "person_id", email_match.alias("email_match"),
-                        name_match.alias("name_match"), same_site.alias("same_site"),
-                        F.round(score, 2).alias("score"))
+    path = run_dir(spark, "probable_person_matches") + "/reconciled"
+    p.reconciled.write.parquet(path)
+    return dx.best_matches(spark.read.parquet(path))
+

@@ -51,12 +51,13 @@ def connection(row: dict) -> Connection:
     raise ValueError(f"unsupported database type '{row.get('db_type')}' for '{row.get('db_key')}'")
 
 
-_TRAILING_ORDER = re.compile(r"\s+order\s+by\s+[^()]*$", re.IGNORECASE)
+# An outer ORDER BY, unless a LIMIT, OFFSET or FETCH after it gives it a meaning.
+_TRAILING_ORDER = re.compile(r"\s+order\s+by\s+(?:(?!\b(?:limit|offset|fetch)\b)[^()])*$", re.IGNORECASE)
 
 
 def as_subquery(sql: str) -> str:
     """Wrap a query for ``dbtable``: no final ``;`` and no outer ORDER BY
-    (SQL Server rejects both inside a derived table)."""
+    (SQL Server rejects both inside a derived table), but one that picks rows stays."""
     body = sql.strip()
     body = re.sub(r"(--[^\n]*\s*)+$", "", body).strip().rstrip(";").strip()
     body = _TRAILING_ORDER.sub("", body)

@@ -16,7 +16,7 @@ def bind(value):
     if isinstance(value, (list, tuple, set)):
         vals = [v for v in value if v is not None]
         if not vals:
-            return F.array().cast("array<string>")
+            return F.array()  # no element type yet: it takes that of the column it is tested against
         return F.array(*[F.lit(v) for v in vals])
     return value
 

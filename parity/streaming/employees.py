@@ -9,6 +9,8 @@ repeating rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,12 +25,14 @@ from parity.plans import extracts as x
 from parity.sources.tables import Tables
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over ``<folder>/<name>.parquet`` (a file or a folder of files)."""
     schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
     # A glob makes the stream source accept a single file as well as a folder.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{folder}/{name}.parque[t]"))
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def _pairs(expected: DataFrame, actual: DataFrame, mapping) -> DataFrame:
@@ -59,18 +63,34 @@ def _fp(values):
     return fingerprint([F.col(v) for v in values])
 
 
-def _written_once(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` on the first start; later starts reuse it."""
-    spark = df.sparkSession
+def _read_finished(spark: SparkSession, path: str) -> DataFrame | None:
+    """The finished copy below ``path``, if there is one."""
     try:
-        return spark.read.parquet(path)
+        done = spark.read.schema("copy string").parquet(f"{path}/finished").agg(F.min("copy").alias("copy")).first()
     except AnalysisException:
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        return None
+    return spark.read.parquet(done["copy"]) if done["copy"] else None
+
+
+def _written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written below ``path`` on the first start; later starts reuse it.
+
+    Every attempt writes a folder of its own, which counts only once it is listed
+    as finished, so a start that breaks off neither blocks the next nor is half read.
+    """
+    spark = df.sparkSession
+    found = _read_finished(spark, path)
+    if found is None:
+        copy = f"{path}/copy-{uuid.uuid4().hex}"
+        df.write.parquet(copy)
+        (spark.range(1).select(F.lit(copy).alias("copy")).coalesce(1)
+         .write.mode("append").parquet(f"{path}/finished"))
+        found = _read_finished(spark, path)
+    return found
 
 
 def start_employee_stream(t: Tables, out: str, checkpoint: str, static: str | None = None,
-                          max_files: int = 1):
+                          max_files: int | None = None):
     """Start the streaming employees reconcile into the file table ``out``.
 
     The static inputs (the mapped destination and the resolved lookups) are
@@ -89,14 +109,22 @@ def start_employee_stream(t: Tables, out: str, checkpoint: str, static: str | No
     users = table_stream(spark, t.folder, "app_user", max_files)
     origin = x.employees_origin(t, users=users)
     expected = apply_mapping(origin, mapping, "origin", audit=True, resolved=resolved)
-    rows = _pairs(expected, actual, mapping).withColumn("_version", F.current_timestamp())
+    # Each delivered user also leaves a row without a status, so that a user who no
+    # longer passes the extract replaces their earlier results with nothing.
+    by_user = audit_name(next(r for r in mapping.rules if r.is_key))
+    delivered = users.select(F.col("id").cast("string").alias(by_user))
+    rows = (_pairs(expected, actual, mapping).unionByName(delivered, allowMissingColumns=True)
+            .withColumn("_version", F.current_timestamp()))
     return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))
 
 
-def current_results(t: Tables, out: str) -> DataFrame:
+def current_results(t: Tables, out: str, static: str | None = None) -> DataFrame:
     """The reconciled rows as of now: the latest version of every origin
-    user's rows, plus destination rows whose key no origin row has."""
+    user's rows, plus destination rows whose key no origin row has.
+
+    ``static`` is the folder of static inputs given to the stream; without it the destination
+    is extracted again."""
     spark = t.spark
     mapping = load_mapping(t.mapping, "employees")
     keys, values = mapping.keys, mapping.values
@@ -104,8 +132,10 @@ def current_results(t: Tables, out: str) -> DataFrame:
     stored = spark.read.parquet(out)
     latest = stored.groupBy(F.col(by_user).alias("_u")).agg(F.max("_version").alias("_v"))
     cur = stored.join(latest, (F.col(by_user).eqNullSafe(F.col("_u"))) & (F.col("_version") == F.col("_v")),
-                      "left_semi").drop("_version")
-    actual = apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup)
+                      "left_semi").drop("_version").filter(F.col(STATUS).isNotNull())
+    actual = _read_finished(spark, f"{static}/actual") if static else None
+    if actual is None:
+        actual = apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup)
     seen = cur.select(*[F.col(k).alias(f"_sk_{i}") for i, k in enumerate(keys)]).distinct()
     cond = None
     for i, k in enumerate(keys):
@@ -121,7 +151,7 @@ def current_results(t: Tables, out: str) -> DataFrame:
 
 
 def user_changes_daily_stream(t: Tables, out: str, checkpoint: str, lateness: str = "31 days",
-                              max_files: int = 1):
+                              max_files: int | None = None):
     """Start the daily user-change counter.
 
     A watermarked streaming aggregation per (day, user) in update mode; every

@@ -14,7 +14,7 @@ def stream_reconcile_employees(spark: SparkSession, data_dir: str, run_id: str |
     t = Tables(spark, data_dir)
     base = run_dir(spark, "stream_reconcile_employees", run_id)
     st.start_employee_stream(t, f"{base}/results", f"{base}/checkpoint", f"{base}/static").awaitTermination()
-    return st.current_results(t, f"{base}/results").select("person_id", "reconciliation_status")
+    return st.current_results(t, f"{base}/results", f"{base}/static").select("person_id", "reconciliation_status")
 
 
 def stream_user_changes_daily(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

@@ -11,13 +11,13 @@ from parity.functions.text import (bool_to_int, canonical, clean_name, fingerpri
                                    strip_prefix, ws_trim)
 
 STRIP_CASES = [
-    ("Batch1_HR", "HR"),
-    ("Testing_phase_1_Belmont Village", "BELMONT VILLAGE"),
-    ("Batch1_MODIFIED_IT", "MODIFIED_IT"),
+    ("Wave3_Laundry", "LAUNDRY"),
+    ("Trial_run_2_North Dock", "NORTH DOCK"),
+    ("Wave3_OLD_Stock", "OLD_STOCK"),
     ("No Prefix Name", "NO PREFIX NAME"),
-    ("Batch1.1_Amazing Grace Luxury Living, LLC.", "AMAZING GRACE LUXURY LIVING, LLC."),
+    ("Wave2.5_Hill & Sons, Ltd.", "HILL & SONS, LTD."),
     ("PHASE_1 LCS", "1 LCS"),
-    ("PHASE_1_Acme Corporation", "ACME CORPORATION"),
+    ("STEP_4_Harbour Works", "HARBOUR WORKS"),
     ("Batch3_Testing_Globex Ltd.", "TESTING_GLOBEX LTD."),
     ("Batch1_", "BATCH1_"),
     ("_x", "_X"),
