@@ -6,7 +6,8 @@ the tightest one that is large enough and goes on to the next ones until it find
 a conflict, or opens a new one.  Every sequence carries two bitmaps.  One marks the duplicate clusters it
 holds: no two members of a cluster share a sequence.  The other marks
 source slots: a source has twice as many slots as its share of the corpus gives it
-documents in an average sequence (at least one), so no sequence holds mostly a small source.
+documents in an average sequence, so no sequence holds mostly a small source; one with
+over half of the documents has no limit.
 
 Documents are dealt at random into shards of about ``SHARD_DOCUMENTS``, each packed
 by itself; only lengths and keys travel, not texts.  A shard leaves a few sequences part
@@ -38,8 +39,8 @@ def pack_items(items: list[tuple[int, int, int]], capacity: int) -> list[int]:
     room = sum(length for length, _, _ in items)
     per_sequence = len(items) * capacity / max(room, 1)
     share = Counter(source for _, source, _ in items)
-    slots = {s: max(1, math.ceil(2 * n / len(items) * per_sequence)) for s, n in share.items()}
-    slots = {s: min(n, share[s]) for s, n in slots.items()}
+    slots = {s: n if 2 * n > len(items) else min(n, math.ceil(2 * n / len(items) * per_sequence))
+             for s, n in share.items()}
     mask, bits = {}, 0
     for s, n in slots.items():
         mask[s], bits = (1 << n) - 1 << bits, bits + n
