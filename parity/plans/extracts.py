@@ -14,6 +14,7 @@ from typing import Union
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.operators.versioned import latest_by_order
 from parity.sources.tables import Tables
 
 Ids = Union[None, list, tuple, DataFrame]
@@ -79,6 +80,17 @@ def eligible_users(t: Tables, termination_cutoff: str = TERMINATION_CUTOFF,
     return kept.join(units, F.col("org_unit_id") == F.col("_unit"), "left_semi")
 
 
+def delivered_users(first: DataFrame, updates: DataFrame) -> DataFrame:
+    """First and later deliveries of users as one table; the first ones have ``update_id`` -1."""
+    return first.withColumn("update_id", F.lit(-1).cast("bigint")).unionByName(updates)
+
+
+def newest_users(deliveries: DataFrame) -> DataFrame:
+    """One row per user: the latest ``updated_at``, and of equal times the latest delivery."""
+    order = F.struct("updated_at", "update_id")
+    return latest_by_order(deliveries.withColumn("_order", order), ["id"], "_order").drop("_order")
+
+
 def employees_origin(t: Tables, termination_cutoff: str = TERMINATION_CUTOFF,
                      created_before: str = CREATED_BEFORE, org_unit_ids: Ids = None,
                      excluded_user_ids: Ids = None, users: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from parity.operators import report as rp
 from parity.plans import audits
 from parity.plans import diagnostics as dx
 from parity.plans import extracts as x
+from parity.plans import overview
 from parity.session import run_dir
 from parity.sources.files import write_snapshot
 from parity.sources.tables import Tables
@@ -540,3 +541,26 @@ def probable_person_matches(spark, data_dir):
     p.reconciled.write.parquet(path)
     return dx.best_matches(spark.read.parquet(path))
 
+
+def audit_run_changes(spark, data_dir):
+    """Persons whose outcome changed between a run on the first delivery of users and
+    one on their newest versions; both runs are kept under their own run id."""
+    t = _t(spark, data_dir)
+    newest = x.newest_users(x.delivered_users(t.app_user, t.user_update))
+    folder = run_dir(spark, "audit_run_changes")
+    runs = []
+    for run_id, users in (("first", t.app_user), ("newest", newest)):
+        path = f"{folder}/run_id={run_id}"
+        audits.prepare(t, "employees", origin=x.employees_origin(t, users=users)).reconciled.write.parquet(path)
+        runs.append(spark.read.parquet(path))
+    return overview.outcome_changes(*runs)
+
+
+def site_readiness(spark, data_dir):
+    """Go-live check: failures of every live origin site in all six datasets."""
+    return overview.site_readiness(_t(spark, data_dir))
+
+
+def mapping_candidates(spark, data_dir):
+    """Column pairs of both systems that share values, as proposals for mapping rules."""
+    return overview.mapping_candidates(_t(spark, data_dir))

@@ -21,6 +21,7 @@ from parity.functions.time import utc_day, wall_instant
 from parity.operators.mapping import load_mapping
 from parity.operators.reconcile import EXTRA, HASH_A, HASH_E, MATCH, MISMATCH, MISSING, STATUS
 from parity.operators.transform import apply_mapping, audit_name, resolutions
+from parity.operators.versioned import new_version
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
 
@@ -89,6 +90,14 @@ def _written_once(df: DataFrame, path: str) -> DataFrame:
     return found
 
 
+def _static_inputs(t: Tables, mapping, static: str):
+    """The resolved lookups and the mapped destination, written once below ``static``."""
+    resolved = {sig: _written_once(df, f"{static}/lookup_{i}")
+                for i, (sig, df) in enumerate(sorted(resolutions(mapping, "origin", t.lookup).items()))}
+    return resolved, _written_once(apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup),
+                                   f"{static}/actual")
+
+
 def start_employee_stream(t: Tables, out: str, checkpoint: str, static: str | None = None,
                           max_files: int | None = None):
     """Start the streaming employees reconcile into the file table ``out``.
@@ -100,12 +109,8 @@ def start_employee_stream(t: Tables, out: str, checkpoint: str, static: str | No
     and stops, a later start resumes from the checkpoint.
     """
     spark = t.spark
-    static = static or f"{checkpoint}_static"
     mapping = load_mapping(t.mapping, "employees")
-    resolved = {sig: _written_once(df, f"{static}/lookup_{i}")
-                for i, (sig, df) in enumerate(sorted(resolutions(mapping, "origin", t.lookup).items()))}
-    actual = _written_once(apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup),
-                           f"{static}/actual")
+    resolved, actual = _static_inputs(t, mapping, static or f"{checkpoint}_static")
     users = table_stream(spark, t.folder, "app_user", max_files)
     origin = x.employees_origin(t, users=users)
     expected = apply_mapping(origin, mapping, "origin", audit=True, resolved=resolved)
@@ -125,15 +130,19 @@ def current_results(t: Tables, out: str, static: str | None = None) -> DataFrame
 
     ``static`` is the folder of static inputs given to the stream; without it the destination
     is extracted again."""
-    spark = t.spark
     mapping = load_mapping(t.mapping, "employees")
-    keys, values = mapping.keys, mapping.values
     by_user = audit_name(next(r for r in mapping.rules if r.is_key))
-    stored = spark.read.parquet(out)
+    stored = t.spark.read.parquet(out)
     latest = stored.groupBy(F.col(by_user).alias("_u")).agg(F.max("_version").alias("_v"))
     cur = stored.join(latest, (F.col(by_user).eqNullSafe(F.col("_u"))) & (F.col("_version") == F.col("_v")),
                       "left_semi").drop("_version").filter(F.col(STATUS).isNotNull())
-    actual = _read_finished(spark, f"{static}/actual") if static else None
+    return _with_extra_persons(t, cur, mapping, static)
+
+
+def _with_extra_persons(t: Tables, cur: DataFrame, mapping, static: str | None) -> DataFrame:
+    """``cur`` and the destination rows whose key none of its rows has."""
+    keys, values = mapping.keys, mapping.values
+    actual = _read_finished(t.spark, f"{static}/actual") if static else None
     if actual is None:
         actual = apply_mapping(x.employees_destination(t), mapping, "destination", t.lookup)
     seen = cur.select(*[F.col(k).alias(f"_sk_{i}") for i, k in enumerate(keys)]).distinct()
@@ -150,6 +159,42 @@ def current_results(t: Tables, out: str, static: str | None = None) -> DataFrame
     return cur.unionByName(extra)
 
 
+def start_user_update_stream(t: Tables, out: str, checkpoint: str, static: str, max_files: int | None = None):
+    """Start the employees reconcile over users that are delivered again.
+
+    The stream holds ``app_user`` and ``user_update``.  Of the users in a micro-batch only the newest
+    versions are reconciled.  Their rows carry that version, so a late older delivery never
+    replaces a newer result, whatever the batches; a repeated batch adds
+    the same rows under a new attempt, which replaces the first.
+    """
+    mapping = load_mapping(t.mapping, "employees")
+    by_user = audit_name(next(r for r in mapping.rules if r.is_key))
+    resolved, actual = _static_inputs(t, mapping, static)
+    deliveries = x.delivered_users(*[table_stream(t.spark, t.folder, n, max_files) for n in ("app_user", "user_update")])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = x.newest_users(batch)
+        expected = apply_mapping(x.employees_origin(t, users=newest), mapping, "origin", audit=True, resolved=resolved)
+        version = newest.select(F.col("id").cast("string").alias("_user"), F.struct(
+            "updated_at", "update_id", F.lit(new_version()).alias("attempt")).alias("_version"))
+        # A user who fails the extract leaves a row without a status, which replaces earlier results.
+        pairs = _pairs(expected, actual, mapping)
+        (version.join(pairs, F.col("_user").eqNullSafe(F.col(by_user)), "left")
+         .write.mode("append").parquet(out))
+
+    return (deliveries.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def newest_results(t: Tables, out: str, static: str) -> DataFrame:
+    """The reconciled rows of every user's newest version, and the destination rows without a user."""
+    stored = t.spark.read.parquet(out)
+    latest = stored.groupBy(F.col("_user").alias("_u")).agg(F.max("_version").alias("_v"))
+    cur = stored.join(latest, F.col("_user").eqNullSafe(F.col("_u")) & F.col("_version").eqNullSafe(F.col("_v")),
+                      "left_semi").drop("_user", "_version").filter(F.col(STATUS).isNotNull())
+    return _with_extra_persons(t, cur, load_mapping(t.mapping, "employees"), static)
+
+
 def user_changes_daily_stream(t: Tables, out: str, checkpoint: str, lateness: str = "31 days",
                               max_files: int | None = None):
     """Start the daily user-change counter.
