@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,16 +74,29 @@ def sides(t: Tables, dataset: str, origin: DataFrame | None = None,
     return o, d
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
             destination: DataFrame | None = None, mapping: Mapping | None = None,
-            pad_keys: bool = False) -> Prepared:
-    """Plan one dataset's reconcile; schemas are checked before any join."""
+            pad_keys: bool = False, folder: str | None = None) -> Prepared:
+    """Plan one dataset's reconcile; schemas are checked before any join.
+
+    With ``folder`` both mapped sides are written there once (``expected``, ``actual``) and
+    the reconcile reads them back: the extraction and id translation run a
+    single time, the distinct-key probes scan only the key columns of a
+    parquet table, and a lost executor restarts from the written sides.
+    """
     mapping = mapping or load_mapping(t.mapping, dataset)
     o, d = sides(t, dataset, origin, destination)
     check_schema(o, mapping, "origin", pad_keys)
     check_schema(d, mapping, "destination", pad_keys)
     e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys)
     a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys)
+    if folder is not None:
+        e, a = _stored(e, f"{folder}/expected"), _stored(a, f"{folder}/actual")
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(e, a, mapping, audit_cols)
     return Prepared(mapping, o, d, e, a, audit_cols, rec)
@@ -110,26 +123,15 @@ def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str,
 def run_dataset(t: Tables, dataset: str, folder: str, **kw) -> tuple[DataFrame, DataFrame, Prepared]:
     """Run one dataset job into ``folder`` (which must not exist yet).
 
-    Both mapped sides are written once (``expected``, ``actual``) and the
-    reconcile reads them back: the extraction and id translation run a
-    single time, the distinct-key probes scan only the key columns of a
-    parquet table, and a lost executor restarts from the written sides.  Returns the
-    reconciled table read back from its parquet copy, the scorecard, and the
+    Returns the reconciled table read back from its parquet copy, the scorecard, and the
     planned pieces.
     """
-    spark = t.spark
-    p = prepare(t, dataset, **kw)
+    p = prepare(t, dataset, folder=folder, **kw)
     pair = PAIRS.get(dataset)
     if pair is not None and pair.set_aside is not None and kw.get("origin") is None:
         pair.set_aside(t).write.mode("errorifexists").parquet(f"{folder}/set_aside")
-    p.expected.write.mode("errorifexists").parquet(f"{folder}/expected")
-    p.actual.write.mode("errorifexists").parquet(f"{folder}/actual")
-    expected = spark.read.parquet(f"{folder}/expected")
-    actual = spark.read.parquet(f"{folder}/actual")
-    rec = reconcile(expected, actual, p.mapping, p.audit_cols)
-    rec.write.mode("errorifexists").parquet(f"{folder}/reconciled")
-    rec = spark.read.parquet(f"{folder}/reconciled")
-    p = Prepared(p.mapping, p.origin, p.destination, expected, actual, p.audit_cols, rec)
+    rec = _stored(p.reconciled, f"{folder}/reconciled")
+    p = replace(p, reconciled=rec)
     card = write_reports(rec, p, dataset, folder)
     return rec, card, p
 

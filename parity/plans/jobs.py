@@ -216,7 +216,8 @@ def row_fingerprint(spark, data_dir):
 # --- the employees reconcile, planned lazily -------------------------------
 
 def _employees(spark, data_dir) -> audits.Prepared:
-    return audits.prepare(_t(spark, data_dir), "employees")
+    """The employees reconcile over mapped sides that are written once."""
+    return audits.prepare(_t(spark, data_dir), "employees", folder=run_dir(spark, "employees"))
 
 
 def reconcile_rows(spark, data_dir):
@@ -550,15 +551,16 @@ def audit_run_changes(spark, data_dir):
     folder = run_dir(spark, "audit_run_changes")
     runs = []
     for run_id, users in (("first", t.app_user), ("newest", newest)):
-        path = f"{folder}/run_id={run_id}"
-        audits.prepare(t, "employees", origin=x.employees_origin(t, users=users)).reconciled.write.parquet(path)
+        path = f"{folder}/results/run_id={run_id}"
+        origin = x.employees_origin(t, users=users)
+        audits.prepare(t, "employees", origin=origin, folder=f"{folder}/{run_id}").reconciled.write.parquet(path)
         runs.append(spark.read.parquet(path))
     return overview.outcome_changes(*runs)
 
 
 def site_readiness(spark, data_dir):
     """Go-live check: failures of every live origin site in all six datasets."""
-    return overview.site_readiness(_t(spark, data_dir))
+    return overview.site_readiness(_t(spark, data_dir), run_dir(spark, "site_readiness"))
 
 
 def mapping_candidates(spark, data_dir):

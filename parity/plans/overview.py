@@ -24,23 +24,24 @@ FAILURES = {"sites": "site_failures", "employees": "employee_failures", "feature
             "time_off_reasons": "time_off_reason_failures"}
 
 
-def _failures(t: Tables, owners: dict[str, str], key: str) -> DataFrame:
+def _failures(t: Tables, folder: str, owners: dict[str, str], key: str) -> DataFrame:
     """Per owner the rows of each dataset that are missing or differ in the destination."""
     rows = reduce(DataFrame.unionByName, [
-        audits.prepare(t, dataset).reconciled.filter(F.col(STATUS).isin(MISMATCH, MISSING))
+        audits.prepare(t, dataset, folder=f"{folder}/{dataset}").reconciled.filter(F.col(STATUS).isin(MISMATCH, MISSING))
         .select(F.col(owner).alias(key), F.lit(dataset).alias("dataset")) for dataset, owner in owners.items()])
     return rows.groupBy(key).agg(*[F.count_if(F.col("dataset") == d).alias(FAILURES[d]) for d in owners])
 
 
-def site_readiness(t: Tables) -> DataFrame:
+def site_readiness(t: Tables, folder: str) -> DataFrame:
     """Every live origin site with its failures in all six datasets.
 
     Departments and time-off reasons belong to a company, so its sites share their numbers.
+    The compared rows of each dataset are written below ``folder``.
     """
     sites = x.sites_origin(t).select("origin_site_id", F.col("origin_site_id").cast("string").alias("_site"),
                                      F.col("origin_group_id").cast("string").alias("_company"))
-    joined = (sites.join(_failures(t, BY_SITE, "_site"), "_site", "left")
-              .join(_failures(t, BY_COMPANY, "_company"), "_company", "left"))
+    joined = (sites.join(_failures(t, folder, BY_SITE, "_site"), "_site", "left")
+              .join(_failures(t, folder, BY_COMPANY, "_company"), "_company", "left"))
     counts = [F.coalesce(c, F.lit(0)) for c in FAILURES.values()]
     return joined.select("origin_site_id", *[n.alias(c) for n, c in zip(counts, FAILURES.values())],
                          (reduce(Column.__add__, counts) == 0).alias("ready"))

@@ -34,7 +34,6 @@ def test_site_readiness_counts_audit_rows(spark, folder):
 
 
 def test_mapping_candidates_count_shared_values(spark, folder):
-    t = Tables(spark, folder)
     ids = {r["source_id"]: r["destination_id"] for r in jobs.idmap_last(spark, folder).collect()}
 
     def columns(df):
@@ -52,7 +51,7 @@ def test_mapping_candidates_count_shared_values(spark, folder):
             for b, others in target.items():
                 direct, mapped = sum(v in others for v in values), sum(ids.get(v.strip()) in others for v in values)
                 want |= {(dataset, a, b, kind, len(values), n) for kind, n in (("direct", direct), ("idmap", mapped)) if n}
-    assert want and {tuple(r) for r in overview.mapping_candidates(t).collect()} == want
+    assert want and {tuple(r) for r in jobs.mapping_candidates(spark, folder).collect()} == want
 
 
 def test_outcome_changes(spark):

@@ -38,3 +38,8 @@ def test_summary_shuffles_only_the_status(spark, sf001):
 def test_reconcile_avoids_the_unsplittable_full_outer_join(spark, sf001):
     text = plan_text(jobs.reconcile_rows(spark, sf001))
     assert "FullOuter" not in text and "LeftAnti" in text and "Inner" in text
+
+
+def test_reconcile_reads_the_written_sides(spark, sf001):
+    text = jobs.reconcile_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "employment_status" not in text  # no extraction is repeated for the key sets
