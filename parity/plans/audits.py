@@ -258,15 +258,17 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
             .select("run_id", "dataset", "outcome", "match_pct", "total", "error", "run_started"))
 
 
-def audit_csv(t: Tables, dataset: str, origin_csv: str, destination_csv: str, folder: str, **kw) -> DataFrame:
+def audit_csv(t: Tables, dataset: str, origin_csv: str, destination_csv: str, folder: str,
+              line_breaks: bool = True, **kw) -> DataFrame:
     """Local-mode job: both extracts come from CSV folders, read as text.
 
     No type is inferred, so ``007`` and ``NA`` stay text; a missing file is an
-    error.
+    error.  ``line_breaks=False`` splits large files over tasks (see
+    :func:`parity.sources.files.read_csv`).
     """
     from parity.sources.files import read_csv
-    o = read_csv(t.spark, origin_csv)
-    d = read_csv(t.spark, destination_csv)
+    o = read_csv(t.spark, origin_csv, line_breaks=line_breaks)
+    d = read_csv(t.spark, destination_csv, line_breaks=line_breaks)
     return audit(t, dataset, folder, origin=o, destination=d, **kw)
 
 

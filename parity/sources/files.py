@@ -21,7 +21,7 @@ CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
 # On read, an unquoted empty field is null and a quoted empty field is empty
 # text; the null marker below never occurs in data, so the two stay apart.
 NULL_MARK = "\u0001null\u0001"
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+CSV_READ = {"header": "true", "quote": '"', "escape": '"',
             "nullValue": NULL_MARK, "emptyValue": "",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "mode": "FAILFAST", "encoding": "UTF-8"}
@@ -32,13 +32,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a CSV folder or file with every column as text.
 
     With ``columns`` the schema is declared up front; otherwise the header
     names the columns, still all as text.  A missing path is an error.
+
+    Values may hold line breaks, so a file is read by one task.  For large files without
+    such values, ``line_breaks=False`` lets Spark split each over many tasks.
     """
-    reader = spark.read.options(**CSV_READ)
+    reader = spark.read.options(**CSV_READ).option("multiLine", line_breaks)
     if columns is None:
         header = reader.option("inferSchema", "false").csv(path).columns
         columns = header

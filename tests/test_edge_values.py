@@ -13,6 +13,7 @@ from parity.functions.text import canonical
 from parity.operators.mapping import ColumnRule, Mapping
 from parity.operators.transform import apply_mapping
 from parity.plans import audits, diagnostics, extracts, incremental
+from parity.sources.files import read_csv, write_csv
 from parity.sources.jdbc import as_subquery
 from parity.sources.sql_params import run_sql
 from parity.sources.tables import Tables
@@ -111,3 +112,18 @@ def test_a_stream_restarts_after_an_unfinished_first_write(spark, tiny, tmp_path
     t = Tables(spark, tiny)
     stream.start_employee_stream(t, str(tmp_path / "out"), str(tmp_path / "checkpoint"), str(static)).awaitTermination()
     assert as_rows(stream.current_results(t, str(tmp_path / "out"), str(static))) == as_rows(audits.prepare(t, "employees").reconciled)
+
+
+def test_large_csv_files_are_split_when_no_value_has_line_breaks(spark, tmp_path):
+    rows = [(f"{i:03d}", None if i % 3 else "", 'a "b", c') for i in range(500)]
+    write_csv(spark.createDataFrame(rows, "id string, note string, quoted string").coalesce(1), str(tmp_path / "csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        whole = read_csv(spark, str(tmp_path / "csv"))
+        split = read_csv(spark, str(tmp_path / "csv"), line_breaks=False)
+        parts = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert parts[0] == 1 < parts[1]
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr) == sorted(rows, key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
