@@ -144,6 +144,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage."""
-    ids = written(contaminated(documents, benchmark).select(F.col("doc_id").alias("_id")).distinct(), "contaminated")
-    return documents.join(broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """``documents`` without those that hold a benchmark passage, each judged by its own text."""
+    text_id = F.xxhash64("text", "doc_id")
+    ids = written(contaminated(documents.select(text_id.alias("doc_id"), "text"), benchmark)
+                  .select(F.col("doc_id").alias("_id")).distinct(), "contaminated")
+    return documents.join(broadcast_if_small(ids), text_id == F.col("_id"), "left_anti")

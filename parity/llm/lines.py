@@ -11,7 +11,7 @@ order of ``doc_id`` and position, stays, and the others go.
 
 Defined cases: null text is empty text; blank lines separate paragraphs and always stay;
 lines under ``MIN_NEAR_CHARS`` characters, where two edits make another line,
-are repeated only if equal; rows that share a ``doc_id`` count as one document;
+are repeated only if equal; rows that share both ``doc_id`` and text count as one document;
 extra columns are carried along.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parity.llm.shared import broadcast_if_small, map_rows, written
@@ -159,30 +159,34 @@ def near_line_links(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     return map_rows(both, make, "a long, b long, edits int").filter("edits is not null").select("a", "b")
 
 
+def _same_document(text_hash: Column) -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
+
+
 def line_decisions(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """One row per ``doc_id``: ``line_classes`` (a class id for every line, in order), ``links`` (near
+    """One row per document: ``doc_id``, ``text_hash``, ``line_classes`` (a class id for every line, in order), ``links`` (near
     links of its lines to different lines) and ``kept`` (the numbers of the lines that stay)."""
-    lines = (documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
+    lines = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
              .withColumn("id", F.xxhash64("line")))
     links = written(near_line_links(lines, edits), "line-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     labels = written(link_components(links, "a", "b").join(degree, "node")
                      .select(F.col("node").alias("id"), "component", "links"), "line-classes")
     # A second hash tells equal lines from different lines with one id.
-    placed = written(lines.select("doc_id", "line_no", "id", (F.trim("line") == "").alias("blank"),
+    placed = written(lines.select("doc_id", "text_hash", "line_no", "id", (F.trim("line") == "").alias("blank"),
                                   F.xxhash64("line", F.lit(1)).alias("check"))
                      .join(broadcast_if_small(labels), "id", "left")
-                     .select("doc_id", "line_no", "blank", F.coalesce("component", "id").alias("class"),
+                     .select("doc_id", "text_hash", "line_no", "blank", F.coalesce("component", "id").alias("class"),
                              F.when(F.col("component").isNull(), F.col("check")).alias("check"),
                              F.coalesce("links", F.lit(0)).alias("links")), "line-places")
     first = (placed.filter("not blank").groupBy("class", "check")
-             .agg(F.min(F.struct("doc_id", "line_no")).alias("f")).select("f.doc_id", "f.line_no"))
-    stays = first.union(placed.filter("blank").select("doc_id", "line_no"))
-    kept = stays.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
-    whole = placed.groupBy("doc_id").agg(
+             .agg(F.min(F.struct("doc_id", "text_hash", "line_no")).alias("f")).select("f.*"))
+    stays = first.union(placed.filter("blank").select("doc_id", "text_hash", "line_no"))
+    kept = stays.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
+    whole = placed.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("line_no", "class", "links"))).alias("all"))
-    return (whole.join(kept.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", F.col("all.class").alias("line_classes"),
+    return (whole.join(kept.toDF("_id", "_hash", "kept"), _same_document(F.col("text_hash")), "left")
+            .select("doc_id", "text_hash", F.col("all.class").alias("line_classes"),
                     F.aggregate("all", F.lit(0).cast("long"), lambda s, x: s + x["links"]).alias("links"),
                     F.coalesce("kept", F.array().cast("array<int>")).alias("kept")))
 
@@ -190,11 +194,11 @@ def line_decisions(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``documents`` with repeated lines cut out of ``text``; documents left without any text go,
     unless they had none before."""
-    kept = line_decisions(documents, edits).select(F.col("doc_id").alias("_id"), "kept")
+    kept = line_decisions(documents, edits).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
     lines = F.split("text", "\n")
     left = F.when(F.size("kept") == F.size(lines), F.col("text")).otherwise(
         F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n"))
-    joined = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
+    joined = documents.join(kept, _same_document(F.xxhash64("text")))
     return (joined.withColumn("_left", left)
             .filter(F.col("text").isNull() | (F.trim("text") == "") | (F.trim("_left") != ""))
             .select(*[F.col("_left").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]))

@@ -81,7 +81,7 @@ def pack_documents(documents: DataFrame, cluster: Column | None = None, capacity
     sized = documents.select(
         "doc_id", F.xxhash64("source").alias("source"), F.length(text).alias("size"),
         (cluster if cluster is not None else F.xxhash64(text)).alias("cluster"))
-    return place(sized, documents.count(), capacity)
+    return place(sized, documents.count(), capacity).drop("cluster")
 
 
 def place(sized: DataFrame, count: int, capacity: int) -> DataFrame:
@@ -94,35 +94,34 @@ def place(sized: DataFrame, count: int, capacity: int) -> DataFrame:
                       F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)).alias("shard")))
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        shard = shard.sort_values(["length", "doc_id", "cluster", "start"], ascending=[False, True, True, True])
         number = pack_items(list(zip(shard["length"].tolist(), shard["source"].tolist(), shard["cluster"].tolist())),
                             capacity)
-        out = shard[["doc_id", "start", "length"]].assign(
+        out = shard[["doc_id", "start", "length", "cluster"]].assign(
             sequence_id=[int(s) << 32 | n for s, n in zip(shard["shard"], number)])
         out["position"] = out.groupby("sequence_id").cumcount()
-        return out[["sequence_id", "position", "doc_id", "start", "length"]]
+        return out[["sequence_id", "position", "doc_id", "start", "length", "cluster"]]
 
     return pieces.groupBy("shard").applyInPandas(
-        pack, "sequence_id long, position int, doc_id long, start int, length int")
+        pack, "sequence_id long, position int, doc_id long, start int, length int, cluster long")
 
 
 def packed_texts(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The placed pieces of ``pack_documents`` with their ``text``.
 
-    Of rows that share a ``doc_id`` one is packed.
+    Of rows that share both ``doc_id`` and text one is packed.
     """
-    text = F.coalesce("text", F.lit(""))
-    keyed = documents.select(document_key().alias("_key"), "doc_id", "source", text.alias("text"),
-                             F.xxhash64(text).alias("_hash"))
-    sizes = keyed.groupBy("_key").agg(F.min(F.struct(
-        F.col("_hash").alias("cluster"), "doc_id", F.xxhash64("source").alias("source"),
-        F.length("text").alias("size"))).alias("d")).select("d.*")
+    keyed = (documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("_key", document_key()))
+    sizes = (keyed.groupBy("_key").agg(F.min(F.struct(F.xxhash64("source").alias("source"), F.length("text").alias("size")))
+                                       .alias("d"))
+             .select(F.col("_key.id").alias("doc_id"), F.col("_key.hash").alias("cluster"), "d.*"))
     placed = (place(sizes, documents.count(), capacity)
-              .groupBy(document_key().alias("_key"))
+              .groupBy(F.struct(F.col("doc_id").alias("id"), F.col("cluster").alias("hash")).alias("_key"))
               .agg(F.collect_list(F.struct("sequence_id", "position", "start", "length")).alias("pieces")))
     # The join and the choice of one row need rows of one key together, so the texts are shuffled once.
     whole = (keyed.join(placed, "_key").groupBy("_key")
-             .agg(F.min(F.struct("_hash", "doc_id", "text", "pieces")).alias("d")).select("d.*"))
+             .agg(F.min(F.struct("doc_id", "text", "pieces")).alias("d")).select("d.*"))
     return (whole.select("doc_id", "text", F.inline("pieces"))
             .select("sequence_id", "position", "doc_id", "start", "length",
                     F.col("text").substr(F.col("start") + 1, F.col("length")).alias("text")))

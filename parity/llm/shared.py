@@ -24,9 +24,10 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def document_key(column: str = "doc_id") -> Column:
-    """A join key that is never null: rows without an id meet under the smallest long."""
-    return F.coalesce(F.col(column).cast("long"), F.lit(-2**63))
+def document_key() -> Column:
+    """A join key that is never null, of ``doc_id`` and a hash of ``text``: only rows with the
+    same id, or none, and the same text share it."""
+    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("hash"))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -93,9 +93,19 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = SHINGLE
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """Keep one document of every component, the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` count as one document, so one of them stays.
+    Components are built over fingerprints, so rows without an id, or with the id of another
+    text, are judged by their own text.  A row without an id stays only if no row of its
+    component has one.
     """
-    kept = (near_duplicate_components(documents).filter("doc_id <=> component_id")
-            .select(document_key().alias("_key")).distinct())
+    def make():
+        return lambda ids, hashes, texts: [ids, hashes, [fingerprint(t) for t in texts]]
+    keyed = documents.select(document_key().alias("_key"), F.col("text").cast("binary").alias("text"))
+    prints = map_rows(keyed.select("_key.id", "_key.hash", "text"), make, "id long, hash long, bits long")
+    distinct = written(prints.groupBy("bits").agg(F.min(F.struct(
+        (F.col("id") == -2**63).alias("unnamed"), "id", "hash")).alias("best")), "simhash-distinct")
+    labels = link_components(fingerprint_links(distinct.select("bits", F.col("bits").alias("first"))), "a", "b")
+    kept = (distinct.join(labels, F.col("bits") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "bits")).agg(F.min("best").alias("best"))
+            .select(F.struct("best.id", "best.hash").alias("_key")))
     # Both steps need rows of one key together, so the texts are shuffled once.
     return documents.withColumn("_key", document_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -194,6 +194,19 @@ def test_altered_passages_are_found_and_others_left(spark, documents):
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
 
 
+# Rows without an id of their own
+
+def test_texts_without_an_id_of_their_own_are_kept(spark, documents):
+    rng = random.Random(6)
+    texts = [sentence(rng, 60) for _ in range(6)]
+    docs = documents(*texts, texts[0]).withColumn("doc_id", F.when(F.col("doc_id").isin(3, 4), 3))
+    bench = spark.createDataFrame([(7, texts[5])], "item_id long, text string")
+    assert {r.text for r in lines.drop_repeated_lines(docs).collect()} == set(texts)
+    for stage in (simhash.drop_near_duplicates, packing.packed_texts):
+        assert sorted(r.text for r in stage(docs).collect()) == sorted(texts), stage
+    assert sorted(r.text for r in decontaminate.drop_contaminated(docs, bench).collect()) == sorted([*texts[:5], texts[0]])
+
+
 # Search
 
 def test_top_products_equal_brute_force(spark):
