@@ -7,7 +7,9 @@ counted in overlapping bands of diagonals; bands that reach the bound are
 verified by a banded alignment.
 
 Both sides are compared in lower case with single spaces, as UTF-8 bytes.  Passages longer than
-``WINDOW`` bytes are cut into half-overlapping windows, each of which counts as a passage.
+``WINDOW`` bytes are cut into half-overlapping windows, each of which counts as a passage.  So do
+half-overlapping windows of ``QUOTE`` bytes, so that any quote of one and a half times
+that length holds a whole one; they tell the edits only where no longer passage is found.
 The passages are read in blocks of ``BLOCK_BYTES``; each block is sent to
 the executors and compared with all documents, so memory does not grow with the benchmark.
 
@@ -29,6 +31,7 @@ from parity.llm.shared import broadcast_if_small, map_rows, written
 Q = 8  # bytes: a q-gram is one 64-bit word
 EDIT_SHARE = 0.05
 WINDOW = 400
+QUOTE = 150
 SHORTEST = 32
 BLOCK_BYTES = 1_000_000
 _BAND = 32  # more diagonals than the edits of the longest window
@@ -67,18 +70,25 @@ def aligned(passage: bytes, text: bytes, low: int, high: int, budget: int) -> in
     return int(row.min())
 
 
+def windows(text: bytes, size: int) -> list[bytes]:
+    """Half-overlapping stretches of ``size`` bytes that cover ``text``; the last ends with it."""
+    return [text[at:at + size] for at in [*range(0, len(text) - size, size // 2), max(0, len(text) - size)]]
+
+
 class PassageIndex:
     """The q-grams of a block of passages, sorted, with where they occur."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.passages: list[tuple[int, bytes, int]] = []
+        self.quote: list[bool] = []
         for item, text in items:
             whole = normalized(text)
-            starts = range(0, max(1, len(whole) - WINDOW // 2), WINDOW // 2) if len(whole) > WINDOW else [0]
-            for at in starts:
-                part = whole[at:at + WINDOW]
-                if len(part) >= SHORTEST:
+            if len(whole) < SHORTEST:
+                continue
+            for size in (WINDOW, QUOTE) if len(whole) > QUOTE else (WINDOW,):
+                for part in windows(whole, size):
                     self.passages.append((item, part, int(len(part) * EDIT_SHARE)))
+                    self.quote.append(size == QUOTE)
         grams = [qgrams(p) for _, p, _ in self.passages] or [np.zeros(0, "<u8")]
         code = np.concatenate(grams)
         order = np.argsort(code, kind="stable")
@@ -103,16 +113,17 @@ class PassageIndex:
         band = (np.repeat(at, count) - self.place[rank]) // _BAND + len(doc)  # kept positive for the key
         key = np.concatenate([passage, passage]) << 40 | np.concatenate([band, band - 1])
         key, shared = np.unique(key, return_counts=True)
-        found: dict[int, int] = {}
+        found: dict[int, tuple[bool, int]] = {}
         for k in key[shared >= self.bound[key >> 40]].tolist():
             item, part, budget = self.passages[k >> 40]
-            if found.get(item) == 0:
+            quote = self.quote[k >> 40]
+            if item in found and found[item] <= (quote, 0):
                 continue
             first = ((k & (1 << 40) - 1) - len(doc)) * _BAND
             edits = aligned(part, doc, first - budget, first + 2 * _BAND + budget, budget)
             if edits is not None:
-                found[item] = min(edits, found.get(item, edits))
-        return found
+                found[item] = min((quote, edits), found.get(item, (quote, edits)))
+        return {item: edits for item, (_, edits) in found.items()}
 
 
 def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

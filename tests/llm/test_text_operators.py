@@ -194,6 +194,16 @@ def test_altered_passages_are_found_and_others_left(spark, documents):
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_partial_quotes_are_found(spark, documents):
+    rng = random.Random(7)
+    item, long_item = sentence(rng, 400)[:390], sentence(rng, 400)[:1500]
+    quotes = [item[50:350], item[:225], item[-225:], long_item[333:633], long_item[-225:]]
+    docs = documents(*[f"{sentence(rng, 50)} {q} {sentence(rng, 50)}" for q in quotes], item[100:200])
+    bench = spark.createDataFrame([(1, item), (2, long_item)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, bench).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)}
+
+
 # Rows without an id of their own
 
 def test_texts_without_an_id_of_their_own_are_kept(spark, documents):
