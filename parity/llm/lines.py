@@ -1,11 +1,12 @@
 """Remove repeated lines from a corpus, also those that differ by a few characters.
 
-Two lines are linked when at most ``MAX_EDITS`` insertions, deletions or
-substitutions of characters turn one into the other.  If a line is cut into
-``MAX_EDITS + 1`` segments, one segment survives any so many edits.  So each line is indexed
-by its own segments and probes the segments that lines of its length, or up to ``MAX_EDITS``
-shorter, would have, at the few positions where edits can have moved them.
-Candidates that share a segment are then verified with a banded
+Two lines are linked when few insertions, deletions or substitutions of characters turn one
+into the other: up to 5% of the length of the shorter line, and ``MAX_EDITS`` for short ones.
+A line is found by its anchors, the stretches of a fixed number of characters whose hash lies below
+a threshold.  The threshold is raised until more anchors than allowed edits lie clear of
+each other, so one of them survives in every linked line; of two linked lines, the
+one with the higher threshold has that stretch among its anchors too.
+Candidates that share an anchor are then verified with a banded
 bit-parallel edit distance.  Links chain into classes; the first line of a class, in
 order of ``doc_id`` and position, stays, and the others go.
 
@@ -29,21 +30,24 @@ from parity.llm.shared import broadcast_if_small, map_rows, written
 from parity.operators.graph import link_components
 
 MAX_EDITS = 2
+CHARS_PER_EDIT = 20
 MIN_NEAR_CHARS = 20
+# Characters of an anchor, and the shortest and longest lines that have such anchors.  Lines that
+# may be linked share a kind, and have room for more anchors of it than allowed edits.
+_ANCHORS = [(6, MIN_NEAR_CHARS, 37), (12, 36, 1 << 40)]
+_THRESHOLDS = [int(share * 2**63) - 1 for share in (
+    0.08, 0.1, 0.12, 0.14, 0.17, 0.2, 0.25, 0.3, 0.4, 0.6, 1, 1.02, 1.05, 1.1, 1.2, 1.4, 2)]
+_SAMPLE_LINES, _MARKS, _COMMON_FROM = 10_000, 1 << 23, 3
+_BUCKETS = 4096
+_ENTRY = np.dtype([("key", "<u4"), ("size", "<u2"), ("first", "<u2"), ("last", "<u2"), ("id", "<i8")])
 _CHUNK_CHARS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def segment_windows(edits: int) -> Iterator[tuple[int, int, int]]:
-    """``(shorter, segment, shift)``: look for segment ``segment`` of a line that is
-    ``shorter`` characters shorter, ``shift`` characters right of its place."""
-    k = edits + 1
-    for shorter in range(k):
-        for i in range(k):
-            low, high = max(-i, shorter - (k - 1 - i)), min(i, shorter + (k - 1 - i))
-            for shift in range(low, high + 1):
-                yield shorter, i, shift
+def edit_budget(size: np.ndarray) -> np.ndarray:
+    """The edits allowed between a line of ``size`` characters and a line at least as long."""
+    return np.maximum(MAX_EDITS, size // CHARS_PER_EDIT)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,37 +57,94 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def signatures(ids: np.ndarray, lines: pa.Array, edits: int,
-               powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed segments ``key, id, sketch`` of some lines.
+def stretches(lines: pa.Array, width: int, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Hashes of the ``width`` characters from every place of the joined lines on.
 
-    Segment hashes are differences of one running polynomial hash.  The sketch holds
-    the parity of the characters of 63 classes, of which one edit flips two at
-    most; its lowest bit tells a line's own segments from its probes.
+    They are differences of one running polynomial hash.
     """
-    size = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
-    start = np.cumsum(size) - size
-    text = "".join(lines.to_pylist()).encode("utf-32-le")
-    chars = np.frombuffer(text, dtype="<u4").astype(np.uint64)
+    chars = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     if len(chars) >= len(powers[0]):
         powers = _powers(len(chars) + 1)
     up, down = powers
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * up[:len(chars)])])
-    sketch = np.bitwise_xor.reduceat(np.uint64(2) << (chars % np.uint64(63)), start)
-    k, keys, owners, sketches = edits + 1, [], [], []
-    for shorter, i, shift in segment_windows(edits):
-        total = size - shorter
-        base, longer = total // k, total % k
-        length = base + (i >= k - longer)
-        at = i * base + np.maximum(0, i - (k - longer)) + shift
-        ok = (at >= 0) & (at + length <= size)
-        s = start[ok] + at[ok]
-        h = (running[s + length[ok]] - running[s]) * down[s] + (total[ok] * k + i).astype(np.uint64) * _M2
-        h = (h ^ (h >> np.uint64(33))) * _M1
-        keys.append(h ^ (h >> np.uint64(33)))
-        owners.append(ids[ok])
-        sketches.append(sketch[ok] | np.uint64(shorter == 0 and shift == 0))
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(sketches)
+    h = (running[width:] - running[:-width]) * down[:len(chars) - width + 1]
+    h = (h ^ (h >> np.uint64(33))) * _M1
+    h = (h ^ (h >> np.uint64(29))) * _M2
+    return h ^ (h >> np.uint64(32))
+
+
+def common_stretches(lines: pa.Array, width: int) -> np.ndarray:
+    """Marks the hashes that occur again and again in a sample of lines."""
+    h = stretches(lines, width, _powers(_CHUNK_CHARS + 1)) if len(lines) else np.zeros(0, np.uint64)
+    return np.bincount((h % np.uint64(_MARKS)).astype(np.int64), minlength=_MARKS) >= _COMMON_FROM
+
+
+def anchors(lines: pa.Array, width: int, common: np.ndarray,
+            powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``hash, line, first, last`` of the anchors of ``width`` characters: the place of the line in
+    ``lines``, and the first and last place of the anchor in the line.
+
+    Hashes marked in ``common`` come after all others, so they are anchors only of lines that
+    have little else.
+    """
+    size = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    end = np.cumsum(size)
+    h = stretches(lines, width, powers)
+    h = h >> np.uint64(1) | common[h % np.uint64(_MARKS)].astype(np.uint64) << np.uint64(63)
+    inside = np.ones(len(h), dtype=bool)
+    for back in range(1, width):
+        inside[end[:-1] - back] = False
+    open_lines, wanted = np.ones(len(size), dtype=bool), edit_budget(size) + 1
+    places, owners = [], []
+    for threshold in _THRESHOLDS:
+        at = np.flatnonzero((h <= np.uint64(threshold)) & inside)
+        line = np.searchsorted(end, at, side="right")
+        following = np.searchsorted(at, at + width)
+        # Step through all lines at once, from each anchor to the next one clear of it.
+        todo = np.flatnonzero(open_lines)
+        here = np.searchsorted(line, todo)
+        clear = 0
+        done = np.zeros(len(size), dtype=bool)
+        while len(todo):
+            found = here < len(at)
+            found[found] = line[here[found]] == todo[found]
+            todo, here = todo[found], following[here[found]]
+            clear += 1
+            enough = wanted[todo] <= clear
+            done[todo[enough]] = True
+            todo, here = todo[~enough], here[~enough]
+        chosen = done[line]
+        places.append(at[chosen])
+        owners.append(line[chosen])
+        open_lines &= ~done
+        if not open_lines.any():
+            break
+        inside &= np.repeat(open_lines, size)[:len(h)]
+    at, line = np.concatenate(places), np.concatenate(owners)
+    order = np.lexsort((at, line, h[at]))
+    at, line = at[order], line[order]
+    new = np.flatnonzero(np.diff(h[at]).astype(bool) | np.diff(line).astype(bool)) + 1
+    first, last = np.append(0, new), np.append(new, len(at)) - 1
+    start = end[line[first]] - size[line[first]]
+    return h[at[first]], line[first], at[first] - start, at[last] - start
+
+
+def sharing_pairs(entries: np.ndarray) -> np.ndarray:
+    """Pairs of ids, the smaller first, that share a key at places and with sizes that allow a link."""
+    entries = entries[np.lexsort((entries["id"], entries["size"], entries["key"]))]
+    entries = entries[np.append(True, entries[1:] != entries[:-1])[:len(entries)]]
+    key, ids = entries["key"], entries["id"]
+    size, first, last = (entries[c].astype(np.int64) for c in ("size", "first", "last"))
+    at, ahead, pairs = np.arange(len(entries)), 1, [np.zeros((0, 2), np.int64)]
+    while len(at):
+        at = at[at + ahead < len(entries)]
+        other, budget = at + ahead, edit_budget(size[at])
+        near = (key[other] == key[at]) & (size[other] - size[at] <= budget)
+        at, other, budget = at[near], other[near], budget[near]
+        meet = (first[other] - last[at] <= budget) & (first[at] - last[other] <= budget) & (ids[at] != ids[other])
+        pairs.append(np.sort(np.stack([ids[at[meet]], ids[other[meet]]], axis=1), axis=1))
+        ahead += 1
+    return np.concatenate(pairs)
 
 
 def edit_distance(a: str, b: str, limit: int) -> int | None:
@@ -115,60 +176,107 @@ def edit_distance(a: str, b: str, limit: int) -> int | None:
         reach = [before[0] & match]
         for d in range(1, limit + 1):
             reach.append((before[d] & match | before[d - 1] | before[d - 1] >> 1 | reach[d - 1] << 1) & band)
+        if not reach[limit]:
+            return None
     end = 1 << (len(a) - len(b) + limit)
     return next((d for d, r in enumerate(reach) if r & end), None)
 
 
-def near_line_links(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Links ``a, b`` between the ids of different lines (``id, line``) within ``edits`` edits."""
+def any_distance(a: str, b: str) -> int:
+    """Edit distance of two texts, however large.
+
+    Whole columns of the table are held as two numbers, whose bits tell where it rises and falls.
+    """
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    mask = (1 << len(a)) - 1
+    top, rises, falls, edits = 1 << len(a) >> 1, mask, 0, len(a)
+    for c in b:
+        match = places.get(c, 0)
+        across = ((match & rises) + rises ^ rises | match) & mask
+        up, down = falls | mask ^ (across | rises), rises & across
+        edits += bool(up & top) - bool(down & top)
+        up, down, match = (up << 1 | 1) & mask, down << 1 & mask, match | falls
+        rises, falls = down | mask ^ (match | up), up & match
+    return edits if a else len(b)
+
+
+def linked(a: str, b: str) -> bool:
+    """Whether two lines are within the edits that their length allows."""
+    limit = int(edit_budget(min(len(a), len(b))))
+    if limit > MAX_EDITS:
+        # An edit changes the counts of two ASCII characters by one at most.
+        x, y = (np.bincount(np.frombuffer(t.encode(), np.uint8), minlength=256)[:128] for t in (a, b))
+        if np.abs(x - y).sum() > 2 * limit:
+            return False
+    return edit_distance(a, b, MAX_EDITS) is not None or limit > MAX_EDITS and any_distance(a, b) <= limit
+
+
+def near_line_links(lines: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the ids of different lines (``id, line``) that differ by few edits."""
     long_enough = lines.filter(F.length("line") >= MIN_NEAR_CHARS).select("id", "line")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The smallest hashes are a random sample; it decides how fast links are found, not which.
+    sample = pa.array([r["line"] for r in long_enough.orderBy("id").limit(_SAMPLE_LINES).collect()], pa.string())
+    common = long_enough.sparkSession.sparkContext.broadcast(
+        {width: np.packbits(common_stretches(sample, width)) for width, _, _ in _ANCHORS})
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _powers(_CHUNK_CHARS + 1)
+        marks = {width: np.unpackbits(m).astype(bool) for width, m in common.value.items()}
         for batch in batches:
-            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            text = batch.column(1).take(pa.array(first))
-            ends = np.cumsum(pc.utf8_length(text).to_numpy(zero_copy_only=False).astype(np.int64))
-            at = 0
-            while at < len(ids):
-                done = ends[at - 1] if at else 0
-                to = max(at + 1, int(np.searchsorted(ends, done + _CHUNK_CHARS, side="right")))
-                key, owner, sketch = signatures(ids[at:to], text.slice(at, to - at), edits, powers)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(owner), pa.array(sketch.view(np.int64))],
-                    names=["key", "id", "sketch"])
-                at = to
-
-    segments = long_enough.mapInArrow(run, "key long, id long, sketch long").repartition("key").distinct()
-    own, probe = segments.alias("own"), segments.alias("probe")
-    # One condition on both sides, so that both read the same shuffled segments.
-    indexed = F.col("own.sketch").bitwiseAND(F.col("probe.sketch").bitwiseOR(F.lit(1))).bitwiseAND(F.lit(1)) == 1
-    alike = F.bit_count(F.shiftrightunsigned(F.col("own.sketch").bitwiseXOR(F.col("probe.sketch")), 1)) <= 2 * edits
-    pairs = written(own.join(probe, (F.col("own.key") == F.col("probe.key")) & indexed & alike
-                             & (F.col("own.id") != F.col("probe.id")))
-                    .select(F.least("own.id", "probe.id").alias("a"), F.greatest("own.id", "probe.id").alias("b"))
-                    .distinct(), "line-pairs")
+            all_ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            all_text = batch.column(1).take(pa.array(first))
+            all_sizes = pc.utf8_length(all_text).to_numpy(zero_copy_only=False).astype(np.int64)
+            for width, shortest, longest in _ANCHORS:
+                fit = np.flatnonzero((all_sizes >= shortest) & (all_sizes <= longest))
+                ids, text, sizes = all_ids[fit], all_text.take(pa.array(fit)), all_sizes[fit]
+                ends, at = np.cumsum(sizes), 0
+                while at < len(ids):
+                    done = ends[at - 1] if at else 0
+                    to = max(at + 1, int(np.searchsorted(ends, done + _CHUNK_CHARS, side="right")))
+                    h, line, first_at, last_at = anchors(text.slice(at, to - at), width, marks[width], powers)
+                    bucket = (h % np.uint64(_BUCKETS)).astype(np.int32)
+                    order = np.argsort(bucket, kind="stable")
+                    entries = np.zeros(len(h), _ENTRY)
+                    entries["key"] = (h[order] // np.uint64(_BUCKETS)).astype(np.uint32)
+                    entries["size"] = np.minimum(sizes[at:to][line[order]], 65535)
+                    entries["first"], entries["last"] = (np.minimum(x[order], 65535) for x in (first_at, last_at))
+                    entries["id"] = ids[at:to][line[order]]
+                    buckets, start = np.unique(bucket[order], return_index=True)
+                    parts = [e.tobytes() for e in np.split(entries, start[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(parts, pa.binary())],
+                                                     names=["bucket", "entries"])
+                    at = to
+
+    def pair(group: pa.Table) -> pa.Table:
+        pairs = sharing_pairs(np.frombuffer(b"".join(group.column("entries").to_pylist()), _ENTRY))
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    pairs = written(long_enough.mapInArrow(index, "bucket int, entries binary")
+                    .groupBy("bucket").applyInArrow(pair, "a long, b long").distinct(), "line-pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
     texts = written(lines.join(broadcast_if_small(wanted), "id", "left_semi").select("id", "line")
                     .groupBy("id").agg(F.min("line").alias("line")), "line-texts")
 
     def make():
-        return lambda a, b, s, t: [a, b, [edit_distance(x, y, edits) for x, y in zip(s, t)]]
+        return lambda a, b, s, t: [a, b, [linked(x, y) for x, y in zip(s, t)]]
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("s")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("t")), "b").select("a", "b", "s", "t"))
-    return map_rows(both, make, "a long, b long, edits int").filter("edits is not null").select("a", "b")
+    return map_rows(both, make, "a long, b long, linked boolean").filter("linked").select("a", "b")
 
 
 def _same_document(text_hash: Column) -> Column:
     return F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
 
 
-def line_decisions(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def line_decisions(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``line_classes`` (a class id for every line, in order), ``links`` (near
     links of its lines to different lines) and ``kept`` (the numbers of the lines that stay)."""
     lines = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
              .withColumn("id", F.xxhash64("line")))
-    links = written(near_line_links(lines, edits), "line-links")
+    links = written(near_line_links(lines), "line-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     labels = written(link_components(links, "a", "b").join(degree, "node")
                      .select(F.col("node").alias("id"), "component", "links"), "line-classes")
@@ -191,10 +299,10 @@ def line_decisions(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                     F.coalesce("kept", F.array().cast("array<int>")).alias("kept")))
 
 
-def drop_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines cut out of ``text``; documents left without any text go,
     unless they had none before."""
-    kept = line_decisions(documents, edits).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
+    kept = line_decisions(documents).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
     lines = F.split("text", "\n")
     left = F.when(F.size("kept") == F.size(lines), F.col("text")).otherwise(
         F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n"))

@@ -121,6 +121,7 @@ def test_edit_distance_equals_the_full_table():
         a, b = ("".join(rng.choice(c) for _ in range(rng.randrange(10))) for c in ("ab", "abc"))
         limit = rng.randrange(1, 5)
         assert lines.edit_distance(a, b, limit) == (distance(a, b) if distance(a, b) <= limit else None)
+        assert lines.any_distance(a, b) == distance(a, b)
 
 
 def test_near_lines_equal_brute_force(spark):
@@ -141,6 +142,26 @@ def test_near_lines_equal_brute_force(spark):
     assert want and {(r.a, r.b) for r in lines.near_line_links(df).collect()} == want
 
 
+def test_edits_allowed_grow_with_the_line(spark):
+    rng = random.Random(8)
+    texts = set()
+    for n in (30, 36, 60, 120, 340, 700) * 2:
+        base = [rng.choice("abcdefgé ") for _ in range(n + rng.randrange(20))]
+        for share in (0, 0.02, 0.04, 0.05, 0.06):
+            line = base.copy()
+            for _ in range(int(len(base) * share)):
+                at = rng.randrange(len(line))
+                line[at:at + rng.randrange(2)] = rng.choice(["", "x", "ü"])
+            texts.add("".join(line))
+    texts = sorted([*texts, "-" * 300, "-" * 310, "-" * 340])
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
+    allowed = lambda a, b: max(2, min(len(a), len(b)) // 20)
+    want = {(i, j) for j, b in enumerate(texts) for i, a in enumerate(texts[:j])
+            if abs(len(a) - len(b)) <= allowed(a, b) and distance(a, b) <= allowed(a, b)}
+    assert {(r.a, r.b) for r in lines.near_line_links(df).collect()} == want
+    assert any(distance(texts[i], texts[j]) > 10 for i, j in want)
+
+
 def test_first_line_of_each_class_stays(documents):
     menu, changed = "home | news | contact | page 17", "home | news | contact | page 18"
     got = lines.drop_repeated_lines(documents(f"one\n{menu}\n\nend", f"{changed}\ntwo", menu, None, "", "two\ntwo\nthree"))
