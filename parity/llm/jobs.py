@@ -7,11 +7,14 @@ are trained on one part of the labelled documents; the other part is marked ``he
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm import decontaminate, lines, nearest, packing, personal_data, quality, simhash, toxicity
+from parity.llm import decontaminate, lines, nearest, packing, personal_data, quality, ranking, simhash, tokens, toxicity
 from parity.llm.labelled import fold
+from parity.session import shared_dir
 from parity.sources.tables import Tables
 
 
@@ -62,3 +65,19 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector the 20 others with the largest inner product."""
     return nearest.top_products(Tables(spark, folder).embeddings, F.col("vec_id") % 20 == 0)
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens.
+
+    Counts are cached in the shared folder for later runs.  ``tokenizer`` is a file; without one,
+    ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    counts = tokens.token_counts(Tables(spark, folder).documents, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                                 f"{shared_dir(spark)}/parity/token-counts")
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    t = Tables(spark, folder)
+    return ranking.top_documents(t.documents, t.benchmark)
