@@ -22,6 +22,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +34,23 @@ from parity.operators.versioned import append_version, read_all
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Words whose counts a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Texts or words encoded at once; an encoding takes far more memory than its text.
+AT_ONCE = 1000
 
 
+@lru_cache(maxsize=1)
 def _json_counter(model: bytes) -> Callable[[list[str]], list[int]]:
-    """Token counts with the ``tokenizers`` library."""
+    """Token counts with the ``tokenizers`` library; a worker's tasks share it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def whole(texts: list[str]) -> list[int]:
-        return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [len(e) for at in range(0, len(texts), AT_ONCE)
+                for e in tokenizer.encode_batch_fast(texts[at:at + AT_ONCE], add_special_tokens=False)]
 
     settings = json.loads(model)
     splitter = settings.get("pre_tokenizer") or {}
@@ -70,6 +76,7 @@ def _json_counter(model: bytes) -> Callable[[list[str]], list[int]]:
     return count
 
 
+@lru_cache(maxsize=1)
 def _piece_counter(model: bytes) -> Callable[[list[str]], list[int]]:
     """Token counts with the ``sentencepiece`` library."""
     from sentencepiece import SentencePieceProcessor
