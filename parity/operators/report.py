@@ -1,7 +1,9 @@
 """Reports over a reconciled table: summary, scorecard, combined rows, HTML.
 
 All of them are aggregations or projections of the reconciled DataFrame; a
-summary shuffles only the status column, never the detail rows.
+summary shuffles only the status column, never the detail rows.  Summary and scorecard
+can also be taken from counts (``matches, mismatches, missing, extra``) alone, such as those of
+:func:`parity.operators.counting.outcome_counts`, which need no reconciled rows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from parity.operators.reconcile import (EXTRA, HASH_A, HASH_E, MATCH, MISMATCH,
 STATUS_COLOURS = {MATCH: "#C6F6D5", MISMATCH: "#FED7D7", MISSING: "#FEEBC8", EXTRA: "#BEE3F8"}
 OTHER_COLOUR = "#FFFFFF"
 
+# Column that counts each status, in status order.
+COUNTS = ("matches", "mismatches", "missing", "extra")
+
 SCORECARD_COLUMNS = ["dataset", "outcome", "match_pct", "matches", "mismatches", "missing",
                      "extra", "total", "verdict"]
 
@@ -28,6 +33,12 @@ def status_summary(rec: DataFrame) -> DataFrame:
             .orderBy(status_rank(F.col(STATUS))))
 
 
+def summary_of(counts: DataFrame) -> DataFrame:
+    """The status summary from one row of counts."""
+    pairs = F.array(*[F.struct(F.lit(s).alias(STATUS), F.col(c).alias("count")) for s, c in zip(STATUS_ORDER, COUNTS)])
+    return (counts.select(F.inline(pairs)).filter(F.col("count") > 0).orderBy(status_rank(F.col(STATUS))))
+
+
 def _count(status: str) -> Column:
     return F.count_if(F.col(STATUS) == status)
 
@@ -54,13 +65,34 @@ def half_even_pct(part: Column, total: Column) -> Column:
     return F.when(total > 0, pct).otherwise(F.lit(0).cast("decimal(38,1)"))
 
 
+def tally(rec: DataFrame, by: Column | None = None) -> DataFrame:
+    """Rows per status, and with ``by`` also per value of it, from one pass over ``rec``.
+
+    Columns: ``per_group`` (false for the whole table's rows), ``group``, the status and ``count``."""
+    rows = rec.select(STATUS, (by if by is not None else F.lit(None)).cast("string").alias("group"))
+    sets = [[STATUS]] + ([[STATUS, "group"]] if by is not None else [])
+    return (rows.groupingSets(sets, STATUS, "group").agg(F.count(F.lit(1)).alias("count"), F.grouping("group").alias("_all"))
+            .select((F.col("_all") == 0).alias("per_group"), "group", STATUS, "count"))
+
+
+def counts_of(tallied: DataFrame, *group: str) -> DataFrame:
+    """The four counts as columns from rows of :func:`tally`."""
+    sums = [F.coalesce(F.sum(F.when(F.col(STATUS) == s, F.col("count"))), F.lit(0)).cast("bigint").alias(c)
+            for s, c in zip(STATUS_ORDER, COUNTS)]
+    return tallied.groupBy(*group).agg(*sums) if group else tallied.agg(*sums)
+
+
 def scorecard(rec: DataFrame, dataset: str) -> DataFrame:
-    """One row: counts per status, match percentage, outcome and verdict text.
+    """The scorecard of reconciled rows; see :func:`scorecard_of`."""
+    return scorecard_of(status_counts(rec), dataset)
+
+
+def scorecard_of(c: DataFrame, dataset: str) -> DataFrame:
+    """One row from one row of counts: match percentage, outcome and verdict text.
 
     ``Passed`` when nothing mismatches or is missing: extra destination rows
     never fail a dataset.
     """
-    c = status_counts(rec)
     total = F.col("matches") + F.col("mismatches") + F.col("missing") + F.col("extra")
     c = c.withColumn("total", total)
     pct = half_even_pct(F.col("matches"), F.col("total"))

@@ -13,14 +13,14 @@ import uuid
 from dataclasses import dataclass, replace
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parity.operators.mapping import Mapping, MappingError, dataset_names, load_mapping, validate_mapping
 from parity.operators.reconcile import reconcile
-from parity.operators.report import (SCORECARD_COLUMNS, combined, detail, html_rows, scorecard,
-                                     status_summary)
+from parity.operators.report import (SCORECARD_COLUMNS, combined, counts_of, detail, html_rows, scorecard_of,
+                                     summary_of, tally)
 from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema
 from parity.plans import extracts as x
 from parity.sources.files import write_csv, write_text
@@ -29,24 +29,26 @@ from parity.sources.tables import Tables
 
 @dataclass(frozen=True)
 class DatasetPair:
-    """How to extract the origin and destination inputs of one dataset, and
-    any rows set aside from the comparison (written next to the reports)."""
+    """How to extract the origin and destination inputs of one dataset, any rows
+    set aside from the comparison (written next to the reports), and the mapped
+    column that says which site or company a row belongs to."""
 
     name: str
     origin: Callable[[Tables], DataFrame]
     destination: Callable[[Tables], DataFrame]
     set_aside: Callable[[Tables], DataFrame] | None = None
+    place: str = "dest_site_id"
 
 
 PAIRS = {
     "employees": DatasetPair("employees", x.employees_origin, x.employees_destination),
     "sites": DatasetPair("sites", x.sites_origin, x.sites_destination),
-    "departments": DatasetPair("departments", x.departments_origin, x.departments_destination),
+    "departments": DatasetPair("departments", x.departments_origin, x.departments_destination, place="dest_org_id"),
     "feature_flags": DatasetPair("feature_flags", x.enabled_sites_origin, x.feature_flags_destination),
     "flsa_codes": DatasetPair("flsa_codes", x.flsa_codes_origin, x.flsa_codes_destination,
                               x.flsa_code_quarantine),
     "time_off_reasons": DatasetPair("time_off_reasons", x.time_off_reasons_origin,
-                                    x.time_off_reasons_destination),
+                                    x.time_off_reasons_destination, place="dest_org_id"),
 }
 
 
@@ -102,21 +104,32 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     return Prepared(mapping, o, d, e, a, audit_cols, rec)
 
 
+def _place(p: Prepared, dataset: str) -> Column | None:
+    """The site or company of a reconciled row, if the mapping has it."""
+    name = PAIRS[dataset].place if dataset in PAIRS else None
+    if name in p.mapping.keys:
+        return F.col(f"`{name}`")
+    return F.coalesce(f"`{name}_actual`", f"`{name}_expected`") if name in p.mapping.values else None
+
+
 def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str,
                   sort_by_key: bool = False) -> DataFrame:
-    """Write combined CSV, summary CSV, HTML rows and the scorecard of a
-    materialised reconcile; returns the scorecard read back.
+    """Write combined CSV, HTML rows, summary CSV, counts per site or company and the scorecard
+    of a materialised reconcile; returns the scorecard read back.
 
-    With ``sort_by_key`` the combined report and HTML rows are range-sorted by
-    key (a sort at the sink only, never ahead of the join)."""
+    One pass over the rows' status feeds all counts.  With ``sort_by_key`` the combined report and
+    HTML rows are range-sorted by key (a sort at the sink only, never ahead of the join)."""
     spark = rec.sparkSession
     report = combined(rec, p.mapping, p.audit_cols)
     if sort_by_key:
         report = report.orderBy(*[F.col(f"`{k}`").asc_nulls_first() for k in p.mapping.keys])
     write_csv(report, f"{folder}/combined")
-    write_csv(status_summary(rec).coalesce(1), f"{folder}/summary")
     write_text(html_rows(report), "html", f"{folder}/html")
-    scorecard(rec, dataset).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/scorecard")
+    counted = _stored(tally(rec, _place(p, dataset)), f"{folder}/counts")
+    whole = counts_of(counted.filter(~F.col("per_group")))
+    write_csv(summary_of(whole).coalesce(1), f"{folder}/summary")
+    write_csv(counts_of(counted.filter("per_group"), "group"), f"{folder}/by_place")
+    scorecard_of(whole, dataset).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/scorecard")
     return spark.read.parquet(f"{folder}/scorecard")
 
 

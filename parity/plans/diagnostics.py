@@ -16,7 +16,6 @@ from parity.functions.text import bool_to_int, canonical, canonical_frame, finge
 from parity.operators import lookup as lk
 from parity.operators.mapping import ColumnRule, Mapping, load_mapping
 from parity.operators.reconcile import MATCH, MISMATCH, STATUS, reconcile
-from parity.operators.report import status_counts
 from parity.operators.transform import apply_mapping
 from parity.plans import extracts as x
 from parity.plans.audits import PAIRS, prepare, sides
@@ -168,12 +167,6 @@ def email_case_only(rec: DataFrame) -> DataFrame:
             .select("person_id", "email_expected", "email_actual"))
 
 
-def status_by_site(rec: DataFrame) -> DataFrame:
-    """Reconciled employee rows per destination site and status."""
-    site = F.coalesce(F.col("dest_site_id_actual"), F.col("dest_site_id_expected")).alias("dest_site_id")
-    return status_counts(rec, site)
-
-
 def site_headcount(t: Tables) -> DataFrame:
     """Employees per destination site in both systems and the difference."""
     p = prepare(t, "employees")

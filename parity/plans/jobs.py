@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from parity.functions.text import clean_name, fold_name, ws_trim
 from parity.functions.time import wall_micros
 from parity.operators import lookup as lk
+from parity.operators.counting import outcome_counts
 from parity.operators.graph import connected_components, transitive_closure
 from parity.operators import mapping as mp
 from parity.operators import report as rp
@@ -220,6 +221,11 @@ def _employees(spark, data_dir) -> audits.Prepared:
     return audits.prepare(_t(spark, data_dir), "employees", folder=run_dir(spark, "employees"))
 
 
+def _employee_counts(spark, data_dir, by: str | None = None):
+    p = _employees(spark, data_dir)
+    return outcome_counts(p.expected, p.actual, p.mapping, by)
+
+
 def reconcile_rows(spark, data_dir):
     """The employees reconcile, one labelled row per joined pair."""
     p = _employees(spark, data_dir)
@@ -227,13 +233,13 @@ def reconcile_rows(spark, data_dir):
 
 
 def status_summary(spark, data_dir):
-    """Reconciled employee rows per status, in display order."""
-    return rp.status_summary(_employees(spark, data_dir).reconciled)
+    """Reconciled employee rows per status, in display order, counted without building them."""
+    return rp.summary_of(_employee_counts(spark, data_dir))
 
 
 def scorecard(spark, data_dir):
-    """Pass/fail scorecard and verdict text of the employees reconcile."""
-    return rp.scorecard(_employees(spark, data_dir).reconciled, "employees")
+    """Pass/fail scorecard and verdict text of the employees reconcile, counted without building its rows."""
+    return rp.scorecard_of(_employee_counts(spark, data_dir), "employees")
 
 
 def _materialised_employees(spark, data_dir, job: str):
@@ -296,8 +302,8 @@ def email_case_only_mismatch(spark, data_dir):
 
 
 def status_by_site(spark, data_dir):
-    """Employees reconcile broken down by destination site."""
-    return dx.status_by_site(_employees(spark, data_dir).reconciled)
+    """Employees reconcile broken down by destination site, counted without building its rows."""
+    return _employee_counts(spark, data_dir, "dest_site_id")
 
 
 def site_headcount_comparison(spark, data_dir):
