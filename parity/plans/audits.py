@@ -8,22 +8,28 @@ live sources are read only once.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Callable
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from parity.functions.text import ws_trim
 from parity.operators.mapping import Mapping, MappingError, dataset_names, load_mapping, validate_mapping
 from parity.operators.reconcile import reconcile
 from parity.operators.report import (SCORECARD_COLUMNS, combined, counts_of, detail, html_rows, scorecard_of,
                                      summary_of, tally)
 from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema
 from parity.plans import extracts as x
-from parity.sources.files import write_csv, write_text
+from parity.sources.files import read_csv, write_csv, write_text
 from parity.sources.tables import Tables
 
 
@@ -160,7 +166,7 @@ def audit(t: Tables, dataset: str, folder: str, **kw) -> DataFrame:
 RUN_COLUMNS = SCORECARD_COLUMNS + ["error"]
 _RUN_SCHEMA = ("dataset string, outcome string, match_pct double, matches bigint, mismatches bigint, "
                "missing bigint, extra bigint, total bigint, verdict string, error string, "
-               "attempt string, finished_at timestamp")
+               "duration_seconds double, attempt string, finished_at timestamp")
 
 
 def _attempt_id() -> str:
@@ -183,23 +189,56 @@ def finished_datasets(spark: SparkSession, folder: str) -> set[str]:
     return {r["dataset"] for r in runs.filter(F.col("error").isNull()).select("dataset").distinct().collect()}
 
 
-def _run_one(t: Tables, folder: str, name: str, invalid: str | None = None, **kw) -> None:
+@contextmanager
+def _time_limit(spark: SparkSession, tag: str, seconds: float | None):
+    """Run the Spark jobs of this thread under ``tag`` and cancel them once ``seconds`` have passed.
+
+    Jobs that start later are cancelled as well, so a dataset can't go on between two of its jobs."""
+    context, over, reached = spark.sparkContext, threading.Event(), threading.Event()
+
+    def watch():
+        wait = seconds
+        while not over.wait(wait):
+            reached.set()
+            context.cancelJobsWithTag(tag)
+            wait = 0.5
+
+    context.addJobTag(tag)
+    if seconds is not None:
+        threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as exc:
+        if reached.is_set():
+            raise TimeoutError(f"stopped after {seconds:g} seconds") from exc
+        raise
+    finally:
+        over.set()
+        context.removeJobTag(tag)
+
+
+def _run_one(t: Tables, folder: str, name: str, invalid: str | None = None, time_limit: float | None = None,
+             inputs: Callable[[str], dict] | None = None, **kw) -> None:
     """Run one dataset of a multi-dataset run and append its row to the run table.
 
     ``invalid`` is the validation error of the dataset's mapping: such a
-    dataset is refused without reading any data."""
+    dataset is refused without reading any data.  ``inputs`` gives the dataset's own arguments, such as
+    its two sides.  Each dataset has a scheduler pool of its own, so with fair scheduling small
+    ones don't queue behind a large one."""
     spark = t.spark
-    attempt = _attempt_id()
+    attempt, started = _attempt_id(), time.monotonic()
+    spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
     try:
         if invalid is not None:
             raise MappingError(f"invalid mapping: {invalid}")
-        _rec, card, _p = run_dataset(t, name, f"{folder}/{name}/{attempt}", **kw)
+        with _time_limit(spark, attempt, time_limit):
+            _rec, card, _p = run_dataset(t, name, f"{folder}/{name}/{attempt}", **{**kw, **(inputs(name) if inputs else {})})
         row = card.select(*SCORECARD_COLUMNS, F.lit(None).cast("string").alias("error"))
     except Exception as exc:  # each dataset is isolated; the error is reported
         row = spark.createDataFrame([(name, None, None, None, None, None, None, None, None,
                                       f"{type(exc).__name__}: {exc}")],
                                     ", ".join(_RUN_SCHEMA.split(", ")[:10]))
-    (row.select("*", F.current_timestamp().alias("finished_at"))
+    (row.select("*", F.lit(time.monotonic() - started).alias("duration_seconds"), F.current_timestamp().alias("finished_at"))
      .coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_runs/attempt={attempt}"))
 
 
@@ -208,12 +247,11 @@ def run_all(t: Tables, folder: str, datasets: list[str] | None = None, parallel:
 
     Datasets run concurrently (``parallel`` at a time, each its own Spark
     jobs), and one failing dataset never stops the others: its row carries
-    the error and null counts.  Each finished dataset adds its scorecard to
+    the error and null counts.  With ``time_limit`` a dataset that takes longer, in seconds, is
+    cancelled and reported the same way.  Each finished dataset adds its scorecard to
     the run table ``<folder>/_runs``; rerunning into the same folder skips
     datasets already finished, so a stopped run resumes where it stopped.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     spark = t.spark
     names = datasets if datasets is not None else dataset_names(t.table("column_map"))
     done = finished_datasets(spark, folder)
@@ -221,21 +259,46 @@ def run_all(t: Tables, folder: str, datasets: list[str] | None = None, parallel:
     checks = {r["dataset_name"]: r["error"] for r in validate_mapping(t.mapping)
               .filter(~F.col("valid")).select("dataset_name", "error").collect()}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for f in [pool.submit(_run_one, t, folder, name, checks.get(name), **kw) for name in todo]:
+        # Tags and pools belong to a thread; the wrapper gives each its own in the JVM too.
+        for f in [pool.submit(inheritable_thread_target(spark)(partial(_run_one, t, folder, name, checks.get(name), **kw))) for name in todo]:
             f.result()
     return latest_runs(spark, folder, names)
 
 
-def latest_runs(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
-    """One row per dataset: its latest attempt in the run table."""
+LIVE, LOCAL = ("YES", "TRUE", "1"), ("LOCAL", "CSV")
+
+
+def enabled_datasets(catalogue: DataFrame, flags: tuple[str, ...] = LIVE) -> list[str]:
+    """Datasets of a catalogue (``dataset, enabled``) whose flag is one of ``flags``, trimmed and in any case."""
+    on = F.upper(ws_trim(F.col("enabled"))).isin(*flags)
+    return [r["dataset"] for r in catalogue.filter(on).select("dataset").distinct().orderBy("dataset").collect()]
+
+
+def run_local(t: Tables, catalogue: DataFrame, source: str, folder: str, **kw) -> DataFrame:
+    """Audit the datasets that ``catalogue`` marks ``LOCAL`` or ``CSV`` from their CSV folders
+    ``<source>/<dataset>/origin`` and ``.../destination``.
+
+    Returns one scorecard row per dataset with its error, if any, and its ``duration_seconds``
+    from loading to written reports."""
+    def inputs(name: str) -> dict:
+        return {side: read_csv(t.spark, f"{source}/{name}/{side}") for side in ("origin", "destination")}
+
+    names = enabled_datasets(catalogue, LOCAL)
+    run_all(t, folder, names, inputs=inputs, **kw)
+    return latest_runs(t.spark, folder, names, ["duration_seconds"])
+
+
+def latest_runs(spark: SparkSession, folder: str, names: list[str] | None = None, more: list[str] | None = None) -> DataFrame:
+    """One row per dataset: its latest attempt in the run table, with ``more`` of that table's columns."""
+    columns = RUN_COLUMNS + (more or [])
     runs = _read_runs(spark, folder)
     if runs is None:
-        return spark.createDataFrame([], ", ".join(_RUN_SCHEMA.split(", ")[:10]))
-    latest = runs.groupBy("dataset").agg(F.max_by(F.struct(*RUN_COLUMNS), F.col("attempt")).alias("r"))
+        return spark.createDataFrame([], _RUN_SCHEMA).select(*columns)
+    latest = runs.groupBy("dataset").agg(F.max_by(F.struct(*columns), F.col("attempt")).alias("r"))
     out = latest.select("r.*")
     if names is not None:
         out = out.filter(F.col("dataset").isin(names))
-    return out.select(*RUN_COLUMNS)
+    return out.select(*columns)
 
 
 def run_rollup(runs: DataFrame) -> DataFrame:
@@ -279,7 +342,6 @@ def audit_csv(t: Tables, dataset: str, origin_csv: str, destination_csv: str, fo
     error.  ``line_breaks=False`` splits large files over tasks (see
     :func:`parity.sources.files.read_csv`).
     """
-    from parity.sources.files import read_csv
     o = read_csv(t.spark, origin_csv, line_breaks=line_breaks)
     d = read_csv(t.spark, destination_csv, line_breaks=line_breaks)
     return audit(t, dataset, folder, origin=o, destination=d, **kw)

@@ -9,12 +9,16 @@ empty text a quoted empty field, so the two survive a round trip.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parity.functions.text import py_clean_name, py_fold_name
+
 CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
              "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "quoteAll": "false", "encoding": "UTF-8"}
@@ -26,6 +30,9 @@ CSV_READ = {"header": "true", "quote": '"', "escape": '"',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "mode": "FAILFAST", "encoding": "UTF-8"}
 
+# Files whose headers are read at the same time.
+HEADERS_AT_ONCE = 16
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header; the folder must not exist."""
@@ -33,20 +40,48 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = True) -> DataFrame:
-    """Read a CSV folder or file with every column as text.
+    """Read a CSV file, or a folder of CSV files, with every column as text.
 
-    With ``columns`` the schema is declared up front; otherwise the header
-    names the columns, still all as text.  A missing path is an error.
+    Columns go by name: each file's own header says where they stand in it, so files of
+    different column order may share a folder.  Names match trimmed and in any case.  ``columns`` names those
+    wanted; otherwise the result has those of the first file.  A missing path is an error, and so
+    is a file that lacks a wanted column or one that another file has.
 
     Values may hold line breaks, so a file is read by one task.  For large files without
     such values, ``line_breaks=False`` lets Spark split each over many tasks.
     """
-    reader = spark.read.options(**CSV_READ).option("multiLine", line_breaks)
-    if columns is None:
-        header = reader.option("inferSchema", "false").csv(path).columns
-        columns = header
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return reader.schema(schema).csv(path)
+    reader = spark.read.options(**CSV_READ).option("multiLine", line_breaks).option("inferSchema", "false")
+    files = sorted(spark.read.text(path).inputFiles())
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    # Only the first record of a file is read for its header; empty files have none.
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(lambda f: tuple(reader.csv(f).columns), files)):
+            if header:
+                layouts.setdefault(header, []).append(file)
+    if not layouts:
+        raise ValueError(f"no file below '{path}' has a header")
+    places = {header: _places(header, of[0]) for header, of in layouts.items()}
+    wanted = columns if columns is not None else [py_clean_name(c) for c in next(iter(layouts))]
+    known = {name for place in places.values() for name in place} | {py_fold_name(c) for c in wanted}
+    for header, of in layouts.items():
+        missing = known - places[header].keys()
+        if missing:
+            raise ValueError(f"'{of[0]}' lacks the columns {sorted(missing)} that belong to '{path}'")
+    parts = []
+    for header, of in layouts.items():
+        names = [f"_{i}" for i in range(len(header))]
+        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+        parts.append(reader.schema(schema).csv(of).select(
+            *[F.col(names[places[header][py_fold_name(c)]]).alias(c) for c in wanted]))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _places(header: tuple[str, ...], file: str) -> dict[str, int]:
+    """Position of every column of a header by its folded name."""
+    places = {py_fold_name(c): i for i, c in enumerate(header)}
+    if len(places) < len(header):
+        raise ValueError(f"columns of '{file}' have the same name but for case and spaces: {list(header)}")
+    return places
 
 
 def write_text(df: DataFrame, column: str, path: str) -> None:
