@@ -1,19 +1,26 @@
 """Incremental employees reconcile: re-reconcile only keys that changed.
 
-State lives in append-only versioned tables below a store folder:
+A store folder holds four tables, filed by key (see
+:class:`parity.operators.versioned.BucketedTable`):
 
-* ``expected``: mapped origin rows, keyed by origin employee id;
-* ``actual``: mapped destination rows, keyed by person id;
-* ``results``: reconciled rows, keyed by person id;
-* ``state``: the high-water marks of ``updated_at`` and ``modified_at``.
+* ``expected``: mapped origin rows, by the key that pairs them;
+* ``actual``: mapped destination rows, by the same key;
+* ``results``: reconciled rows, by the same key;
+* ``keys``: the pairing key of every origin employee, by employee id.
 
-A run reads only users and persons changed since the marks, stores their
-mapped rows, collects the keys they touch, reconciles those keys again from
-the stored sides, and replaces every result row of each touched key.
+``state`` lists the finished runs with the high-water marks of ``updated_at`` and ``modified_at``.
+
+A run reads only users and persons changed since the marks.  ``keys`` tells which keys the changed
+users had before; with their new keys and the changed persons these are the touched keys.  Only the
+buckets of touched keys are read and reconciled again, so a run costs what changed, not what is
+stored.  :func:`compact` merges the versions that many runs leave behind.
+
+Readers follow ``state``, so a run that stopped midway leaves nothing that counts.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -21,21 +28,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from parity.operators.mapping import load_mapping
+from parity.operators.mapping import Mapping, load_mapping
 from parity.operators.reconcile import reconcile
 from parity.operators.transform import apply_mapping, audit_name, audit_rules
-from parity.operators.versioned import append_version, new_version, read_current
+from parity.operators.versioned import BucketedTable, new_version
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
 
+#: Choose a store's number of buckets so that one holds some hundred MB.
+BUCKETS = 16
+
+
+@dataclass
+class Store:
+    """The tables of a store folder and its finished runs."""
+
+    mapping: Mapping
+    employee: str
+    versions: list[str]
+    marks: tuple
+    buckets: int
+    expected: BucketedTable
+    actual: BucketedTable
+    results: BucketedTable
+    keys: BucketedTable
 
-def _marks(t: Tables, store: str):
+
+def open_store(t: Tables, store: str, buckets: int = BUCKETS) -> Store:
+    """Open the store; a new one gets ``buckets`` buckets, an old one keeps its number."""
+    mapping = load_mapping(t.mapping, "employees")
+    employee = audit_name(next(r for r in mapping.rules if r.is_key))
     try:
-        row = t.spark.read.parquet(f"{store}/state").agg(
-            F.max("users_mark").alias("u"), F.max("persons_mark").alias("p"), F.max("version").alias("v")).first()
-        return row["u"], row["p"], row["v"]
+        runs = t.spark.read.parquet(f"{store}/state").orderBy("version").collect()
     except AnalysisException:
-        return None, None, None
+        runs = []
+    base = max((r["base"] for r in runs), default="")
+    versions = [r["version"] for r in runs if r["version"] >= base]
+    marks = (runs[-1]["users_mark"], runs[-1]["persons_mark"]) if runs else (None, None)
+    n = runs[0]["buckets"] if runs else buckets
+
+    def table(name: str, keys: list[str], row_keys: list[str]) -> BucketedTable:
+        return BucketedTable(t.spark, f"{store}/{name}", keys, row_keys, n)
+
+    return Store(mapping, employee, versions, marks, n, table("expected", mapping.keys, [employee]),
+                 table("actual", mapping.keys, mapping.keys), table("results", mapping.keys, mapping.keys),
+                 table("keys", [employee], [employee]))
+
+
+def _finish(t: Tables, store: str, s: Store, version: str, users_mark, persons_mark, base: str) -> None:
+    state = [(version, base, s.buckets, users_mark, persons_mark)]
+    types = [t.app_user.schema["updated_at"].dataType.simpleString(), t.person.schema["modified_at"].dataType.simpleString()]
+    (t.spark.createDataFrame(state, f"version string, base string, buckets int, users_mark {types[0]}, persons_mark {types[1]}")
+     .coalesce(1).write.mode("append").parquet(f"{store}/state"))
 
 
 def _window(df: DataFrame, col: str, after, until: str | None) -> DataFrame:
@@ -46,94 +90,74 @@ def _window(df: DataFrame, col: str, after, until: str | None) -> DataFrame:
     return df
 
 
-def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(keys_df[f"_k{i}"])
-        cond = c if cond is None else cond & c
-    return df.join(keys_df, cond, "left_semi")
+def _match(df: DataFrame, keys: list[str], touched: DataFrame, how: str) -> DataFrame:
+    """``df`` with (``left_semi``) or without (``left_anti``) the touched keys."""
+    return df.join(touched, reduce(and_, [df[k].eqNullSafe(touched[f"_k{i}"]) for i, k in enumerate(keys)]), how)
 
 
-def _anti(keys_df: DataFrame, df: DataFrame, keys: list[str]) -> DataFrame:
-    present = df.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)]).distinct()
-    cond = reduce(and_, [F.col(f"_k{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(keys))])
-    return keys_df.join(present, cond, "left_anti")
+def _marked(live: DataFrame, gone: DataFrame) -> DataFrame:
+    return live.withColumn("_deleted", F.lit(False)).unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
 
 
-def run(t: Tables, store: str, until: str | None = None) -> DataFrame:
+def run(t: Tables, store: str, until: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """One incremental run; returns the current stored results."""
     spark = t.spark
-    mapping = load_mapping(t.mapping, "employees")
-    keys = mapping.keys
-    key_rule = next(r for r in mapping.rules if r.is_key)
-    u_mark, p_mark, finished = _marks(t, store)
-    users = _window(t.app_user, "updated_at", u_mark, until)
-    persons = _window(t.person, "modified_at", p_mark, until)
-    version = new_version()
+    s = open_store(t, store, buckets)
+    keys, employee, version = s.mapping.keys, s.employee, new_version()
+    users = _window(t.app_user, "updated_at", s.marks[0], until)
+    persons = _window(t.person, "modified_at", s.marks[1], until)
 
-    row_key = audit_name(key_rule)
-    exp = apply_mapping(x.employees_origin(t, users=users), mapping, "origin", t.lookup, audit=True)
-    act = apply_mapping(x.employees_destination(t, persons=persons), mapping, "destination", t.lookup)
-    # A changed user or person that no longer yields rows leaves a tombstone,
-    # so its earlier rows stop counting; live rows carry _deleted = false.
-    changed_users = users.select(F.col("id").cast("string").alias(row_key)).distinct()
-    changed_persons = persons.select("person_id").distinct()
-    # Old keys come from the last finished run: a run that stopped midway has
-    # stored sides whose results were never redone.
-    prev_e = read_current(spark, f"{store}/expected", [row_key], finished) if finished else None
-    prev_a = read_current(spark, f"{store}/actual", ["person_id"], finished) if finished else None
-    gone_e = changed_users.join(exp.select(row_key), row_key, "left_anti")
-    gone_a = changed_persons.join(act.select("person_id"), "person_id", "left_anti")
-    exp_rows = exp.withColumn("_deleted", F.lit(False)).unionByName(
-        gone_e.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-    act_rows = act.withColumn("_deleted", F.lit(False)).unionByName(
-        gone_a.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-    append_version(exp_rows, f"{store}/expected", version)
-    append_version(act_rows, f"{store}/actual", version)
-
-    new_e = spark.read.parquet(f"{store}/expected/_version={version}")
-    new_a = spark.read.parquet(f"{store}/actual/_version={version}")
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{store}/{name}/{version}")
+        return spark.read.schema(df.schema).parquet(f"{store}/{name}/{version}")
 
     def key_cols(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-
-    touched = key_cols(new_e.filter(~F.col("_deleted"))).unionByName(key_cols(new_a.filter(~F.col("_deleted"))))
-    # Keys the changed rows had before the change are touched as well.
-    if prev_e is not None:
-        old_e = prev_e.join(new_e.select(row_key), row_key, "left_semi")
-        touched = touched.unionByName(key_cols(old_e.filter(~F.col("_deleted"))))
-    if prev_a is not None:
-        old_a = prev_a.join(new_a.select("person_id").distinct(), "person_id", "left_semi")
-        touched = touched.unionByName(key_cols(old_a.filter(~F.col("_deleted"))))
-    # The touched keys feed both sides; they are written once and read back,
-    # so each side probes a plain table instead of re-deriving the key set
-    # (two branches sharing that derivation planned to a wrong join result).
-    touched.distinct().write.mode("errorifexists").parquet(f"{store}/touched/_version={version}")
-    touched = spark.read.parquet(f"{store}/touched/_version={version}")
-    cur_e = read_current(spark, f"{store}/expected", [row_key]).filter(~F.col("_deleted")).drop("_deleted")
-    cur_e = _semi(cur_e, touched, keys)
-    cur_a = read_current(spark, f"{store}/actual", ["person_id"]).filter(~F.col("_deleted")).drop("_deleted")
-    cur_a = _semi(cur_a, touched, keys)
-    audit_cols = [audit_name(r) for r in audit_rules(mapping)]
-    rec = reconcile(cur_e, cur_a, mapping, audit_cols)
-    rec.write.mode("errorifexists").parquet(f"{store}/reconciled/_version={version}")
-    rec = spark.read.schema(rec.schema).parquet(f"{store}/reconciled/_version={version}")
-    # A touched key without rows leaves a tombstone, or its old rows would stay.
-    empty = _anti(touched, rec, keys).select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)])
-    append_version(rec.withColumn("_deleted", F.lit(False)).unionByName(
-        empty.withColumn("_deleted", F.lit(True)), allowMissingColumns=True), f"{store}/results", version)
-
-    u_new = users.select(F.max("updated_at")).scalar()
-    p_new = persons.select(F.max("modified_at")).scalar()
-    u_prev = F.lit(u_mark).cast(t.app_user.schema["updated_at"].dataType)
-    p_prev = F.lit(p_mark).cast(t.person.schema["modified_at"].dataType)
-    (spark.range(1).select(F.greatest(u_new, u_prev).alias("users_mark"),
-                           F.greatest(p_new, p_prev).alias("persons_mark"), F.lit(version).alias("version"))
-     .write.mode("append").parquet(f"{store}/state"))
+        return df.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)])
+
+    new_e = stored(apply_mapping(x.employees_origin(t, users=users), s.mapping, "origin", t.lookup, audit=True), "changed_origin")
+    new_a = stored(apply_mapping(x.employees_destination(t, persons=persons), s.mapping, "destination", t.lookup), "changed_destination")
+    changed = users.select(F.col("id").cast("string").alias(employee)).distinct()
+    changed_persons = persons.select(F.col("person_id").alias("_k0")).distinct()
+    touched = key_cols(new_e).unionByName(changed_persons)
+    before = None
+    if s.versions:
+        # A changed employee leaves the key it had, be it for another key or for good.
+        before = stored(s.keys.current(s.versions, s.keys.touched(changed)).join(changed, employee, "left_semi"), "keys_before")
+        touched = touched.unionByName(key_cols(before))
+    touched = stored(touched.distinct(), "touched")
+
+    left = before if before is not None else new_e.select(*keys, employee).limit(0)
+    s.expected.append(_marked(new_e, left), version)
+    s.actual.append(_marked(new_a, _match(changed_persons, ["_k0"], key_cols(new_a).distinct(), "left_anti").toDF(*keys)), version)
+    s.keys.append(_marked(new_e.select(*keys, employee), changed.join(new_e.select(employee), employee, "left_anti")), version)
+
+    versions, near = s.versions + [version], s.results.touched(touched, [f"_k{i}" for i in range(len(keys))])
+    rec = stored(reconcile(_match(s.expected.current(versions, near), keys, touched, "left_semi"),
+                           _match(s.actual.current(versions, near), keys, touched, "left_semi"),
+                           s.mapping, [audit_name(r) for r in audit_rules(s.mapping)]), "reconciled")
+    # A touched key without rows leaves a deletion, or its old rows would stay.
+    empty = _match(touched, [f"_k{i}" for i in range(len(keys))], key_cols(rec).distinct(), "left_anti").toDF(*keys)
+    s.results.append(_marked(rec, empty), version)
+
+    latest = [df.agg(F.max(c)).first()[0] for df, c in ((users, "updated_at"), (persons, "modified_at"))]
+    marks = [max((m for m in pair if m is not None), default=None) for pair in zip(latest, s.marks)]
+    _finish(t, store, s, version, *marks, base=s.versions[0] if s.versions else version)
     return current(t, store)
 
 
+def compact(t: Tables, store: str) -> None:
+    """Merge all versions of every table into one, which later runs and readers start from.
+
+    Results stay the same.  The files of older versions are no longer read; whoever owns the store may
+    delete them."""
+    s = open_store(t, store)
+    version = new_version()
+    for table in (s.expected, s.actual, s.results, s.keys):
+        table.append(table.current(s.versions).withColumn("_deleted", F.lit(False)), version)
+    _finish(t, store, s, version, *s.marks, base=version)
+
+
 def current(t: Tables, store: str) -> DataFrame:
     """The stored reconciled rows: for each key, those of its latest run."""
-    mapping = load_mapping(t.mapping, "employees")
-    return read_current(t.spark, f"{store}/results", mapping.keys).filter(~F.col("_deleted")).drop("_deleted")
+    s = open_store(t, store)
+    return s.results.current(s.versions)

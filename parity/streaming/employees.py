@@ -10,6 +10,8 @@ repeating rows.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from parity.operators.versioned import new_version
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
 
+#: Shares that rows without a key are dealt over.
+SALTS = 32
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over ``<folder>/<name>.parquet`` (a file or a folder of files)."""
@@ -42,16 +47,22 @@ def _pairs(expected: DataFrame, actual: DataFrame, mapping) -> DataFrame:
     A streaming left join against the static destination: adding an origin
     row never changes the pairs of other origin rows, so rows can be emitted
     once and never revisited.
+
+    Every user that the lookup can't translate has the same null key.  Such rows are dealt
+    over ``SALTS`` shares by a hash of the row, and the destination's few rows without a key
+    are copied to every share, so no task gets them all.
     """
     keys, values = mapping.keys, mapping.values
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    shares = F.when(no_key, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     a = actual.select(*[F.col(k).alias(f"_ak_{i}") for i, k in enumerate(keys)],
                       *[F.col(v).alias(f"{v}_actual") for v in values],
-                      _fp(values).alias(HASH_A))
-    e = expected.select(*expected.columns, _fp(values).alias(HASH_E))
-    cond = None
+                      _fp(values).alias(HASH_A), F.explode(shares).alias("_a_salt"))
+    salt = F.when(no_key, F.pmod(F.xxhash64(*expected.columns), F.lit(SALTS))).otherwise(F.lit(0)).cast("int")
+    e = expected.select(*expected.columns, _fp(values).alias(HASH_E), salt.alias("_e_salt"))
+    cond = e["_e_salt"] == a["_a_salt"]
     for i, k in enumerate(keys):
-        c = e[k].eqNullSafe(a[f"_ak_{i}"])
-        cond = c if cond is None else cond & c
+        cond = cond & e[k].eqNullSafe(a[f"_ak_{i}"])
     j = e.join(a, cond, "left")
     status = (F.when(F.col(HASH_A).isNull(), F.lit(MISSING))
               .when(F.col(HASH_E) == F.col(HASH_A), F.lit(MATCH)).otherwise(F.lit(MISMATCH)))

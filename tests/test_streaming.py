@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -79,8 +80,47 @@ def test_incremental_run_drops_a_user_who_left(spark, tiny, tmp_path):
                     .otherwise(F.col("updated_at")))
     changed.write.parquet(f"{after}/app_user.parquet")
     store = str(tmp_path / "store")
-    incremental.run(Tables(spark, before), store)
-    got = incremental.run(Tables(spark, after), store)
-    want = audits.prepare(Tables(spark, after), "employees").reconciled
     cols = ["person_id", "_origin_employee_id", "reconciliation_status"]
-    assert Counter(map(tuple, got.select(cols).collect())) == Counter(map(tuple, want.select(cols).collect()))
+
+    def rows(df):
+        return Counter(map(tuple, df.select(cols).collect()))
+
+    incremental.run(Tables(spark, before), store)
+    t = Tables(spark, after)
+    got = rows(incremental.run(t, store))
+    assert got == rows(audits.prepare(t, "employees").reconciled)
+    incremental.compact(t, store)
+    assert rows(incremental.current(t, store)) == got
+    assert len(incremental.open_store(t, store).versions) == 1
+    assert rows(incremental.run(t, store)) == got
+    # One person's rows are found without opening other buckets.
+    s = incremental.open_store(t, store)
+    one = s.results.current(s.versions, [3])
+    assert 0 < one.count() < sum(got.values())
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = 3", one._jdf.queryExecution().toString())
+
+
+def test_untranslated_users_of_a_batch_spread_over_tasks(spark):
+    """Half of a batch made up for the test has no key; two destination rows have none either."""
+    from parity.operators.mapping import ColumnRule, Mapping
+    mapping = Mapping("badges", (ColumnRule("id", "id", is_key=True), ColumnRule("door", "door")))
+    batch = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("id"),
+                                     (F.col("id") % 3).cast("string").alias("door"), F.col("id").cast("string").alias("_origin_id"))
+    static = spark.createDataFrame([(None, "1"), (None, "2"), ("4", "1"), ("6", "0")], "id string, door string")
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in off}
+    for k, v in off.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = st._pairs(batch, static, mapping)
+        tasks = pairs.filter("id IS NULL").groupBy(F.spark_partition_id()).count().count()
+        got = Counter((r["_origin_id"], r["door_actual"], r["reconciliation_status"]) for r in pairs.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = Counter()
+    for i in range(4000):
+        found = ["1", "2"] if i % 2 else {4: ["1"], 6: ["0"]}.get(i, [None])
+        for door in found:
+            want[str(i), door, "MISSING_IN_DEST" if door is None else "MATCH" if door == str(i % 3) else "MISMATCH"] += 1
+    assert got == want and tasks > 8
