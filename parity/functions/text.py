@@ -21,7 +21,7 @@ WHITESPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
 # strip_prefix: a first token without whitespace or underscore, an underscore,
 # then any number of lower-case/digit tokens each followed by an underscore;
 # group 1 is the remaining name, which must start with a non-space.
-_PREFIX = r"(?U)^[^\s_]+_\s*(?:[a-z0-9]+_\s*)*(\S.*)$"
+_PREFIX = r"(?Ud)^[^\s_]+_\s*(?:[a-z0-9]+_\s*)*(\S.*)$"
 
 # Characters removed from header names besides outer whitespace:
 # zero width space and byte order mark.
@@ -128,6 +128,43 @@ def fingerprint(values: list[Column]) -> Column:
     return F.sha2(F.to_json(arr), 256)
 
 
+def delimited_digest(values: list[Column], separator: str = "||", null: str = "nan") -> Column:
+    """Lower-case hex SHA-256 of ``values`` joined by ``separator``, nulls written as ``null``.
+
+    For comparing with digests that older runs stored in this form.  Values that
+    contain the separator, or the text of a null, can give equal digests; :func:`fingerprint` can't."""
+    return F.sha2(F.concat_ws(separator, *[F.coalesce(v, F.lit(null)) for v in values]), 256)
+
+
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+
+
+def _plain_value(number: Column) -> Column:
+    """One text per value of a decimal number: no plus sign, no zeros that don't count."""
+    digits = F.regexp_replace(F.ltrim(number, F.lit("+-")), "^0+(?=[0-9])", "")
+    digits = _strip_zeros(digits)
+    return F.when(number.startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+
+
+def difference_cause(a: Column, b: Column) -> Column:
+    """Why two differing texts differ; the first that applies, whichever comes first:
+
+    ``missing`` (one is null), ``number`` (equal numbers written differently), ``other`` (different numbers),
+    ``case``, ``spaces`` (also case), ``marks`` (only letters and digits agree), ``other``."""
+    def without(c: Column, pattern: str) -> Column:
+        return F.regexp_replace(F.lower(c), pattern, "")
+
+    spaces = f"[{WHITESPACE}\u200b]"
+    marks = r"[^\p{L}\p{Nd}]"
+    numbers = a.rlike(_NUMBER) & b.rlike(_NUMBER)
+    return (F.when(a.isNull() | b.isNull(), "missing")
+            .when(numbers & (_plain_value(a) == _plain_value(b)), "number").when(numbers, "other")
+            .when(F.lower(a) == F.lower(b), "case")
+            .when(without(a, spaces) == without(b, spaces), "spaces")
+            .when((without(a, marks) == without(b, marks)) & (without(a, marks) != ""), "marks")
+            .otherwise("other"))
+
+
 def html_escape(text: Column) -> Column:
     """Escape ``&``, ``<``, ``>``, double and single quotes as HTML entities."""
     out = F.replace(text, F.lit("&"), F.lit("&amp;"))

@@ -26,6 +26,7 @@ from parity.plans import extracts as x
 from parity.plans import overview
 from parity.session import run_dir
 from parity.sources.files import write_snapshot
+from parity.sources.sorted_files import fetch, write_sorted
 from parity.sources.tables import Tables
 
 
@@ -572,3 +573,19 @@ def site_readiness(spark, data_dir):
 def mapping_candidates(spark, data_dir):
     """Column pairs of both systems that share values, as proposals for mapping rules."""
     return overview.mapping_candidates(_t(spark, data_dir))
+
+
+def difference_causes(spark, data_dir):
+    """Differing values of the six audits per dataset, column and cause."""
+    return overview.difference_causes(_t(spark, data_dir), run_dir(spark, "difference_causes"))
+
+
+def report_lookup(spark, data_dir, person_ids: list[str] | None = None):
+    """Audit evidence of some persons (the ten changed last, unless given) from an employees report stored in key order."""
+    t = _t(spark, data_dir)
+    if person_ids is None:
+        person_ids = [r[0] for r in t.person.orderBy(F.desc("modified_at"), "person_id").limit(10).select("person_id").collect()]
+    p = _employees(spark, data_dir)
+    folder = run_dir(spark, "report_lookup")
+    write_sorted(rp.detail(p.reconciled, p.mapping, p.audit_cols), "person_id", folder)
+    return fetch(spark, folder, "person_id", person_ids)

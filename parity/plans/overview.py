@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parity.functions.text import canonical, ws_trim
+from parity.functions.text import canonical, delimited_digest, difference_cause, ws_trim
 from parity.operators.lookup import KEY, VALUE, resolve
 from parity.operators.reconcile import EXTRA, MATCH, MISMATCH, MISSING, STATUS
+from parity.operators.transform import apply_mapping
 from parity.plans import audits
 from parity.plans import extracts as x
 from parity.sources.tables import Tables
@@ -95,3 +96,39 @@ def mapping_candidates(t: Tables) -> DataFrame:
     sizes = source.groupBy("dataset_name", "source_column").agg(F.count("*").alias("source_values"))
     return shared.join(sizes, ["dataset_name", "source_column"]).select(
         "dataset_name", "source_column", "target_column", "rule_type", "source_values", "shared_values")
+
+
+def difference_causes(t: Tables, folder: str) -> DataFrame:
+    """Differing values of all six datasets per column and cause, which tells cosmetic differences from real ones.
+
+    The compared rows of each dataset are written below ``folder``."""
+    parts = []
+    for dataset in audits.PAIRS:
+        p = audits.prepare(t, dataset, folder=f"{folder}/{dataset}")
+        values = F.array(*[F.struct(F.lit(v).alias("column_name"), F.col(f"`{v}_expected`").alias("e"), F.col(f"`{v}_actual`").alias("a"))
+                           for v in p.mapping.values])
+        if p.mapping.values:
+            parts.append(p.reconciled.filter(F.col(STATUS) == MISMATCH).select(F.lit(dataset).alias("dataset_name"), F.inline(values)))
+    differing = reduce(DataFrame.unionByName, parts).filter(~F.col("e").eqNullSafe(F.col("a")))
+    return (differing.groupBy("dataset_name", "column_name", difference_cause(F.col("e"), F.col("a")).alias("cause"))
+            .agg(F.count(F.lit(1)).alias("differences")))
+
+
+def employee_digests(t: Tables, users: DataFrame) -> DataFrame:
+    """``employee_id`` and the delimited digest of the mapped values of every user that the extract keeps."""
+    mapping = audits.load_mapping(t.mapping, "employees")
+    mapped = apply_mapping(x.employees_origin(t, users=users), mapping, "origin", t.lookup, audit=True)
+    return mapped.select(F.col("_origin_employee_id").cast("bigint").alias("employee_id"),
+                         delimited_digest([F.col(v) for v in mapping.values]).alias("digest"))
+
+
+def digest_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Employees whose digest differs between two runs, or that only one of them has.
+
+    Both runs are aggregated together; each needs one row of ``employee_id, digest`` per employee."""
+    rows = before.select("employee_id", F.col("digest").alias("b"), F.lit(None).cast("string").alias("n")).unionAll(
+        now.select("employee_id", F.lit(None).cast("string"), "digest"))
+    per = rows.groupBy("employee_id").agg(F.max("b").alias("digest_before"), F.max("n").alias("digest_now"))
+    change = (F.when(F.col("digest_before").isNull(), "new").when(F.col("digest_now").isNull(), "gone")
+              .when(F.col("digest_before") != F.col("digest_now"), "changed"))
+    return per.select("employee_id", change.alias("change"), "digest_before", "digest_now").filter(F.col("change").isNotNull())

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("org_unit", "app_user", "unit_entry", "integration_mapping", "person", "person_site_map",
+TABLES = ("lineitem", "orders", "org_unit", "app_user", "unit_entry", "integration_mapping", "person", "person_site_map",
           "org_group", "org_group_map", "building", "group_setting", "id_lookup", "column_map")
 
 
