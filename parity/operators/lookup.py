@@ -143,7 +143,9 @@ def translate(df: DataFrame, input_col: str, output_col: str, resolved: DataFram
     left = df.withColumn("_lk_probe", null_spread_key(probe, spread))
     # Other rules on the same columns may have a strategy; only this rule's counts.
     ambiguous = F.col(AMBIGUOUS) if value in (VALUE, value_col(None)) else F.lit(False)
-    right = resolved.select(F.concat(F.lit("="), F.col(KEY)).alias("_lk_join"),
+    # A stored lookup has the join key as a column, by which its files are bucketed.
+    join_key = F.col(JOIN_KEY) if JOIN_KEY in resolved.columns else F.concat(F.lit("="), F.col(KEY))
+    right = resolved.select(join_key.alias("_lk_join"),
                             F.col(value).alias("_lk_out"), ambiguous.alias("_lk_amb"))
     joined = left.join(right, F.col("_lk_probe") == F.col("_lk_join"), "left")
     out = F.when(F.col("_lk_amb"), F.raise_error(F.concat(
@@ -197,3 +199,36 @@ def unmapped(values: DataFrame, value_col: str, lookup: DataFrame,
     first = misses.filter(F.col("v").isNotNull()).distinct().orderBy("v").limit(samples)
     return (first.agg(F.sort_array(F.collect_list("v")).alias("samples"))
             .select(count.cast("bigint").alias("unmapped_rows"), "samples"))
+
+
+# Column of a stored lookup that holds the join key of null_spread_key.
+JOIN_KEY = "_lk_join_key"
+
+
+def store_resolved(resolved: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Write a resolved lookup as the external table ``name``, bucketed by its join key.
+
+    Joins that use it shuffle only their other side, however many datasets share the lookup."""
+    (resolved.withColumn(JOIN_KEY, F.concat(F.lit("="), F.col(KEY))).repartition(buckets, JOIN_KEY)
+     .write.bucketBy(buckets, JOIN_KEY).sortBy(JOIN_KEY).option("path", path).saveAsTable(name))
+    return resolved.sparkSession.table(name)
+
+
+def lookup_state(batch: DataFrame, lookup_column: str, return_column: str, order_col: str = "seq") -> DataFrame:
+    """What a batch of clean lookup rows adds to a lookup: rows, first and last place of every key and value.
+
+    States of several batches are merged by :func:`resolve_states`, so a new batch never needs the rows of older
+    ones."""
+    return (batch.filter(F.col(f"`{lookup_column}`").isNotNull())
+            .groupBy(F.col(f"`{lookup_column}`").alias(KEY), F.col(f"`{return_column}`").alias("value"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("first"), F.max(order_col).alias("last")))
+
+
+def resolve_states(states: DataFrame) -> DataFrame:
+    """The value of every key under each strategy, from the states of all batches: ``first``, ``last`` and
+    ``most_common`` (non-null before null, then the smallest value)."""
+    merged = states.groupBy(KEY, "value").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    common = F.struct(F.col("value").isNull().alias("none"), (-F.col("n")).alias("rows"), "value")
+    return merged.groupBy(KEY).agg(
+        F.min(F.struct("first", "value"))["value"].alias("first"), F.max(F.struct("last", "value"))["value"].alias("last"),
+        F.min(common)["value"].alias("most_common"))

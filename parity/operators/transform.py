@@ -66,12 +66,20 @@ def check_schema(df: DataFrame, mapping: Mapping, side: str, pad_keys: bool = Fa
 def resolutions(mapping: Mapping, side: str, lookup: DataFrame, order_col: str = "seq") -> dict[tuple, DataFrame]:
     """The resolved lookups the ``idmap`` rules of ``side`` need, one per
     (lookup column, return column) pair, covering every strategy used."""
+    return _resolved([r for r in mapping.rules if r.runs_on(side)], lookup, order_col)
+
+
+def shared_resolutions(mappings: list[Mapping], lookup: DataFrame, order_col: str = "seq") -> dict[tuple, DataFrame]:
+    """The resolved lookups that all these mappings need together, each resolved once."""
+    return _resolved([r for m in mappings for r in m.rules], lookup, order_col)
+
+
+def _resolved(rules: list[ColumnRule], lookup: DataFrame, order_col: str) -> dict[tuple, DataFrame]:
     wanted: dict[tuple, list] = {}
-    for rule in mapping.rules:
-        if rule.rule == "idmap" and rule.runs_on(side):
-            p = rule.params
-            wanted.setdefault((p["lookup_column"], p["return_column"]), []).append(
-                (p.get("dedupe") or "").strip().lower() or None)
+    for rule in rules:
+        if rule.rule == "idmap":
+            strategies = wanted.setdefault((rule.params["lookup_column"], rule.params["return_column"]), [])
+            strategies.append((rule.params.get("dedupe") or "").strip().lower() or None)
     return {sig: lk.resolve_many(lookup, sig[0], sig[1], sts, order_col) for sig, sts in wanted.items()}
 
 
@@ -145,7 +153,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
             p = rule.params
             strategy = (p.get("dedupe") or "").strip().lower() or None
             table = resolved[(p["lookup_column"], p["return_column"])]
-            if not rule.is_key and not out.isStreaming:
+            if not rule.is_key and not out.isStreaming and lk.JOIN_KEY not in table.columns:
                 # Non-key translations usually reference a small dimension
                 # (units, groups): probe only the values present.
                 table = lk.probed_only(table, out, tmp_in)

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parity.functions.text import ws_trim
+from parity.operators.lookup import store_resolved
 from parity.operators.mapping import Mapping, MappingError, dataset_names, load_mapping, validate_mapping
 from parity.operators.reconcile import reconcile
 from parity.operators.report import (SCORECARD_COLUMNS, combined, counts_of, detail, html_rows, scorecard_of,
                                      summary_of, tally)
-from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema
+from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema, shared_resolutions
 from parity.plans import extracts as x
 from parity.sources.files import read_csv, write_csv, write_text
 from parity.sources.tables import Tables
@@ -89,20 +90,21 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
             destination: DataFrame | None = None, mapping: Mapping | None = None,
-            pad_keys: bool = False, folder: str | None = None) -> Prepared:
+            pad_keys: bool = False, folder: str | None = None, resolved: dict | None = None) -> Prepared:
     """Plan one dataset's reconcile; schemas are checked before any join.
 
     With ``folder`` both mapped sides are written there once (``expected``, ``actual``) and
     the reconcile reads them back: the extraction and id translation run a
     single time, the distinct-key probes scan only the key columns of a
     parquet table, and a lost executor restarts from the written sides.
+    ``resolved`` may hold lookups resolved before (see :func:`stored_lookups`).
     """
     mapping = mapping or load_mapping(t.mapping, dataset)
     o, d = sides(t, dataset, origin, destination)
     check_schema(o, mapping, "origin", pad_keys)
     check_schema(d, mapping, "destination", pad_keys)
-    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys)
-    a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys)
+    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys, resolved=resolved)
+    a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys, resolved=resolved)
     if folder is not None:
         e, a = _stored(e, f"{folder}/expected"), _stored(a, f"{folder}/actual")
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
@@ -118,6 +120,17 @@ def _place(p: Prepared, dataset: str) -> Column | None:
     return F.coalesce(f"`{name}_actual`", f"`{name}_expected`") if name in p.mapping.values else None
 
 
+def stored_lookups(t: Tables, datasets: list[str], folder: str, buckets: int | None = None) -> dict[tuple, DataFrame]:
+    """The lookups of all these datasets, resolved once and stored as bucketed tables below ``folder``.
+
+    Pass them as ``resolved``: every dataset then joins the stored files without shuffling the lookup again."""
+    n = buckets or int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = shared_resolutions([load_mapping(t.mapping, d) for d in datasets], t.lookup)
+    run = uuid.uuid4().hex
+    return {sig: store_resolved(df, f"parity_lookup_{run}_{i}", f"{folder}/lookups/{run}/{i}", n)
+            for i, (sig, df) in enumerate(sorted(wanted.items()))}
+
+
 def write_reports(rec: DataFrame, p: Prepared, dataset: str, folder: str,
                   sort_by_key: bool = False) -> DataFrame:
     """Write combined CSV, HTML rows, summary CSV, counts per site or company and the scorecard

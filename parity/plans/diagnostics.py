@@ -60,10 +60,11 @@ def duplicate_keys(t: Tables, dataset: str = "employees") -> DataFrame:
             .filter((F.col("origin_rows") > 1) | (F.col("destination_rows") > 1)))
 
 
-def key_profile(t: Tables, dataset: str = "employees") -> DataFrame:
+def key_profile(t: Tables, dataset: str = "employees", folder: str | None = None) -> DataFrame:
     """Per side: rows, distinct and null keys, largest key group, and the
-    number of rows the reconcile will produce."""
-    p = prepare(t, dataset)
+    number of rows the reconcile will produce.  With ``folder`` the mapped sides are written
+    there first, so they are extracted once for all figures."""
+    p = prepare(t, dataset, folder=folder)
     keys = p.mapping.keys
     notnull = None
     for k in keys:

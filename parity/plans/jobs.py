@@ -314,7 +314,7 @@ def site_headcount_comparison(spark, data_dir):
 
 def key_profile(spark, data_dir):
     """Join-key profile of both employees sides before a large run."""
-    return dx.key_profile(_t(spark, data_dir))
+    return dx.key_profile(_t(spark, data_dir), folder=run_dir(spark, "key_profile"))
 
 
 def sampled_match_rate(spark, data_dir):

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
 
 Each ``.sql`` file in this folder is named after the job it checks and reads
-the tables as views under their own names.  Two placeholders are expanded
-when loading: ``{ws}`` is the Unicode whitespace class (DuckDB's ``\\s`` is
+the tables as views under their own names.  Parts that several files need are in
+``shared`` and stand in them as ``{name}``.  Two more placeholders are expanded when loading: ``{ws}`` is the Unicode whitespace class (DuckDB's ``\\s`` is
 ASCII only) and ``{prefix}`` the strip_prefix pattern written with it.
 """
 
@@ -19,6 +19,8 @@ PREFIX = rf"^[^{WS}_]+_[{WS}]*(?:[a-z0-9]+_[{WS}]*)*([^{WS}].*)$"
 
 def expand(sql: str) -> str:
     """Expand the placeholders of a reference SQL text."""
+    for part in ("dataset_sides", "dataset_runs", "mapping_errors"):
+        sql = sql.replace(f"{{{part}}}", (_HERE / "shared" / f"{part}.sql").read_text())
     return sql.replace("{prefix}", PREFIX).replace("{ws}", WS)
 
 

@@ -15,36 +15,32 @@ from parity.operators.report import scorecard
 from parity.operators.transform import SchemaMismatch, apply_mapping, audit_name
 
 
-EXAMPLE = Mapping("example", (
-    ColumnRule("src_employee_id", "employee_id", "idmap", True, "SOURCE",
-               {"lookup_column": "src_id", "return_column": "dest_id"}),
-    ColumnRule("is_active", "active_flag", "bool_to_int", False, "BOTH"),
-    ColumnRule("org_name", "organisation_name", "strip_prefix", False, "TARGET"),
-    ColumnRule("email", "email_address", "direct", False, "BOTH"),
+DEPOTS = Mapping("depots", (
+    ColumnRule("Depot No", "depot", "idmap", True, "SOURCE", {"lookup_column": "old_no", "return_column": "new_code"}),
+    ColumnRule("Label", "label", "strip_prefix", False, "TARGET"),
+    ColumnRule("Cold Store", "cold_store", "bool_to_int", False, "BOTH"),
+    ColumnRule("Capacity", "pallets", "direct", False, "BOTH"),
 ))
 
 
-def run_example(spark):
-    # Made-up people, ids and emails.
+def reconciled_depots(spark):
+    # Made-up depots and codes.
     lookup = clean_lookup(spark.createDataFrame(
-        [(1, "1", "G1"), (2, "2", "G2"), (3, "3", "G3")], "seq long, src_id string, dest_id string"))
-    origin = spark.createDataFrame(
-        [(1, "TRUE", "Acme", "a@x.test"), (2, "false", "Globex", "b@x.test"), (3, "TRUE", "Initech", "c@x.test")],
-        "src_employee_id long, is_active string, org_name string, email string")
-    dest = spark.createDataFrame(
-        [("G1", 1, "Batch1_Acme", "a@x.test"), ("G2", 1, "Batch1_Globex", "b@x.test"),
-         ("G9", 0, "Batch1_Hooli", "z@x.test")],
-        "employee_id string, active_flag int, organisation_name string, email_address string")
-    e = apply_mapping(origin, EXAMPLE, "origin", lookup, audit=True)
-    a = apply_mapping(dest, EXAMPLE, "destination", lookup)
-    return reconcile(e, a, EXAMPLE, [audit_name(r) for r in EXAMPLE.rules])
-
-
-def test_end_to_end_example(spark):
-    rec = run_example(spark)
-    got = {r["employee_id"]: r["reconciliation_status"] for r in rec.collect()}
-    assert got == {"G1": "MATCH", "G2": "MISMATCH", "G3": "MISSING_IN_DEST", "G9": "EXTRA_IN_DEST"}
-    card = scorecard(rec, "example").first()
+        [(1, "10", "D-A"), (2, "11", "D-B"), (3, "12", "D-C")], "seq long, old_no string, new_code string"))
+    origin = spark.createDataFrame([(10, "Quay", "true", 400), (11, "Ridge", "no", 250), (12, "Marsh", "1", 90)],
+                                   "`Depot No` int, Label string, `Cold Store` string, Capacity int")
+    dest = spark.createDataFrame([("D-A", "Move7_Quay", 1, 400.0), ("D-B", "Move7_Ridge", 0, 205.0), ("D-X", "Move7_Dune", 0, 10.0)],
+                                 "depot string, label string, cold_store int, pallets double")
+    e = apply_mapping(origin, DEPOTS, "origin", lookup, audit=True)
+    a = apply_mapping(dest, DEPOTS, "destination", lookup)
+    return reconcile(e, a, DEPOTS, [audit_name(r) for r in DEPOTS.rules])
+
+
+def test_all_rules_end_to_end(spark):
+    rec = reconciled_depots(spark)
+    got = {r["depot"]: r["reconciliation_status"] for r in rec.collect()}
+    assert got == {"D-A": "MATCH", "D-B": "MISMATCH", "D-C": "MISSING_IN_DEST", "D-X": "EXTRA_IN_DEST"}
+    card = scorecard(rec, "depots").first()
     assert card["outcome"] == "Failed"
     assert card["verdict"] == "Match: 1 (25.0%), Mismatch: 1, Missing: 1, Extra: 1"
 
