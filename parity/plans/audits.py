@@ -258,7 +258,7 @@ def _run_one(t: Tables, folder: str, name: str, invalid: str | None = None, time
 def run_all(t: Tables, folder: str, datasets: list[str] | None = None, parallel: int = 4, **kw) -> DataFrame:
     """Run every dataset of the mapping table into ``folder``.
 
-    Datasets run concurrently (``parallel`` at a time, each its own Spark
+    Datasets share one resolved lookup and run concurrently (``parallel`` at a time, each its own Spark
     jobs), and one failing dataset never stops the others: its row carries
     the error and null counts.  With ``time_limit`` a dataset that takes longer, in seconds, is
     cancelled and reported the same way.  Each finished dataset adds its scorecard to
@@ -271,6 +271,10 @@ def run_all(t: Tables, folder: str, datasets: list[str] | None = None, parallel:
     todo = [n for n in names if n not in done]
     checks = {r["dataset_name"]: r["error"] for r in validate_mapping(t.mapping)
               .filter(~F.col("valid")).select("dataset_name", "error").collect()}
+    sharing = [n for n in todo if n in PAIRS and n not in checks]
+    lookups = stored_lookups(t, sharing, folder) if len(sharing) > 1 and "resolved" not in kw else {}
+    if lookups:
+        kw["resolved"] = lookups
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         # Tags and pools belong to a thread; the wrapper gives each its own in the JVM too.
         for f in [pool.submit(inheritable_thread_target(spark)(partial(_run_one, t, folder, name, checks.get(name), **kw))) for name in todo]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from parity.operators.lookup import KEY, lookup_state, resolve_states, resolved_table
 from parity.plans import audits
 from parity.sources.tables import Tables
@@ -21,9 +19,11 @@ def test_stored_lookups_are_not_shuffled_again(spark, tiny, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    # Below each join, the branch that scans the lookup has no exchange.
-    scans = re.findall(r"((?:.*\n){6}).*FileScan parquet spark_catalog.default.parity_lookup", plan)
-    assert scans and all("Exchange" not in s.split("SortMergeJoin")[-1].rsplit("+- Sort", 1)[-1] for s in scans)
+    lines = plan.split("\n")
+    scan = next(i for i, line in enumerate(lines) if "parity_lookup" in line and "_lk_value_last" in line)
+    # The lines above the scan are its branch of the join, which begins with a sort.
+    sort = max(i for i in range(scan) if "Sort [_lk_join" in lines[i])
+    assert "Exchange" not in "".join(lines[sort:scan])
     for name in names:
         want, got = (sorted(map(tuple, audits.prepare(t, name, **kw).expected.collect()), key=repr) for kw in ({}, {"resolved": resolved}))
         assert want == got and want
