@@ -103,14 +103,18 @@ def employees_origin(t: Tables, termination_cutoff: str = TERMINATION_CUTOFF,
     app_user table (for example with one micro-batch of a stream).
     """
     u = eligible_users(t, termination_cutoff, created_before, org_unit_ids, users)
-    u = drop_ids(u, "id", excluded_user_ids)
-    return u.select(
+    return employee_fields(drop_ids(u, "id", excluded_user_ids))
+
+
+def employee_fields(users: DataFrame, *more: str) -> DataFrame:
+    """What the employee extract says of each user, and ``more`` of their columns."""
+    return users.select(
         F.col("org_unit_id"),
         F.col("email_address").alias("email"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         F.col("id").alias("employee_id"),
         F.lit(1).cast("bigint").alias("record_count"),
-        F.lit("employee").alias("entity_type"))
+        F.lit("employee").alias("entity_type"), *more)
 
 
 def site_groups(t: Tables) -> DataFrame:

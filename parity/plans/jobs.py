@@ -23,7 +23,7 @@ from parity.operators import report as rp
 from parity.plans import audits
 from parity.plans import diagnostics as dx
 from parity.plans import extracts as x
-from parity.plans import overview
+from parity.plans import overview, repairs
 from parity.session import run_dir
 from parity.sources.files import write_snapshot
 from parity.sources.sorted_files import fetch, write_sorted
@@ -589,3 +589,22 @@ def report_lookup(spark, data_dir, person_ids: list[str] | None = None):
     folder = run_dir(spark, "report_lookup")
     write_sorted(rp.detail(p.reconciled, p.mapping, p.audit_cols), "person_id", folder)
     return fetch(spark, folder, "person_id", person_ids)
+
+
+def repair_plan(spark, data_dir):
+    """For every failed employee the change that repairs it: map, review, update, assign or create."""
+    t = _t(spark, data_dir)
+    p = _employees(spark, data_dir)
+    return repairs.repair_plan(t, p.expected, p.actual, p.mapping)
+
+
+def stale_persons(spark, data_dir):
+    """Mismatched employees, newest versions counting, whom the destination holds in an older version or wrongly."""
+    t = _t(spark, data_dir)
+    deliveries = x.delivered_users(t.app_user, t.user_update)
+    folder = run_dir(spark, "stale_persons")
+    origin = x.employees_origin(t, users=x.newest_users(deliveries))
+    rec = audits.prepare(t, "employees", origin=origin, folder=folder).reconciled
+    rec.filter(F.col("reconciliation_status") == "MISMATCH").write.parquet(f"{folder}/mismatched")
+    mismatched = spark.read.parquet(f"{folder}/mismatched")
+    return repairs.held_versions(mismatched, repairs.mapped_versions(t, deliveries, mismatched))
