@@ -53,8 +53,8 @@ def _plain_number(text: Column) -> Column:
     return F.when(plain == "0", "0").otherwise(F.concat(sign, plain))
 
 
-def canonical(c: Column, dtype: T.DataType) -> Column:
-    """Render ``c`` of type ``dtype`` as canonical text.
+def canonical(c: Column, dtype: T.DataType, decimals: int | None = None) -> Column:
+    """Render ``c`` of type ``dtype`` as canonical text; with ``decimals``, numbers are first rounded to that many places.
 
     * text is unchanged (no trimming, no case change);
     * integers are plain decimal digits;
@@ -68,6 +68,10 @@ def canonical(c: Column, dtype: T.DataType) -> Column:
     """
     if isinstance(dtype, T.StringType):
         return c
+    if decimals is not None and isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        # The shortest text of a number, not its binary value, decides how a half is rounded.
+        rounded = F.round(c.cast("string").try_cast(f"decimal(38,{decimals + 6})"), decimals)
+        return F.coalesce(_plain_number(rounded.cast("string")), canonical(c, dtype))
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("string")
     if isinstance(dtype, T.BooleanType):

@@ -85,7 +85,7 @@ def _resolved(rules: list[ColumnRule], lookup: DataFrame, order_col: str) -> dic
 
 def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame | None = None,
                   audit: bool = False, pad_keys: bool = False,
-                  order_col: str = "seq", resolved: dict[tuple, DataFrame] | None = None) -> DataFrame:
+                  order_col: str = "seq", resolved: dict[tuple, DataFrame] | None = None, decimals: int | None = None) -> DataFrame:
     """Transform ``df`` into the mapping's target names as canonical text.
 
     ``side`` is ``origin`` or ``destination``.  ``lookup`` must be a clean
@@ -96,6 +96,8 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     fills it with empty text; a missing non-key column reads as null.
     ``resolved`` may hold lookups already resolved by :func:`resolutions`
     (for example written once and reused by every micro-batch of a stream).
+    ``decimals`` is the precision of the comparison: fractional numbers are rounded to that many places, so noise
+    beyond them is no difference.  The evidence columns keep the values as they are.
     """
     side = side.lower()
     if side not in SIDES:
@@ -104,17 +106,17 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     cols = folded_columns(df)
     types = {f.name: f.dataType for f in df.schema.fields}
 
-    def raw_text(name: str) -> Column | None:
+    def raw_text(name: str, decimals: int | None = None) -> Column | None:
         actual = cols.get(py_fold_name(name))
         if actual is None:
             return None
-        return canonical(F.col(f"`{actual}`"), types[actual])
+        return canonical(F.col(f"`{actual}`"), types[actual], decimals)
 
     staged: list[Column] = []   # first projection: rule outputs or idmap inputs
     final: list[Column] = []    # after the idmap joins
     joins: list[tuple[str, str, ColumnRule]] = []
     for i, rule in enumerate(mapping.rules):
-        text = raw_text(rule.source if side == "origin" else rule.target)
+        text = raw_text(rule.source if side == "origin" else rule.target, decimals)
         if text is None:
             text = F.lit("" if (rule.is_key and pad_keys) else None).cast("string")
         if not rule.runs_on(side):

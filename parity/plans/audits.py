@@ -90,21 +90,23 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
             destination: DataFrame | None = None, mapping: Mapping | None = None,
-            pad_keys: bool = False, folder: str | None = None, resolved: dict | None = None) -> Prepared:
+            pad_keys: bool = False, folder: str | None = None, resolved: dict | None = None,
+            decimals: int | None = None) -> Prepared:
     """Plan one dataset's reconcile; schemas are checked before any join.
 
     With ``folder`` both mapped sides are written there once (``expected``, ``actual``) and
     the reconcile reads them back: the extraction and id translation run a
     single time, the distinct-key probes scan only the key columns of a
     parquet table, and a lost executor restarts from the written sides.
-    ``resolved`` may hold lookups resolved before (see :func:`stored_lookups`).
+    ``resolved`` may hold lookups resolved before (see :func:`stored_lookups`), and ``decimals`` the precision
+    to compare fractional numbers at.
     """
     mapping = mapping or load_mapping(t.mapping, dataset)
     o, d = sides(t, dataset, origin, destination)
     check_schema(o, mapping, "origin", pad_keys)
     check_schema(d, mapping, "destination", pad_keys)
-    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys, resolved=resolved)
-    a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys, resolved=resolved)
+    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys, resolved=resolved, decimals=decimals)
+    a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys, resolved=resolved, decimals=decimals)
     if folder is not None:
         e, a = _stored(e, f"{folder}/expected"), _stored(a, f"{folder}/actual")
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from parity.operators.lookup import clean_lookup
 from parity.operators.mapping import ColumnRule, Mapping, MappingError
@@ -227,3 +228,16 @@ def test_result_does_not_depend_on_adaptive_execution(spark):
     statuses = Counter((r[0], r[-1]) for r in with_aqe.elements())
     assert statuses[("B", "MISSING_IN_DEST")] == 1 and statuses[(" b", "MISSING_IN_DEST")] == 1
     assert statuses[(None, "MATCH")] == 1 and statuses[(None, "MISMATCH")] == 1
+
+
+def test_rounding_noise_is_no_difference_at_a_precision(spark):
+    left = spark.createDataFrame([("a", 0.1 + 0.2), ("b", 1.005), ("c", 1e20), ("d", float("nan")), ("e", 2.5), ("f", -0.001)], "k string, v double")
+    right = spark.createDataFrame([("a", "0.30"), ("b", "1.010"), ("c", "100000000000000000000.00"), ("d", None), ("e", "2.51"), ("f", "0.00")],
+                                  "k string, v string").select("k", F.col("v").cast("decimal(30,3)"))
+
+    def outcomes(**kw):
+        sides = [apply_mapping(df, simple(), side, **kw) for df, side in ((left, "origin"), (right, "destination"))]
+        return {r["k"]: r["reconciliation_status"] == "MATCH" for r in reconcile(*sides, simple(), []).collect()}
+
+    assert outcomes() == {"a": False, "b": False, "c": True, "d": False, "e": False, "f": False}
+    assert outcomes(decimals=2) == {"a": True, "b": True, "c": True, "d": False, "e": False, "f": True}
