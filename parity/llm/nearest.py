@@ -1,10 +1,11 @@
 """Exact search for the vectors with the largest inner product.
 
 Pivot-table elimination: one more coordinate gives all vectors of a block the same length, so a
-larger inner product means a smaller distance.  The distances of all vectors to some pivots are
-computed once.  By the triangle inequality they bound a vector's distance to a query from
-below; candidates are evaluated in the order of their bounds, until the next bound
-exceeds the distance of the k-th best found.
+larger inner product means a smaller distance.  The distances of a block's vectors to its pivots are
+computed once and written.  By the triangle inequality they bound the distance of a query to the
+vectors around a pivot from below; these cells are evaluated in the order of their bounds, until the next
+bound exceeds the distance of the k-th best found.  Where vectors are so spread that bounds exclude little, the
+work is that of matrix products.
 
 Vectors and queries are dealt into blocks, and every query block meets every
 vector block in a task of its own; a last step merges the best of each.
@@ -16,6 +17,8 @@ smallest vector; ties go to the smaller ``vec_id``.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from parity.llm.shared import written
 
-PIVOTS = 16
+PIVOTS = 64
 BLOCK_VECTORS = 16384
 BLOCK_QUERIES = 1024
 SCALE = 64
@@ -37,45 +40,71 @@ def whole_numbers(vector: Column) -> Column:
 
 
 class PivotTable:
-    """Vectors with their distances to pivots."""
+    """The vectors of a block in cells, one around each pivot, with how near and far a cell is to every pivot.
+
+    One more coordinate gives all vectors the same length; distances are between the lengthened vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids)
-        self.ids, self.vectors = ids[order], vectors[order]
-        squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        self.length = squares.max()  # squared, of every vector with its added coordinate
+        ids, vectors = ids[order], vectors[order]
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        self.length = squares.max()  # squared
         added = np.sqrt(self.length - squares)
-        pivots = np.unique(np.linspace(0, len(ids) - 1, PIVOTS).astype(int))
-        self.pivots = self.vectors[pivots]
-        products = self.vectors @ self.pivots.T + np.outer(added, added[pivots])
-        self.table = np.sqrt(np.maximum(2 * (self.length - products), 0)).T.astype(np.float32)
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best ``(vec_id, score)`` apart from the query's own."""
-        reach = query @ query + self.length
-        to_pivots = np.sqrt(np.maximum(reach - 2 * (self.pivots @ query), 0)).astype(np.float32)
-        bound = np.abs(self.table[0] - to_pivots[0])
-        for row, d in zip(self.table[1:], to_pivots[1:]):
-            np.maximum(bound, np.abs(row - d), out=bound)
-        slack = 1e-5 * np.sqrt(reach) + 1e-3  # rounding of the single-precision table
-        left, step = np.arange(len(bound)), max(1024, 4 * k)
-        taken, scores = np.zeros(0, np.int64), np.zeros(0)
-        while len(left):
-            if len(left) > step:
-                part = np.argpartition(bound[left], step)
-                now, left = left[part[:step]], left[part[step:]]
-            else:
-                now, left = left, left[:0]
-            now = now[self.ids[now] != query_id]
-            taken = np.concatenate([taken, now])
-            scores = np.concatenate([scores, self.vectors[now] @ query])
-            if len(scores) > k:
-                worst = np.partition(scores, len(scores) - k)[len(scores) - k]
-                taken, scores = taken[scores >= worst], scores[scores >= worst]
-                left = left[bound[left] <= np.sqrt(max(reach - 2 * worst, 0)) + slack]
-            step *= 8
-        order = np.lexsort((self.ids[taken], -scores))[:k]
-        return [(int(self.ids[taken[i]]), int(scores[i])) for i in order]
+        chosen = np.unique(np.linspace(0, len(ids) - 1, PIVOTS).astype(int))
+        self.pivots, self.added = vectors[chosen], added[chosen]
+        products = vectors @ self.pivots.T + np.outer(added, self.added)
+        distance = np.sqrt(np.maximum(2 * (self.length - products), 0))
+        cell = distance.argmin(axis=1)
+        order = np.argsort(cell, kind="stable")
+        starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.starts = np.append(starts, len(ids))
+        self.near = np.minimum.reduceat(distance[order], starts)
+        self.far = np.maximum.reduceat(distance[order], starts)
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best vectors of every query apart from its own, as places of queries, ids and scores.
+
+        Every query visits the cells in the order of their bounds; queries that visit a cell in the same
+        round are multiplied with it at once.  It stops when the next bound exceeds its ``k``-th best distance."""
+        reach = np.einsum("ij,ij->i", queries, queries) + self.length
+        to_pivots = np.sqrt(np.maximum(reach[:, None] - 2 * queries @ self.pivots.T, 0))
+        bound = np.zeros((len(queries), len(self.near)))
+        for p, d in enumerate(to_pivots.T):
+            np.maximum(bound, self.near[:, p] - d[:, None], out=bound)
+            np.maximum(bound, d[:, None] - self.far[:, p], out=bound)
+        order = np.argsort(bound, axis=1, kind="stable")
+        slack = 1e-9 * np.sqrt(reach) + 1e-6  # rounding of the distances
+        worst = np.full(len(queries), -np.inf)
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        at, width = 0, 1
+        while at < order.shape[1]:
+            cells = order[:, at:at + width]
+            limit = np.sqrt(np.maximum(reach - 2 * worst, 0)) + slack
+            open_ = np.take_along_axis(bound, cells, axis=1) <= limit[:, None]
+            if not open_.any():
+                break
+            parts = [found]
+            for cell in np.unique(cells[open_]):
+                asking = np.flatnonzero((open_ & (cells == cell)).any(axis=1))
+                span = slice(self.starts[cell], self.starts[cell + 1])
+                scores = queries[asking] @ self.vectors[span].T
+                q, v = np.nonzero((scores >= worst[asking, None]) & (self.ids[span] != query_ids[asking, None]))
+                parts.append([asking[q], self.ids[span][v], scores[q, v]])
+            found, worst = _leading([np.concatenate(c) for c in zip(*parts)], len(queries), k)
+            at, width = at + width, width * 2
+        return found[0], found[1], found[2].astype(np.int64)
+
+
+def _leading(found: list[np.ndarray], queries: int, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``k`` best of every query, and each one's ``k``-th best score (none: minus infinity)."""
+    order = np.lexsort((found[1], -found[2], found[0]))
+    found = [c[order] for c in found]
+    place = np.arange(len(order)) - np.searchsorted(found[0], found[0])
+    worst = np.full(queries, -np.inf)
+    last = place == k - 1
+    worst[found[0][last]] = found[2][last]
+    return [c[place < k] for c in found], worst
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +124,29 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     queries = usable.filter(is_query)
     n_v, n_q = usable.count() // BLOCK_VECTORS + 1, queries.count() // BLOCK_QUERIES + 1
 
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return df.select("vec_id", "v", F.size("v").alias("dimension"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+    def dealt(df: DataFrame, blocks: int) -> DataFrame:
+        return df.withColumn("dimension", F.size("v")).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+
+    def index(block: pa.Table) -> pa.Table:
+        return pa.table({"dimension": block.column("dimension")[:1], "vb": block.column("block")[:1],
+                         "pivots": pa.array([pickle.dumps(PivotTable(*_matrix(block)))], pa.binary())})
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
-        rows: list[tuple[int, int, int]] = []
+        columns = [np.zeros(0, np.int64)] * 3
         if a.num_rows and b.num_rows:
-            table = PivotTable(*_matrix(a))
-            rows = [(int(q), i, s) for q, v in zip(*_matrix(b)) for i, s in table.best(q, v, k)]
-        columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+            ids, queries = _matrix(b)
+            place, *found = pickle.loads(a.column("pivots")[0].as_py()).best(ids, queries, k)
+            columns = [ids[place], *found]
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+
+    def met(df: DataFrame, other: str, blocks: int) -> DataFrame:
+        return df.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     keys = ["dimension", "vb", "qb"]
-    found = (dealt(usable, "vb", n_v, "qb", n_q).groupBy(*keys)
-             .cogroup(dealt(queries, "qb", n_q, "vb", n_v).groupBy(*keys))
+    tables = written(dealt(usable, n_v).groupBy("dimension", "block")
+                     .applyInArrow(index, "dimension int, vb long, pivots binary"), "pivot-tables")
+    found = (met(tables, "qb", n_q).groupBy(*keys)
+             .cogroup(met(dealt(queries, n_q).withColumnRenamed("block", "qb"), "vb", n_v).groupBy(*keys))
              .applyInArrow(search, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
