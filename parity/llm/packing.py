@@ -111,16 +111,15 @@ def packed_texts(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Of rows that share both ``doc_id`` and text one is packed.
     """
-    keyed = (documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
-             .withColumn("_key", document_key()))
-    sizes = (keyed.groupBy("_key").agg(F.min(F.struct(F.xxhash64("source").alias("source"), F.length("text").alias("size")))
-                                       .alias("d"))
-             .select(F.col("_key.id").alias("doc_id"), F.col("_key.hash").alias("cluster"), "d.*"))
-    placed = (place(sizes, documents.count(), capacity)
-              .groupBy(F.struct(F.col("doc_id").alias("id"), F.col("cluster").alias("hash")).alias("_key"))
+    documents = documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    keyed = documents.select(*document_key(), "*")
+    sizes = (keyed.groupBy("id", "hash").agg(F.min(F.struct(F.xxhash64("source").alias("source"), F.length("text").alias("size")))
+                                             .alias("d"))
+             .select(F.col("id").alias("doc_id"), F.col("hash").alias("cluster"), "d.*"))
+    placed = (place(sizes, documents.count(), capacity).groupBy(F.col("doc_id").alias("id"), F.col("cluster").alias("hash"))
               .agg(F.collect_list(F.struct("sequence_id", "position", "start", "length")).alias("pieces")))
     # The join and the choice of one row need rows of one key together, so the texts are shuffled once.
-    whole = (keyed.join(placed, "_key").groupBy("_key")
+    whole = (keyed.join(placed, ["id", "hash"]).groupBy("id", "hash")
              .agg(F.min(F.struct("doc_id", "text", "pieces")).alias("d")).select("d.*"))
     return (whole.select("doc_id", "text", F.inline("pieces"))
             .select("sequence_id", "position", "doc_id", "start", "length",

@@ -24,10 +24,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def document_key() -> Column:
-    """A join key that is never null, of ``doc_id`` and a hash of ``text``: only rows with the
-    same id, or none, and the same text share it."""
-    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("hash"))
+def document_key() -> list[Column]:
+    """Join columns ``id, hash`` that are never null, of ``doc_id`` and ``text``: only rows with the
+    same id, or none, and the same text share them.
+
+    Plain columns let a join and the grouping after it use one shuffle; with a struct Spark shuffles twice."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("hash")]
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

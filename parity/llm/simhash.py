@@ -99,13 +99,13 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     def make():
         return lambda ids, hashes, texts: [ids, hashes, [fingerprint(t) for t in texts]]
-    keyed = documents.select(document_key().alias("_key"), F.col("text").cast("binary").alias("text"))
-    prints = map_rows(keyed.select("_key.id", "_key.hash", "text"), make, "id long, hash long, bits long")
+    prints = map_rows(documents.select(*document_key(), F.col("text").cast("binary")), make, "id long, hash long, bits long")
     distinct = written(prints.groupBy("bits").agg(F.min(F.struct(
         (F.col("id") == -2**63).alias("unnamed"), "id", "hash")).alias("best")), "simhash-distinct")
     labels = link_components(fingerprint_links(distinct.select("bits", F.col("bits").alias("first"))), "a", "b")
     kept = (distinct.join(labels, F.col("bits") == F.col("node"), "left")
             .groupBy(F.coalesce("component", "bits")).agg(F.min("best").alias("best"))
-            .select(F.struct("best.id", "best.hash").alias("_key")))
+            .select("best.id", "best.hash"))
     # Both steps need rows of one key together, so the texts are shuffled once.
-    return documents.withColumn("_key", document_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    rows = documents.select(*document_key(), F.struct("*").alias("row"))
+    return rows.join(kept, ["id", "hash"], "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
