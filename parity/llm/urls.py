@@ -2,7 +2,9 @@
 
 Rules decide first.  A URL that no rule fits is blocked when its canonical form is
 on the list: a blocked Bloom filter passes possible hits, and an exact hash join
-removes the false positives.  Everything runs in Spark's own functions.
+removes the false positives.  The filter goes to the pages, so only possible hits are shuffled;
+one of over ``BROADCAST_BLOCKS`` blocks is too large for that and is joined by a shuffle.
+Everything runs in Spark's own functions.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path,
 fits no rule and is allowed; null list entries are ignored; repeated rows are each
@@ -20,6 +22,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 BITS_PER_URL = 16
 WORDS = 4  # 64-bit words of a filter block; every URL sets one bit in each
+BROADCAST_BLOCKS = 1_000_000  # 40 MB, for 16 million listed addresses
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,12 @@ def judge_urls(pages: DataFrame, listed_urls: DataFrame, rules: tuple[Rule, ...]
     possible = F.lit(True)
     for i, m in enumerate(_masks(F.col("canonical"))):
         possible = possible & (F.coalesce(F.col(f"w{i}"), F.lit(0)).bitwiseAND(m) == m)
-    screened = (ruled.join(bloom_filter(listed, blocks), "block", "left")
+    filter_ = bloom_filter(listed, blocks)
+    screened = (ruled.join(filter_.hint("broadcast") if blocks <= BROADCAST_BLOCKS else filter_, "block", "left")
                 .select("page_id", "host", "path", "rule", "ruled", "canonical",
                         (possible & F.col("ruled").isNull()).alias("possible")))
-    exact = listed.select("canonical", F.lit(True).alias("possible"), F.lit(True).alias("listed")).hint("shuffle_hash")
-    return (screened.join(exact, ["canonical", "possible"], "left")
-            .select("page_id", "host", "path", "rule",
-                    F.coalesce("ruled", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict")))
+    exact = listed.select("canonical", F.lit("block").alias("listed")).hint("shuffle_hash")
+    hits = screened.filter("possible").join(exact, "canonical", "left").withColumn("verdict", F.coalesce("listed", F.lit("allow")))
+    others = screened.filter("NOT possible").withColumn("verdict", F.coalesce("ruled", F.lit("allow")))
+    columns = ["page_id", "host", "path", "rule", "verdict"]
+    return hits.select(columns).unionByName(others.select(columns))
