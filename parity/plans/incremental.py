@@ -20,6 +20,8 @@ Readers follow ``state``, so a run that stopped midway leaves nothing that count
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -95,6 +97,12 @@ def _match(df: DataFrame, keys: list[str], touched: DataFrame, how: str) -> Data
     return df.join(touched, reduce(and_, [df[k].eqNullSafe(touched[f"_k{i}"]) for i, k in enumerate(keys)]), how)
 
 
+def _together(*writes: Callable) -> list:
+    """Run independent writes at the same time; returns their results in order."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        return [f.result() for f in [pool.submit(w) for w in writes]]
+
+
 def _marked(live: DataFrame, gone: DataFrame) -> DataFrame:
     return live.withColumn("_deleted", F.lit(False)).unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
 
@@ -114,8 +122,9 @@ def run(t: Tables, store: str, until: str | None = None, buckets: int = BUCKETS)
     def key_cols(df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)])
 
-    new_e = stored(apply_mapping(x.employees_origin(t, users=users), s.mapping, "origin", t.lookup, audit=True), "changed_origin")
-    new_a = stored(apply_mapping(x.employees_destination(t, persons=persons), s.mapping, "destination", t.lookup), "changed_destination")
+    new_e, new_a = _together(
+        lambda: stored(apply_mapping(x.employees_origin(t, users=users), s.mapping, "origin", t.lookup, audit=True), "changed_origin"),
+        lambda: stored(apply_mapping(x.employees_destination(t, persons=persons), s.mapping, "destination", t.lookup), "changed_destination"))
     changed = users.select(F.col("id").cast("string").alias(employee)).distinct()
     changed_persons = persons.select(F.col("person_id").alias("_k0")).distinct()
     touched = key_cols(new_e).unionByName(changed_persons)
@@ -127,9 +136,9 @@ def run(t: Tables, store: str, until: str | None = None, buckets: int = BUCKETS)
     touched = stored(touched.distinct(), "touched")
 
     left = before if before is not None else new_e.select(*keys, employee).limit(0)
-    s.expected.append(_marked(new_e, left), version)
-    s.actual.append(_marked(new_a, _match(changed_persons, ["_k0"], key_cols(new_a).distinct(), "left_anti").toDF(*keys)), version)
-    s.keys.append(_marked(new_e.select(*keys, employee), changed.join(new_e.select(employee), employee, "left_anti")), version)
+    gone = _match(changed_persons, ["_k0"], key_cols(new_a).distinct(), "left_anti").toDF(*keys)
+    _together(lambda: s.expected.append(_marked(new_e, left), version), lambda: s.actual.append(_marked(new_a, gone), version),
+              lambda: s.keys.append(_marked(new_e.select(*keys, employee), changed.join(new_e.select(employee), employee, "left_anti")), version))
 
     versions, near = s.versions + [version], s.results.touched(touched, [f"_k{i}" for i in range(len(keys))])
     rec = stored(reconcile(_match(s.expected.current(versions, near), keys, touched, "left_semi"),

@@ -30,9 +30,13 @@ def test_extract_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<id:bigint,group_id:bigint,name:string,short_code:string" in stext
 
 
-def test_summary_shuffles_only_the_status(spark, sf001):
+def test_summary_joins_nothing_and_counts_before_each_shuffle(spark, sf001):
     text = plan_text(jobs.status_summary(spark, sf001))
-    assert "partial_count" in text
+    assert "Join" not in text
+    lines = text.split("\n")
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line]
+    # Only the totals per key, already counted, are gathered without a further count.
+    assert len(shuffles) == 4 and sum("partial_" not in lines[i + 1] for i in shuffles) == 1
 
 
 def test_reconcile_avoids_the_unsplittable_full_outer_join(spark, sf001):
