@@ -158,5 +158,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark passage, each judged by its own text."""
     text_id = F.xxhash64("text", "doc_id")
     ids = written(contaminated(documents.select(text_id.alias("doc_id"), "text"), benchmark)
-                  .select(F.col("doc_id").alias("_id")).distinct(), "contaminated")
-    return documents.join(broadcast_if_small(ids), text_id == F.col("_id"), "left_anti")
+                  .select(F.col("doc_id").alias("id")).distinct(), "contaminated")
+    rows = documents.select(text_id.alias("id"), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(ids), "id", "left_anti").select("row.*")

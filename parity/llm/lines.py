@@ -306,7 +306,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     left = F.when(F.size("kept") == F.size(lines), F.col("text")).otherwise(
         F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n"))
-    joined = documents.join(kept, _same_document(F.xxhash64("text")))
-    return (joined.withColumn("_left", left)
-            .filter(F.col("text").isNull() | (F.trim("text") == "") | (F.trim("_left") != ""))
-            .select(*[F.col("_left").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]))
+    others = [c for c in documents.columns if c != "text"]
+    rows = documents.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("_row"))
+    joined = rows.join(kept, _same_document(F.xxhash64("text"))).withColumn("_left", left)
+    return (joined.filter(F.col("text").isNull() | (F.trim("text") == "") | (F.trim("_left") != ""))
+            .select(*[F.col("_left").alias("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in documents.columns]))

@@ -83,9 +83,10 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = SHINGLE
     the smallest ``doc_id`` reachable over links."""
     prints = written(fingerprints(documents, shingle_words), "simhash")
     distinct = written(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    labels = link_components(fingerprint_links(distinct), "a", "b")
-    component = (distinct.join(labels, F.col("first") == F.col("node"), "left")
-                 .select("bits", F.coalesce("component", "first").alias("component_id")))
+    # Fingerprints are the nodes, so a text whose rows have no id still links others.
+    labels = link_components(fingerprint_links(distinct.select("bits", F.col("bits").alias("first"))), "a", "b")
+    members = distinct.join(labels, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("group"))
+    component = members.join(members.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("bits", "component_id")
     return prints.join(component, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
