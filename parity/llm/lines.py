@@ -1,154 +1,147 @@
-"""Remove repeated lines from a corpus, also those that differ by a few characters.
-
-Two lines are linked when few insertions, deletions or substitutions of characters turn one
-into the other: up to 5% of the length of the shorter line, and ``MAX_EDITS`` for short ones.
-A line is found by its anchors, the stretches of a fixed number of characters whose hash lies below
-a threshold.  The threshold is raised until more anchors than allowed edits lie clear of
-each other, so one of them survives in every linked line; of two linked lines, the
-one with the higher threshold has that stretch among its anchors too.
-Candidates that share an anchor are then verified with a banded
-bit-parallel edit distance.  Links chain into classes; the first line of a class, in
-order of ``doc_id`` and position, stays, and the others go.
-
-Defined cases: null text is empty text; blank lines separate paragraphs and always stay;
-lines under ``MIN_NEAR_CHARS`` characters, where two edits make another line,
-are repeated only if equal; rows that share both ``doc_id`` and text count as one document;
-extra columns are carried along.
+"""Remove repeated lines from a corpus, also those in which a few words differ.
+
+Two lines of at least ``MIN_WORDS`` words are linked when few words need to be inserted, deleted
+or replaced to turn one into the other: ``edit_budget`` of the shorter line, about one in eight.
+The join is exact.  A line is split into one segment more than edits are allowed, so that one
+segment at least stands unchanged, and near its old place, in every linked line:
+
+* A line with room for one edit has two halves.  Lines look up the halves that a line as long as
+  they are, or one word shorter, would have.
+* All segments of a longer line hold at least ``SEGMENT`` words.  A segment is indexed by the
+  ``SHINGLE`` words in it with the smallest hash, and lines look up the smallest of every stretch of
+  ``SEGMENT`` words; the stretch that equals the segment has the same smallest.
+
+Lines that meet at a key are compared by length, place and a sketch of their words, and then
+verified with a banded bit-parallel edit distance.  Large groups of copies never become pairs: each line
+is first compared with its neighbour at every key, and later only with lines that are
+not yet in its class.  Links chain into classes; the first line of a class, in order of
+``doc_id`` and position, stays, and the others go.
+
+Defined cases: null text is empty text; blank lines separate paragraphs and always stay; words are
+separated by spaces, however many; lines of fewer words are repeated only if equal, since one other word makes
+another line; rows that share both ``doc_id`` and text count as one document; extra columns are carried along.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parity.llm.shared import broadcast_if_small, map_rows, written
 from parity.operators.graph import link_components
 
-MAX_EDITS = 2
-CHARS_PER_EDIT = 20
-MIN_NEAR_CHARS = 20
-# Characters of an anchor, and the shortest and longest lines that have such anchors.  Lines that
-# may be linked share a kind, and have room for more anchors of it than allowed edits.
-_ANCHORS = [(6, MIN_NEAR_CHARS, 37), (12, 36, 1 << 40)]
-_THRESHOLDS = [int(share * 2**63) - 1 for share in (
-    0.08, 0.1, 0.12, 0.14, 0.17, 0.2, 0.25, 0.3, 0.4, 0.6, 1, 1.02, 1.05, 1.1, 1.2, 1.4, 2)]
-_SAMPLE_LINES, _MARKS, _COMMON_FROM = 10_000, 1 << 23, 3
-_BUCKETS = 4096
-_ENTRY = np.dtype([("key", "<u4"), ("size", "<u2"), ("first", "<u2"), ("last", "<u2"), ("id", "<i8")])
+MIN_WORDS = 8
+SEGMENT = 8
+SHINGLE = 4
+# Lines from this length on may differ in more than one word.
+_LONG = 3 * SEGMENT
 _CHUNK_CHARS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC2B2AE3D27D4EB4F)
+# An index entry's length, place and sketch share one number.  The highest length and place mean "any".
+_SKETCH_BITS, _ANY = 39, 4095
 
 
-def edit_budget(size: np.ndarray) -> np.ndarray:
-    """The edits allowed between a line of ``size`` characters and a line at least as long."""
-    return np.maximum(MAX_EDITS, size // CHARS_PER_EDIT)
+def edit_budget(words: int) -> int:
+    """The words that may differ between a line of ``words`` words and one at least as long."""
+    return max(1, words // SEGMENT - 1)
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(n, _BASE, dtype=np.uint64)
-    down = np.full(n, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-def stretches(lines: pa.Array, width: int, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Hashes of the ``width`` characters from every place of the joined lines on.
-
-    They are differences of one running polynomial hash.
-    """
-    chars = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    if len(chars) >= len(powers[0]):
-        powers = _powers(len(chars) + 1)
-    up, down = powers
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * up[:len(chars)])])
-    h = (running[width:] - running[:-width]) * down[:len(chars) - width + 1]
+def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(33))) * _M1
     h = (h ^ (h >> np.uint64(29))) * _M2
     return h ^ (h >> np.uint64(32))
 
 
-def common_stretches(lines: pa.Array, width: int) -> np.ndarray:
-    """Marks the hashes that occur again and again in a sample of lines."""
-    h = stretches(lines, width, _powers(_CHUNK_CHARS + 1)) if len(lines) else np.zeros(0, np.uint64)
-    return np.bincount((h % np.uint64(_MARKS)).astype(np.int64), minlength=_MARKS) >= _COMMON_FROM
-
-
-def anchors(lines: pa.Array, width: int, common: np.ndarray,
-            powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``hash, line, first, last`` of the anchors of ``width`` characters: the place of the line in
-    ``lines``, and the first and last place of the anchor in the line.
-
-    Hashes marked in ``common`` come after all others, so they are anchors only of lines that
-    have little else.
-    """
-    size = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
-    end = np.cumsum(size)
-    h = stretches(lines, width, powers)
-    h = h >> np.uint64(1) | common[h % np.uint64(_MARKS)].astype(np.uint64) << np.uint64(63)
-    inside = np.ones(len(h), dtype=bool)
-    for back in range(1, width):
-        inside[end[:-1] - back] = False
-    open_lines, wanted = np.ones(len(size), dtype=bool), edit_budget(size) + 1
-    places, owners = [], []
-    for threshold in _THRESHOLDS:
-        at = np.flatnonzero((h <= np.uint64(threshold)) & inside)
-        line = np.searchsorted(end, at, side="right")
-        following = np.searchsorted(at, at + width)
-        # Step through all lines at once, from each anchor to the next one clear of it.
-        todo = np.flatnonzero(open_lines)
-        here = np.searchsorted(line, todo)
-        clear = 0
-        done = np.zeros(len(size), dtype=bool)
-        while len(todo):
-            found = here < len(at)
-            found[found] = line[here[found]] == todo[found]
-            todo, here = todo[found], following[here[found]]
-            clear += 1
-            enough = wanted[todo] <= clear
-            done[todo[enough]] = True
-            todo, here = todo[~enough], here[~enough]
-        chosen = done[line]
-        places.append(at[chosen])
-        owners.append(line[chosen])
-        open_lines &= ~done
-        if not open_lines.any():
-            break
-        inside &= np.repeat(open_lines, size)[:len(h)]
-    at, line = np.concatenate(places), np.concatenate(owners)
-    order = np.lexsort((at, line, h[at]))
-    at, line = at[order], line[order]
-    new = np.flatnonzero(np.diff(h[at]).astype(bool) | np.diff(line).astype(bool)) + 1
-    first, last = np.append(0, new), np.append(new, len(at)) - 1
-    start = end[line[first]] - size[line[first]]
-    return h[at[first]], line[first], at[first] - start, at[last] - start
-
-
-def sharing_pairs(entries: np.ndarray) -> np.ndarray:
-    """Pairs of ids, the smaller first, that share a key at places and with sizes that allow a link."""
-    entries = entries[np.lexsort((entries["id"], entries["size"], entries["key"]))]
-    entries = entries[np.append(True, entries[1:] != entries[:-1])[:len(entries)]]
-    key, ids = entries["key"], entries["id"]
-    size, first, last = (entries[c].astype(np.int64) for c in ("size", "first", "last"))
-    at, ahead, pairs = np.arange(len(entries)), 1, [np.zeros((0, 2), np.int64)]
-    while len(at):
-        at = at[at + ahead < len(entries)]
-        other, budget = at + ahead, edit_budget(size[at])
-        near = (key[other] == key[at]) & (size[other] - size[at] <= budget)
-        at, other, budget = at[near], other[near], budget[near]
-        meet = (first[other] - last[at] <= budget) & (first[at] - last[other] <= budget) & (ids[at] != ids[other])
-        pairs.append(np.sort(np.stack([ids[at[meet]], ids[other[meet]]], axis=1), axis=1))
-        ahead += 1
-    return np.concatenate(pairs)
-
-
-def edit_distance(a: str, b: str, limit: int) -> int | None:
-    """Edit distance of two texts, or None beyond ``limit``.
+class RangeHashes:
+    """Hashes of any stretches of a sequence, as differences of one running polynomial."""
+
+    _up = _down = np.ones(1, np.uint64)
+
+    def __init__(self, values: np.ndarray):
+        if len(values) >= len(self._up):
+            for name, base in (("_up", _BASE), ("_down", pow(_BASE, -1, 1 << 64))):
+                powers = np.full(max(len(values), _CHUNK_CHARS) + 1, base, dtype=np.uint64)
+                powers[0] = 1
+                setattr(RangeHashes, name, np.cumprod(powers))
+        self._running = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((values + np.uint64(1)) * self._up[:len(values)], out=self._running[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _mixed((self._running[end] - self._running[start]) * self._down[start])
+
+
+def index_entries(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key, line, info`` of all keys under which the lines are found, once per line and key."""
+    chars = np.frombuffer("".join(f"{line}\n" for line in lines).encode("utf-32-le"), dtype="<u4")
+    gap = (chars == 32) | (chars == 10)
+    edge = np.flatnonzero(np.diff(gap, prepend=True))
+    start, end = edge[::2], edge[1::2]
+    word = RangeHashes(chars)(start, end)
+    first = np.searchsorted(start, np.append(0, np.flatnonzero(chars == 10)))
+    size = np.diff(first)
+    first = first[:-1]
+    stretch = RangeHashes(word)
+    sketch = np.zeros(len(size), np.int64)
+    filled = np.flatnonzero(size)
+    if len(filled):
+        bits = np.int64(1) << (word % np.uint64(_SKETCH_BITS)).astype(np.int64)
+        sketch[filled] = np.bitwise_xor.reduceat(bits, first[filled])
+    keys, owners, places = [], [], []
+    for shorter in (0, 1):
+        line = np.flatnonzero((size - shorter >= MIN_WORDS) & (size - shorter < _LONG))
+        length = size[line] - shorter
+        a, z, half = first[line], first[line] + size[line], length // 2
+        for side, (s, e) in enumerate(((a, a + half), (z - length + half, z))):
+            keys.append(_mixed(stretch(s, e) + (2 * length + side).astype(np.uint64)))
+            owners.append(line)
+            places.append(np.full(len(line), _ANY))
+    owner = np.repeat(np.arange(len(size)), size)
+    if len(word) >= SEGMENT:
+        at = np.arange(len(word) - SHINGLE + 1)
+        h = stretch(at, at + SHINGLE)
+        stretches = len(word) - SEGMENT + 1
+        least, where = h[:stretches].copy(), np.zeros(stretches, np.int64)
+        for ahead in range(1, SEGMENT - SHINGLE + 1):
+            lower = h[ahead:ahead + stretches] < least
+            least[lower], where[lower] = h[ahead:ahead + stretches][lower], ahead
+        inside = (owner[:stretches] == owner[SEGMENT - 1:]) & (size[owner[:stretches]] >= _LONG)
+        chosen = np.zeros(len(h), dtype=bool)
+        chosen[(at[:stretches] + where)[inside]] = True
+        at = np.flatnonzero(chosen)
+        keys.append(h[at])
+        owners.append(owner[at])
+        places.append(at - first[owner[at]])
+    key, line, place = np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
+    order = np.lexsort((key, line))
+    key, line, place = key[order], line[order], np.minimum(place[order], _ANY)
+    new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(key)]
+    place[:-1][~new[1:]] = _ANY  # a key that a line has in several places
+    place[1:][~new[1:]] = _ANY
+    key, line, place = key[new], line[new], place[new]
+    info = np.minimum(size[line], _ANY) << 51 | place << _SKETCH_BITS | sketch[line]
+    return key.view(np.int64), line, info
+
+
+def may_link(a: Column, b: Column) -> Column:
+    """Whether two index entries allow their lines to be linked, by length, place and sketch."""
+    size_a, size_b = F.shiftrightunsigned(a, 51), F.shiftrightunsigned(b, 51)
+    place_a, place_b = (F.shiftrightunsigned(x, _SKETCH_BITS).bitwiseAND(_ANY) for x in (a, b))
+    shorter = F.least(size_a, size_b)
+    budget = F.greatest(F.lit(1), F.floor(shorter / SEGMENT) - 1)
+    # An edit changes at most two bits of a sketch.
+    changed = F.bit_count(a.bitwiseXOR(b).bitwiseAND((1 << _SKETCH_BITS) - 1))
+    return (shorter == _ANY) | ((F.abs(size_a - size_b) <= budget) & (changed <= 2 * budget) & (
+        (place_a == _ANY) | (place_b == _ANY) | (F.abs(place_a - place_b) <= budget)))
+
+
+def edit_distance(a: Sequence, b: Sequence, limit: int) -> int | None:
+    """Edit distance of two sequences, or None beyond ``limit``.
 
     After common ends are cut off, one machine word per error count holds which
     of the ``2 * limit + 1`` diagonals can be reached.
@@ -182,89 +175,72 @@ def edit_distance(a: str, b: str, limit: int) -> int | None:
     return next((d for d, r in enumerate(reach) if r & end), None)
 
 
-def any_distance(a: str, b: str) -> int:
-    """Edit distance of two texts, however large.
-
-    Whole columns of the table are held as two numbers, whose bits tell where it rises and falls.
-    """
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    mask = (1 << len(a)) - 1
-    top, rises, falls, edits = 1 << len(a) >> 1, mask, 0, len(a)
-    for c in b:
-        match = places.get(c, 0)
-        across = ((match & rises) + rises ^ rises | match) & mask
-        up, down = falls | mask ^ (across | rises), rises & across
-        edits += bool(up & top) - bool(down & top)
-        up, down, match = (up << 1 | 1) & mask, down << 1 & mask, match | falls
-        rises, falls = down | mask ^ (match | up), up & match
-    return edits if a else len(b)
-
-
 def linked(a: str, b: str) -> bool:
     """Whether two lines are within the edits that their length allows."""
-    limit = int(edit_budget(min(len(a), len(b))))
-    if limit > MAX_EDITS:
-        # An edit changes the counts of two ASCII characters by one at most.
-        x, y = (np.bincount(np.frombuffer(t.encode(), np.uint8), minlength=256)[:128] for t in (a, b))
-        if np.abs(x - y).sum() > 2 * limit:
-            return False
-    return edit_distance(a, b, MAX_EDITS) is not None or limit > MAX_EDITS and any_distance(a, b) <= limit
+    s, t = ([word for word in line.split(" ") if word] for line in (a, b))
+    shorter = min(len(s), len(t))
+    limit = edit_budget(shorter)
+    if shorter < MIN_WORDS or abs(len(s) - len(t)) > limit:
+        return False
+    x, y = Counter(s), Counter(t)
+    if max((x - y).total(), (y - x).total()) > limit:
+        return False
+    # Most linked lines differ little, and a narrow band tells so at once.
+    return edit_distance(s, t, min(limit, 4)) is not None or limit > 4 and edit_distance(s, t, limit) is not None
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, job: str) -> DataFrame:
+    """The pairs ``a, b`` of ids whose lines are linked."""
+    pairs = written(pairs, f"{job}-pairs")
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{job}-ids")
+    texts = written(lines.join(broadcast_if_small(wanted), "id", "left_semi")
+                    .groupBy("id").agg(F.min("line").alias("line")), f"{job}-texts")
+
+    def make():
+        return lambda a, b, s, t: [a, b, [linked(x, y) for x, y in zip(s, t)]]
+    both = (pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b").select("a", "b", "s", "t"))
+    return written(map_rows(both, make, "a long, b long, linked boolean").filter("linked").select("a", "b"), f"{job}-links")
 
 
 def near_line_links(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between the ids of different lines (``id, line``) that differ by few edits."""
-    long_enough = lines.filter(F.length("line") >= MIN_NEAR_CHARS).select("id", "line")
+    """Links ``a, b`` between ids of different lines (``id, line``) that differ by few words.
 
-    # The smallest hashes are a random sample; it decides how fast links are found, not which.
-    sample = pa.array([r["line"] for r in long_enough.orderBy("id").limit(_SAMPLE_LINES).collect()], pa.string())
-    common = long_enough.sparkSession.sparkContext.broadcast(
-        {width: np.packbits(common_stretches(sample, width)) for width, _, _ in _ANCHORS})
+    They connect all lines of a class; links within a class that are not needed for that are left out.
+    """
+    lines = lines.select("id", "line")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = _powers(_CHUNK_CHARS + 1)
-        marks = {width: np.unpackbits(m).astype(bool) for width, m in common.value.items()}
         for batch in batches:
-            all_ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            all_text = batch.column(1).take(pa.array(first))
-            all_sizes = pc.utf8_length(all_text).to_numpy(zero_copy_only=False).astype(np.int64)
-            for width, shortest, longest in _ANCHORS:
-                fit = np.flatnonzero((all_sizes >= shortest) & (all_sizes <= longest))
-                ids, text, sizes = all_ids[fit], all_text.take(pa.array(fit)), all_sizes[fit]
-                ends, at = np.cumsum(sizes), 0
-                while at < len(ids):
-                    done = ends[at - 1] if at else 0
-                    to = max(at + 1, int(np.searchsorted(ends, done + _CHUNK_CHARS, side="right")))
-                    h, line, first_at, last_at = anchors(text.slice(at, to - at), width, marks[width], powers)
-                    bucket = (h % np.uint64(_BUCKETS)).astype(np.int32)
-                    order = np.argsort(bucket, kind="stable")
-                    entries = np.zeros(len(h), _ENTRY)
-                    entries["key"] = (h[order] // np.uint64(_BUCKETS)).astype(np.uint32)
-                    entries["size"] = np.minimum(sizes[at:to][line[order]], 65535)
-                    entries["first"], entries["last"] = (np.minimum(x[order], 65535) for x in (first_at, last_at))
-                    entries["id"] = ids[at:to][line[order]]
-                    buckets, start = np.unique(bucket[order], return_index=True)
-                    parts = [e.tobytes() for e in np.split(entries, start[1:])]
-                    yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(parts, pa.binary())],
-                                                     names=["bucket", "entries"])
-                    at = to
-
-    def pair(group: pa.Table) -> pa.Table:
-        pairs = sharing_pairs(np.frombuffer(b"".join(group.column("entries").to_pylist()), _ENTRY))
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    pairs = written(long_enough.mapInArrow(index, "bucket int, entries binary")
-                    .groupBy("bucket").applyInArrow(pair, "a long, b long").distinct(), "line-pairs")
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
-    texts = written(lines.join(broadcast_if_small(wanted), "id", "left_semi").select("id", "line")
-                    .groupBy("id").agg(F.min("line").alias("line")), "line-texts")
-
-    def make():
-        return lambda a, b, s, t: [a, b, [linked(x, y) for x, y in zip(s, t)]]
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("s")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("t")), "b").select("a", "b", "s", "t"))
-    return map_rows(both, make, "a long, b long, linked boolean").filter("linked").select("a", "b")
+            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            texts = batch.column(1).take(pa.array(first)).to_pylist()
+            ends, at = np.cumsum([len(t) + 1 for t in texts]), 0
+            while at < len(ids):
+                done = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, done + _CHUNK_CHARS, side="right")))
+                key, line, info = index_entries(texts[at:to])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[at:to][line]), pa.array(info)],
+                                                 names=["key", "id", "info"])
+                at = to
+
+    entries = lines.mapInArrow(index, "key long, id long, info long")
+    alike = Window.partitionBy("key").orderBy("info", "id")
+    before, after = F.lag("id").over(alike), F.lead("id").over(alike)
+    shared = written(entries.select("*", before.alias("before"), after.alias("after"), F.lag("info").over(alike).alias("info_before"))
+                     .filter("before != id or after != id")
+                     .select("key", "id", "info", F.when((F.col("before") != F.col("id")) & may_link(F.col("info"), F.col("info_before")),
+                                                         F.col("before")).alias("before")), "line-keys")
+    neighbours = _verified(shared.filter("before is not null").select(F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
+                           .distinct(), lines, "line-neighbours")
+    classes = written(link_components(neighbours, "a", "b").toDF("id", "class"), "line-neighbour-classes")
+    by_key = Window.partitionBy("key")
+    open_keys = written(shared.join(broadcast_if_small(classes), "id", "left")
+                        .select("key", "id", "info", F.coalesce("class", "id").alias("class"))
+                        .select("*", F.min("class").over(by_key).alias("low"), F.max("class").over(by_key).alias("high"))
+                        .filter("low < high").select("key", "id", "info", "class").distinct(), "line-open-keys")
+    a, b = (open_keys.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "info", "class")]) for side in "ab")
+    others = (a.join(b, "key").filter((F.col("class_a") < F.col("class_b")) & may_link(F.col("info_a"), F.col("info_b")))
+              .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+    return neighbours.union(_verified(others, lines, "line-others"))
 
 
 def _same_document(text_hash: Column) -> Column:
@@ -272,30 +248,26 @@ def _same_document(text_hash: Column) -> Column:
 
 
 def line_decisions(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``line_classes`` (a class id for every line, in order), ``links`` (near
-    links of its lines to different lines) and ``kept`` (the numbers of the lines that stay)."""
+    """One row per document: ``doc_id``, ``text_hash``, ``line_classes`` (a class id for every line, in order)
+    and ``kept`` (the numbers of the lines that stay)."""
     lines = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
              .withColumn("id", F.xxhash64("line")))
     links = written(near_line_links(lines), "line-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    labels = written(link_components(links, "a", "b").join(degree, "node")
-                     .select(F.col("node").alias("id"), "component", "links"), "line-classes")
+    labels = written(link_components(links, "a", "b").toDF("id", "component"), "line-classes")
     # A second hash tells equal lines from different lines with one id.
     placed = written(lines.select("doc_id", "text_hash", "line_no", "id", (F.trim("line") == "").alias("blank"),
                                   F.xxhash64("line", F.lit(1)).alias("check"))
                      .join(broadcast_if_small(labels), "id", "left")
                      .select("doc_id", "text_hash", "line_no", "blank", F.coalesce("component", "id").alias("class"),
-                             F.when(F.col("component").isNull(), F.col("check")).alias("check"),
-                             F.coalesce("links", F.lit(0)).alias("links")), "line-places")
+                             F.when(F.col("component").isNull(), F.col("check")).alias("check")), "line-places")
     first = (placed.filter("not blank").groupBy("class", "check")
              .agg(F.min(F.struct("doc_id", "text_hash", "line_no")).alias("f")).select("f.*"))
     stays = first.union(placed.filter("blank").select("doc_id", "text_hash", "line_no"))
     kept = stays.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
     whole = placed.groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set(F.struct("line_no", "class", "links"))).alias("all"))
+        F.sort_array(F.collect_set(F.struct("line_no", "class"))).alias("all"))
     return (whole.join(kept.toDF("_id", "_hash", "kept"), _same_document(F.col("text_hash")), "left")
             .select("doc_id", "text_hash", F.col("all.class").alias("line_classes"),
-                    F.aggregate("all", F.lit(0).cast("long"), lambda s, x: s + x["links"]).alias("links"),
                     F.coalesce("kept", F.array().cast("array<int>")).alias("kept")))
 
 

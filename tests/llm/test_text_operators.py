@@ -121,45 +121,45 @@ def test_edit_distance_equals_the_full_table():
         a, b = ("".join(rng.choice(c) for _ in range(rng.randrange(10))) for c in ("ab", "abc"))
         limit = rng.randrange(1, 5)
         assert lines.edit_distance(a, b, limit) == (distance(a, b) if distance(a, b) <= limit else None)
-        assert lines.any_distance(a, b) == distance(a, b)
+
+
+def classes(links):
+    """Smallest member of the class of every linked id."""
+    least = {}
+    def find(x):
+        while least.get(x, x) != x:
+            x = least[x]
+        return x
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        least[high] = low
+    return {x: find(x) for link in links for x in link}
 
 
 def test_near_lines_equal_brute_force(spark):
     rng = random.Random(2)
-    texts = set()
-    for _ in range(25):
-        base = [rng.choice("abcdé ") for _ in range(rng.randrange(20, 40))]
-        for _ in range(7):
+    texts = {"", " ", "word " * 60, "word " * 66, "word " * 75, "a b c d e f g", "a b c d e f h"}
+    for n in (6, 7, 8, 9, 14, 15, 16, 22, 23, 24, 25, 31, 32, 40, 64, 130) * 3:
+        base = [rng.choice("abcdefghijklmnopqé") * rng.randrange(1, 4) for _ in range(n)]
+        for edits in (0, 1, 1, n // 10, n // 8, n // 7):
             line = base.copy()
-            for _ in range(rng.randrange(5)):
+            for _ in range(edits):
                 at = rng.randrange(len(line))
-                line[at:at + rng.randrange(2)] = rng.choice(["", "x", "ü", "yz"])
-            texts.add("".join(line))
+                line[at:at + rng.randrange(2)] = rng.choice([[], ["x"], ["ü"], ["y", "z"]])
+            texts.add(rng.choice([" ", "  "]).join(line))
     texts = sorted(texts)
     df = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
-    want = {(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts)
-            if i < j and min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2}
-    assert want and {(r.a, r.b) for r in lines.near_line_links(df).collect()} == want
-
-
-def test_edits_allowed_grow_with_the_line(spark):
-    rng = random.Random(8)
-    texts = set()
-    for n in (30, 36, 60, 120, 340, 700) * 2:
-        base = [rng.choice("abcdefgé ") for _ in range(n + rng.randrange(20))]
-        for share in (0, 0.02, 0.04, 0.05, 0.06):
-            line = base.copy()
-            for _ in range(int(len(base) * share)):
-                at = rng.randrange(len(line))
-                line[at:at + rng.randrange(2)] = rng.choice(["", "x", "ü"])
-            texts.add("".join(line))
-    texts = sorted([*texts, "-" * 300, "-" * 310, "-" * 340])
-    df = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
-    allowed = lambda a, b: max(2, min(len(a), len(b)) // 20)
-    want = {(i, j) for j, b in enumerate(texts) for i, a in enumerate(texts[:j])
-            if abs(len(a) - len(b)) <= allowed(a, b) and distance(a, b) <= allowed(a, b)}
-    assert {(r.a, r.b) for r in lines.near_line_links(df).collect()} == want
-    assert any(distance(texts[i], texts[j]) > 10 for i, j in want)
+    words = [t.split() for t in texts]
+    want = set()
+    for i, a in enumerate(words):
+        for j, b in enumerate(words[:i]):
+            shorter = min(len(a), len(b))
+            allowed = max(1, shorter // 8 - 1)
+            if shorter >= 8 and abs(len(a) - len(b)) <= allowed and distance(a, b) <= allowed:
+                want.add((j, i))
+    got = {(r.a, r.b) for r in lines.near_line_links(df).collect()}
+    assert got <= want and classes(got) == classes(want)
+    assert any(distance(words[i], words[j]) > 8 for i, j in want)
 
 
 def test_first_line_of_each_class_stays(documents):
