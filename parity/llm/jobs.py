@@ -58,7 +58,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document the class of every line, its near links and the lines that stay."""
+    """Per document the class of every line and the lines that stay."""
     return lines.line_decisions(Tables(spark, folder).documents).drop("text_hash")
 
 

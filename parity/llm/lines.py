@@ -128,14 +128,16 @@ def index_entries(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return key.view(np.int64), line, info
 
 
-def may_link(a: Column, b: Column) -> Column:
-    """Whether two index entries allow their lines to be linked, by length, place and sketch."""
+def may_link(a: Column, b: Column, changed: Column | None = None) -> Column:
+    """Whether two index entries allow their lines to be linked, by length, place and the ``changed`` bits
+    of a sketch, by default that of the entries."""
     size_a, size_b = F.shiftrightunsigned(a, 51), F.shiftrightunsigned(b, 51)
     place_a, place_b = (F.shiftrightunsigned(x, _SKETCH_BITS).bitwiseAND(_ANY) for x in (a, b))
     shorter = F.least(size_a, size_b)
     budget = F.greatest(F.lit(1), F.floor(shorter / SEGMENT) - 1)
     # An edit changes at most two bits of a sketch.
-    changed = F.bit_count(a.bitwiseXOR(b).bitwiseAND((1 << _SKETCH_BITS) - 1))
+    if changed is None:
+        changed = F.bit_count(a.bitwiseXOR(b).bitwiseAND((1 << _SKETCH_BITS) - 1))
     return (shorter == _ANY) | ((F.abs(size_a - size_b) <= budget) & (changed <= 2 * budget) & (
         (place_a == _ANY) | (place_b == _ANY) | (F.abs(place_a - place_b) <= budget)))
 
@@ -189,6 +191,14 @@ def linked(a: str, b: str) -> bool:
     return edit_distance(s, t, min(limit, 4)) is not None or limit > 4 and edit_distance(s, t, limit) is not None
 
 
+def word_sketch(line: Column) -> list[Column]:
+    """256 bits in four numbers; each word of the line flips one, so an edit changes two at most."""
+    words = F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return [F.aggregate(F.filter(words, lambda h: F.shiftrightunsigned(h, 62) == part), F.lit(0).cast("long"),
+                        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
+            .alias(f"s{part}") for part in range(4)]
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, job: str) -> DataFrame:
     """The pairs ``a, b`` of ids whose lines are linked."""
     pairs = written(pairs, f"{job}-pairs")
@@ -237,8 +247,14 @@ def near_line_links(lines: DataFrame) -> DataFrame:
                         .select("key", "id", "info", F.coalesce("class", "id").alias("class"))
                         .select("*", F.min("class").over(by_key).alias("low"), F.max("class").over(by_key).alias("high"))
                         .filter("low < high").select("key", "id", "info", "class").distinct(), "line-open-keys")
-    a, b = (open_keys.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "info", "class")]) for side in "ab")
-    others = (a.join(b, "key").filter((F.col("class_a") < F.col("class_b")) & may_link(F.col("info_a"), F.col("info_b")))
+    # Long lines allow more edits than the short sketch can tell apart, so the lines left get a longer one.
+    ids = written(open_keys.select("id").distinct(), "line-open-ids")
+    sketches = written(lines.join(broadcast_if_small(ids), "id", "left_semi").select("id", *word_sketch(F.col("line")))
+                       .dropDuplicates(["id"]), "line-sketches")
+    sketched = open_keys.join(broadcast_if_small(sketches), "id")
+    a, b = (sketched.select("key", *[F.col(c).alias(f"{c}_{side}") for c in sketched.columns if c != "key"]) for side in "ab")
+    changed = sum((F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(4)), F.lit(0))
+    others = (a.join(b, "key").filter((F.col("class_a") < F.col("class_b")) & may_link(F.col("info_a"), F.col("info_b"), changed))
               .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     return neighbours.union(_verified(others, lines, "line-others"))
 
