@@ -7,7 +7,8 @@
   ``MISMATCH``.  A keys-only mapping never mismatches.
 
 Each side carries a SHA-256 fingerprint of its non-key values, computed
-before the join, so a status needs only the two digests.
+before the join, so a status needs only the two digests.  Digests don't compress, so they
+are shuffled as bytes, half as long as their text, and not stored (:func:`store_reconciled`).
 
 Skew: a single key (typically the null key of every untranslated id, or a
 group of repeated rows) may hold a large share of a side.  Spark's adaptive
@@ -59,6 +60,24 @@ def _nullsafe(left: DataFrame, right: DataFrame, lcols: list[str], rcols: list[s
     return cond
 
 
+def with_fingerprints(rows: DataFrame, mapping: Mapping, audit_cols: list[str]) -> DataFrame:
+    """Labelled rows with the fingerprints of both sides, null on an absent side."""
+    def side(suffix: str, absent: str, name: str) -> list[Column]:
+        values = [F.col(f"`{v}_{suffix}`") for v in mapping.values]
+        return [*values, F.when(F.col(STATUS) != absent, fingerprint(values)).alias(name)]
+
+    return rows.select(*[F.col(f"`{c}`") for c in mapping.keys + audit_cols],
+                       *side("expected", EXTRA, HASH_E), *side("actual", MISSING, HASH_A), STATUS)
+
+
+def store_reconciled(rec: DataFrame, mapping: Mapping, audit_cols: list[str], path: str) -> DataFrame:
+    """Write reconciled rows to the new folder ``path`` and read them back.
+
+    Fingerprints are left out of the files and computed again by whoever reads them."""
+    rec.drop(HASH_E, HASH_A).write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return with_fingerprints(rec.sparkSession.read.parquet(path), mapping, audit_cols)
+
+
 def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
               audit_cols: list[str] | None = None) -> DataFrame:
     """Reconcile mapped sides; see the module docstring for the semantics.
@@ -84,11 +103,11 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
         *[q(k).alias(x) for k, x in zip(keys, ek)],
         *[q(c) for c in audit_cols],
         *[q(v).alias(f"{v}_expected") for v in values],
-        fingerprint([q(v) for v in values]).alias(HASH_E))
+        F.unhex(fingerprint([q(v) for v in values])).alias(HASH_E))
     a = actual.select(
         *[q(k).alias(x) for k, x in zip(keys, ak)],
         *[q(v).alias(f"{v}_actual") for v in values],
-        fingerprint([q(v) for v in values]).alias(HASH_A))
+        F.unhex(fingerprint([q(v) for v in values])).alias(HASH_A))
     e_cols = [c for c in e.columns if c not in ek]
     a_cols = [c for c in a.columns if c not in ak]
 
@@ -98,11 +117,11 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
     a_keys = a.select(*ak).distinct()
     missing = e.join(a_keys, _nullsafe(e, a_keys, ek, ak), "left_anti").select(
         *[F.col(x).alias(k) for x, k in zip(ek, keys)], *[q(c) for c in e_cols],
-        *[F.lit(None).cast("string").alias(c) for c in a_cols])
+        *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in a_cols])
     e_keys = e.select(*ek).distinct()
     extra = a.join(e_keys, _nullsafe(a, e_keys, ak, ek), "left_anti").select(
         *[F.col(x).alias(k) for x, k in zip(ak, keys)],
-        *[F.lit(None).cast("string").alias(c) for c in e_cols], *[q(c) for c in a_cols])
+        *[F.lit(None).cast(e.schema[c].dataType).alias(c) for c in e_cols], *[q(c) for c in a_cols])
     joined = pairs.unionByName(missing).unionByName(extra)
 
     status = (F.when(F.col(HASH_A).isNull(), F.lit(MISSING))
@@ -111,6 +130,6 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
               .otherwise(F.lit(MISMATCH)))
     return joined.select(
         *[q(k) for k in keys], *[q(c) for c in audit_cols],
-        *[F.col(f"`{v}_expected`") for v in values], F.col(HASH_E),
-        *[F.col(f"`{v}_actual`") for v in values], F.col(HASH_A),
+        *[F.col(f"`{v}_expected`") for v in values], F.lower(F.hex(HASH_E)).alias(HASH_E),
+        *[F.col(f"`{v}_actual`") for v in values], F.lower(F.hex(HASH_A)).alias(HASH_A),
         status.alias(STATUS))

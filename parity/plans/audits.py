@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from parity.functions.text import ws_trim
 from parity.operators.lookup import store_resolved
 from parity.operators.mapping import Mapping, MappingError, dataset_names, load_mapping, validate_mapping
-from parity.operators.reconcile import reconcile
+from parity.operators.reconcile import reconcile, store_reconciled
 from parity.operators.report import (SCORECARD_COLUMNS, combined, counts_of, detail, html_rows, scorecard_of,
                                      summary_of, tally)
 from parity.operators.transform import apply_mapping, audit_name, audit_rules, check_schema, shared_resolutions
@@ -84,14 +84,14 @@ def sides(t: Tables, dataset: str, origin: DataFrame | None = None,
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
             destination: DataFrame | None = None, mapping: Mapping | None = None,
             pad_keys: bool = False, folder: str | None = None, resolved: dict | None = None,
-            decimals: int | None = None) -> Prepared:
+            decimals: int | None = None, actual: DataFrame | None = None) -> Prepared:
     """Plan one dataset's reconcile; schemas are checked before any join.
 
     With ``folder`` both mapped sides are written there once (``expected``, ``actual``) and
@@ -99,16 +99,19 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     single time, the distinct-key probes scan only the key columns of a
     parquet table, and a lost executor restarts from the written sides.
     ``resolved`` may hold lookups resolved before (see :func:`stored_lookups`), and ``decimals`` the precision
-    to compare fractional numbers at.
+    to compare fractional numbers at.  ``actual`` is the mapped destination side of an earlier call, for runs that
+    compare several origins with it.
     """
     mapping = mapping or load_mapping(t.mapping, dataset)
     o, d = sides(t, dataset, origin, destination)
     check_schema(o, mapping, "origin", pad_keys)
     check_schema(d, mapping, "destination", pad_keys)
     e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys, resolved=resolved, decimals=decimals)
-    a = apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys, resolved=resolved, decimals=decimals)
+    a = actual if actual is not None else apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys,
+                                                        resolved=resolved, decimals=decimals)
     if folder is not None:
-        e, a = _stored(e, f"{folder}/expected"), _stored(a, f"{folder}/actual")
+        e = _stored(e, f"{folder}/expected")
+        a = a if actual is not None else _stored(a, f"{folder}/actual")
     audit_cols = [audit_name(r) for r in audit_rules(mapping)]
     rec = reconcile(e, a, mapping, audit_cols)
     return Prepared(mapping, o, d, e, a, audit_cols, rec)
@@ -164,7 +167,7 @@ def run_dataset(t: Tables, dataset: str, folder: str, **kw) -> tuple[DataFrame,
     pair = PAIRS.get(dataset)
     if pair is not None and pair.set_aside is not None and kw.get("origin") is None:
         pair.set_aside(t).write.mode("errorifexists").parquet(f"{folder}/set_aside")
-    rec = _stored(p.reconciled, f"{folder}/reconciled")
+    rec = store_reconciled(p.reconciled, p.mapping, p.audit_cols, f"{folder}/reconciled")
     p = replace(p, reconciled=rec)
     card = write_reports(rec, p, dataset, folder)
     return rec, card, p
