@@ -85,8 +85,8 @@ def _places(header: tuple[str, ...], file: str) -> dict[str, int]:
 
 
 def write_text(df: DataFrame, column: str, path: str) -> None:
-    """Write one text column as line-per-row files."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
+    """Write one text column as line-per-row files, packed with gzip: markup repeats in every row."""
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").option("compression", "gzip").text(path)
 
 
 SNAPSHOT_FORMATS = ("csv", "parquet")
