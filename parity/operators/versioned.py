@@ -86,7 +86,7 @@ class BucketedTable:
 
         Rebalancing gathers a bucket's rows into few files, and splits a bucket that a hot key fills."""
         (rows.withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket")
-         .write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.path}/{VERSION}={version}"))
+         .write.mode("errorifexists").partitionBy("_bucket").option("compression", "zstd").parquet(f"{self.path}/{VERSION}={version}"))
 
     def current(self, versions: list[str], buckets: list[int] | None = None) -> DataFrame:
         """The rows that count as of ``versions``, of all or the given buckets."""
@@ -94,6 +94,8 @@ class BucketedTable:
         df = df.withColumn(VERSION, F.col(VERSION).cast("string"))
         if buckets is not None:
             df = df.filter(F.col("_bucket").isin(buckets))
+        if len(versions) == 1:  # nothing older to replace
+            return df.filter(~F.col("_deleted")).drop(VERSION, "_bucket", "_deleted")
         names = [f"_cur_{i}" for i in range(len(self.row_keys))]
         newest = df.groupBy(*[F.col(k).alias(b) for k, b in zip(self.row_keys, names)]).agg(F.max(VERSION).alias("_newest"))
         cond = _nullsafe(df, newest, self.row_keys, names) & (df[VERSION] == newest["_newest"])

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parity.operators.mapping import Mapping, load_mapping
-from parity.operators.reconcile import reconcile
+from parity.operators.reconcile import HASH_A, HASH_E, reconcile, with_fingerprints
 from parity.operators.transform import apply_mapping, audit_name, audit_rules
 from parity.operators.versioned import BucketedTable, new_version
 from parity.plans import extracts as x
@@ -116,7 +116,7 @@ def run(t: Tables, store: str, until: str | None = None, buckets: int = BUCKETS)
     persons = _window(t.person, "modified_at", s.marks[1], until)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{store}/{name}/{version}")
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{store}/{name}/{version}")
         return spark.read.schema(df.schema).parquet(f"{store}/{name}/{version}")
 
     def key_cols(df: DataFrame) -> DataFrame:
@@ -125,28 +125,27 @@ def run(t: Tables, store: str, until: str | None = None, buckets: int = BUCKETS)
     new_e, new_a = _together(
         lambda: stored(apply_mapping(x.employees_origin(t, users=users), s.mapping, "origin", t.lookup, audit=True), "changed_origin"),
         lambda: stored(apply_mapping(x.employees_destination(t, persons=persons), s.mapping, "destination", t.lookup), "changed_destination"))
-    changed = users.select(F.col("id").cast("string").alias(employee)).distinct()
-    changed_persons = persons.select(F.col("person_id").alias("_k0")).distinct()
-    touched = key_cols(new_e).unionByName(changed_persons)
-    before = None
-    if s.versions:
+    audit_cols = [audit_name(r) for r in audit_rules(s.mapping)]
+    if not s.versions:  # nothing is stored yet that these rows could replace
+        rec = reconcile(new_e, new_a, s.mapping, audit_cols).drop(HASH_E, HASH_A)
+        tables = ((s.expected, new_e), (s.actual, new_a), (s.keys, new_e.select(*keys, employee)), (s.results, rec))
+        _together(*[partial(table.append, rows.withColumn("_deleted", F.lit(False)), version) for table, rows in tables])
+    else:
+        changed = users.select(F.col("id").cast("string").alias(employee)).distinct()
+        changed_persons = persons.select(F.col("person_id").alias("_k0")).distinct()
         # A changed employee leaves the key it had, be it for another key or for good.
         before = stored(s.keys.current(s.versions, s.keys.touched(changed)).join(changed, employee, "left_semi"), "keys_before")
-        touched = touched.unionByName(key_cols(before))
-    touched = stored(touched.distinct(), "touched")
-
-    left = before if before is not None else new_e.select(*keys, employee).limit(0)
-    gone = _match(changed_persons, ["_k0"], key_cols(new_a).distinct(), "left_anti").toDF(*keys)
-    _together(lambda: s.expected.append(_marked(new_e, left), version), lambda: s.actual.append(_marked(new_a, gone), version),
-              lambda: s.keys.append(_marked(new_e.select(*keys, employee), changed.join(new_e.select(employee), employee, "left_anti")), version))
-
-    versions, near = s.versions + [version], s.results.touched(touched, [f"_k{i}" for i in range(len(keys))])
-    rec = stored(reconcile(_match(s.expected.current(versions, near), keys, touched, "left_semi"),
-                           _match(s.actual.current(versions, near), keys, touched, "left_semi"),
-                           s.mapping, [audit_name(r) for r in audit_rules(s.mapping)]), "reconciled")
-    # A touched key without rows leaves a deletion, or its old rows would stay.
-    empty = _match(touched, [f"_k{i}" for i in range(len(keys))], key_cols(rec).distinct(), "left_anti").toDF(*keys)
-    s.results.append(_marked(rec, empty), version)
+        touched = stored(key_cols(new_e).unionByName(changed_persons).unionByName(key_cols(before)).distinct(), "touched")
+        gone = _match(changed_persons, ["_k0"], key_cols(new_a).distinct(), "left_anti").toDF(*keys)
+        _together(lambda: s.expected.append(_marked(new_e, before), version), lambda: s.actual.append(_marked(new_a, gone), version),
+                  lambda: s.keys.append(_marked(new_e.select(*keys, employee), changed.join(new_e.select(employee), employee, "left_anti")), version))
+
+        versions, near = s.versions + [version], s.results.touched(touched, [f"_k{i}" for i in range(len(keys))])
+        sides = [_match(table.current(versions, near), keys, touched, "left_semi") for table in (s.expected, s.actual)]
+        rec = stored(reconcile(*sides, s.mapping, audit_cols).drop(HASH_E, HASH_A), "reconciled")
+        # A touched key without rows leaves a deletion, or its old rows would stay.
+        empty = _match(touched, [f"_k{i}" for i in range(len(keys))], key_cols(rec).distinct(), "left_anti").toDF(*keys)
+        s.results.append(_marked(rec, empty), version)
 
     latest = [df.agg(F.max(c)).first()[0] for df, c in ((users, "updated_at"), (persons, "modified_at"))]
     marks = [max((m for m in pair if m is not None), default=None) for pair in zip(latest, s.marks)]
@@ -169,4 +168,4 @@ def compact(t: Tables, store: str) -> None:
 def current(t: Tables, store: str) -> DataFrame:
     """The stored reconciled rows: for each key, those of its latest run."""
     s = open_store(t, store)
-    return s.results.current(s.versions)
+    return with_fingerprints(s.results.current(s.versions), s.mapping, [audit_name(r) for r in audit_rules(s.mapping)])
