@@ -18,7 +18,7 @@ def write_sorted(rows: DataFrame, key: str, folder: str, files: int | None = Non
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
     keyed = rows.filter(k.isNotNull())
     parts = keyed.repartitionByRange(files, k, spread) if files else keyed.repartitionByRange(k, spread)
-    parts.sortWithinPartitions(k).write.mode("errorifexists").parquet(f"{folder}/rows")
+    parts.sortWithinPartitions(k).write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/rows")
     rows.filter(k.isNull()).write.mode("errorifexists").parquet(f"{folder}/rows_without_key")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     (stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(k).alias("first"), F.max(k).alias("last"))
