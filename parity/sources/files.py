@@ -34,9 +34,11 @@ CSV_READ = {"header": "true", "quote": '"', "escape": '"',
 HEADERS_AT_ONCE = 16
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header; the folder must not exist."""
-    df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as a CSV folder with a header; the folder must not exist.
+
+    Large reports are best packed with ``gzip``; :func:`read_csv` reads them as they are."""
+    df.write.mode("errorifexists").options(**CSV_WRITE).option("compression", compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = True) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from parity.operators.mapping import ColumnRule, Mapping
 from parity.operators.reconcile import reconcile, store_reconciled
+from parity.operators.report import combined
 from parity.operators.versioned import BucketedTable
-from parity.plans import jobs
+from parity.plans import audits, jobs
 from parity.session import shared_dir
-from parity.sources.files import write_text
+from parity.sources.files import read_csv, write_text
+from parity.sources.tables import Tables
 
 
 def _sides(spark):
@@ -32,6 +34,13 @@ def test_fingerprints_are_shuffled_as_bytes_and_not_stored(spark, tmp_path):
     assert back.columns == rec.columns and sorted(map(str, back.collect())) == sorted(map(str, rec.collect()))
 
 
+def test_the_combined_report_job_packs_its_csv(spark, tiny):
+    report = jobs.combined_report(spark, tiny)
+    run = max((Path(shared_dir(spark)) / "parity/combined_report").iterdir(), key=lambda p: p.stat().st_mtime)
+    assert {"".join(f.suffixes) for f in (run / "combined").glob("part-*")} == {".csv.gz"}
+    assert read_csv(spark, str(run / "combined"), report.columns).exceptAll(report).isEmpty()
+
+
 def test_text_rows_are_packed(spark, tmp_path):
     write_text(spark.createDataFrame([("<tr></tr>",)], "html string"), "html", str(tmp_path / "html"))
     files = list((tmp_path / "html").glob("part-*"))
