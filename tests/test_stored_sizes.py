@@ -34,6 +34,14 @@ def test_fingerprints_are_shuffled_as_bytes_and_not_stored(spark, tmp_path):
     assert back.columns == rec.columns and sorted(map(str, back.collect())) == sorted(map(str, rec.collect()))
 
 
+def test_combined_reports_are_packed_and_read_back(spark, tiny, tmp_path):
+    rec, _card, p = audits.run_dataset(Tables(spark, tiny), "sites", str(tmp_path / "run"))
+    report = combined(rec, p.mapping, p.audit_cols)
+    assert {"".join(f.suffixes) for f in (tmp_path / "run/combined").glob("part-*")} == {".csv.gz"}
+    back = read_csv(spark, str(tmp_path / "run/combined"), report.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, report.collect()))
+
+
 def test_the_combined_report_job_packs_its_csv(spark, tiny):
     report = jobs.combined_report(spark, tiny)
     run = max((Path(shared_dir(spark)) / "parity/combined_report").iterdir(), key=lambda p: p.stat().st_mtime)
