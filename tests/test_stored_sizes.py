@@ -49,6 +49,13 @@ def test_the_combined_report_job_packs_its_csv(spark, tiny):
     assert read_csv(spark, str(run / "combined"), report.columns).exceptAll(report).isEmpty()
 
 
+def test_stored_lookups_are_packed(spark, tiny, tmp_path):
+    t = Tables(spark, tiny)
+    for signature, table in audits.stored_lookups(t, ["employees", "sites"], str(tmp_path), 2).items():
+        assert all(f.endswith(".zstd.parquet") for f in table.inputFiles())
+        assert table.count() == t.lookup.filter(F.col(signature[0]).isNotNull()).select(signature[0]).distinct().count()
+
+
 def test_text_rows_are_packed(spark, tmp_path):
     write_text(spark.createDataFrame([("<tr></tr>",)], "html string"), "html", str(tmp_path / "html"))
     files = list((tmp_path / "html").glob("part-*"))
