@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from parity.functions.text import py_clean_name, py_fold_name
 
-CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+# Values may hold line breaks, so one task reads a whole file.  However much a task writes, its files stay small.
+ROWS_PER_FILE = 200_000
+CSV_WRITE = {"maxRecordsPerFile": str(ROWS_PER_FILE), "header": "true", "quote": '"', "escape": '"', "nullValue": "",
              "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "quoteAll": "false", "encoding": "UTF-8"}
 # On read, an unquoted empty field is null and a quoted empty field is empty

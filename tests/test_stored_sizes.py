@@ -13,7 +13,7 @@ from parity.operators.report import combined
 from parity.operators.versioned import BucketedTable
 from parity.plans import audits, jobs
 from parity.session import shared_dir
-from parity.sources.files import read_csv, write_text
+from parity.sources.files import ROWS_PER_FILE, read_csv, write_csv, write_text
 from parity.sources.tables import Tables
 
 
@@ -76,3 +76,9 @@ def test_a_single_version_is_read_without_a_shuffle(spark, tmp_path):
     now = table.current(["1"])
     assert "Exchange" not in now._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, now.collect())) == sorted(map(str, rows.filter("not _deleted").drop("_deleted").collect()))
+
+
+def test_csv_files_stay_small_however_much_a_task_writes(spark, tmp_path):
+    write_csv(spark.range(0, ROWS_PER_FILE + 1, 1, 1).selectExpr("cast(id as string) id"), str(tmp_path / "c"))
+    assert len(list((tmp_path / "c").glob("part-*"))) == 2
+    assert read_csv(spark, str(tmp_path / "c")).distinct().count() == ROWS_PER_FILE + 1
