@@ -7,8 +7,9 @@
   ``MISMATCH``.  A keys-only mapping never mismatches.
 
 Each side carries a SHA-256 fingerprint of its non-key values, computed
-before the join, so a status needs only the two digests.  Digests don't compress, so they
-are shuffled as bytes, half as long as their text, and not stored (:func:`store_reconciled`).
+before the join.  Digests don't compress, so they are shuffled as bytes, half as long as their text, and
+not stored (:func:`store_reconciled`).  The values themselves decide the status, so a job that
+drops the fingerprints doesn't shuffle them either.
 
 Skew: a single key (typically the null key of every untranslated id, or a
 group of repeated rows) may hold a large share of a side.  Spark's adaptive
@@ -23,6 +24,10 @@ any oversized partition of either side at run time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +57,18 @@ def _check_names(mapping: Mapping, audit_cols: list[str]) -> None:
         raise ValueError(f"mapped names collide with generated report columns: {sorted(clash)}")
 
 
-def _nullsafe(left: DataFrame, right: DataFrame, lcols: list[str], rcols: list[str]) -> Column:
-    cond = None
-    for lc, rc in zip(lcols, rcols):
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
+def _without(rows: DataFrame, column: Callable[[str], Column], other: DataFrame, other_column: Callable[[str], Column],
+             keys: list[str]) -> DataFrame:
+    """The rows whose key ``other`` lacks.
+
+    The distinct keys of ``other`` are taken in the form in which Spark joins keys that may be null, so one
+    shuffle serves both."""
+    def parts(of: Callable[[str], Column]) -> list[Column]:
+        return [c for k in keys for c in (F.coalesce(of(k), F.lit("")), of(k).isNull())]
+
+    names = [f"_key{i}" for i in range(2 * len(keys))]
+    there = other.select(*[c.alias(n) for c, n in zip(parts(other_column), names)]).distinct()
+    return rows.join(there, reduce(and_, (c == F.col(n) for c, n in zip(parts(column), names))), "left_anti")
 
 
 def with_fingerprints(rows: DataFrame, mapping: Mapping, audit_cols: list[str]) -> DataFrame:
@@ -73,9 +84,15 @@ def with_fingerprints(rows: DataFrame, mapping: Mapping, audit_cols: list[str])
 def store_reconciled(rec: DataFrame, mapping: Mapping, audit_cols: list[str], path: str) -> DataFrame:
     """Write reconciled rows to the new folder ``path`` and read them back.
 
-    Fingerprints are left out of the files and computed again by whoever reads them."""
-    rec.drop(HASH_E, HASH_A).write.mode("errorifexists").option("compression", "zstd").parquet(path)
-    return with_fingerprints(rec.sparkSession.read.parquet(path), mapping, audit_cols)
+    Fingerprints are left out of the files and computed again by whoever reads them.  So are the destination's
+    values of matching rows, which equal the origin's."""
+    match = F.col(STATUS) == MATCH
+    actual = [f"{v}_actual" for v in mapping.values]
+    (rec.drop(HASH_E, HASH_A).withColumns({c: F.when(~match, F.col(f"`{c}`")) for c in actual})
+     .write.mode("errorifexists").option("compression", "zstd").parquet(path))
+    rows = rec.sparkSession.read.parquet(path).withColumns(
+        {f"{v}_actual": F.when(match, F.col(f"`{v}_expected`")).otherwise(F.col(f"`{v}_actual`")) for v in mapping.values})
+    return with_fingerprints(rows, mapping, audit_cols)
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
@@ -93,43 +110,30 @@ def reconcile(expected: DataFrame, actual: DataFrame, mapping: Mapping,
     if not keys:
         raise ValueError("a reconcile needs at least one key column")
     _check_names(mapping, audit_cols)
-    ek = [f"_ek{i}" for i in range(len(keys))]
-    ak = [f"_ak{i}" for i in range(len(keys))]
-
-    def q(c: str) -> Column:
-        return F.col(f"`{c}`")
-
-    e = expected.select(
-        *[q(k).alias(x) for k, x in zip(keys, ek)],
-        *[q(c) for c in audit_cols],
-        *[q(v).alias(f"{v}_expected") for v in values],
-        F.unhex(fingerprint([q(v) for v in values])).alias(HASH_E))
-    a = actual.select(
-        *[q(k).alias(x) for k, x in zip(keys, ak)],
-        *[q(v).alias(f"{v}_actual") for v in values],
-        F.unhex(fingerprint([q(v) for v in values])).alias(HASH_A))
-    e_cols = [c for c in e.columns if c not in ek]
-    a_cols = [c for c in a.columns if c not in ak]
-
-    pairs = e.join(a, _nullsafe(e, a, ek, ak), "inner")
-    pairs = pairs.select(*[F.col(x).alias(k) for x, k in zip(ek, keys)],
-                         *[q(c) for c in e_cols], *[q(c) for c in a_cols])
-    a_keys = a.select(*ak).distinct()
-    missing = e.join(a_keys, _nullsafe(e, a_keys, ek, ak), "left_anti").select(
-        *[F.col(x).alias(k) for x, k in zip(ek, keys)], *[q(c) for c in e_cols],
-        *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in a_cols])
-    e_keys = e.select(*ek).distinct()
-    extra = a.join(e_keys, _nullsafe(a, e_keys, ak, ek), "left_anti").select(
-        *[F.col(x).alias(k) for x, k in zip(ak, keys)],
-        *[F.lit(None).cast(e.schema[c].dataType).alias(c) for c in e_cols], *[q(c) for c in a_cols])
-    joined = pairs.unionByName(missing).unionByName(extra)
-
-    status = (F.when(F.col(HASH_A).isNull(), F.lit(MISSING))
-              .when(F.col(HASH_E).isNull(), F.lit(EXTRA))
-              .when(F.col(HASH_E) == F.col(HASH_A), F.lit(MATCH))
-              .otherwise(F.lit(MISMATCH)))
-    return joined.select(
-        *[q(k) for k in keys], *[q(c) for c in audit_cols],
-        *[F.col(f"`{v}_expected`") for v in values], F.lower(F.hex(HASH_E)).alias(HASH_E),
-        *[F.col(f"`{v}_actual`") for v in values], F.lower(F.hex(HASH_A)).alias(HASH_A),
-        status.alias(STATUS))
+    digest = F.unhex(fingerprint([F.col(f"`{v}`") for v in values]))
+    e = expected.select(*[F.col(f"`{c}`") for c in keys + values + audit_cols], digest.alias(HASH_E)).alias("_e")
+    a = actual.select(*[F.col(f"`{c}`") for c in keys + values], digest.alias(HASH_A)).alias("_a")
+
+    # Columns are renamed after the joins only, so that all three parts read the same shuffles.
+    def ec(c: str) -> Column:
+        return F.col(f"_e.`{c}`")
+
+    def ac(c: str) -> Column:
+        return F.col(f"_a.`{c}`")
+
+    def part(key: Callable[[str], Column], origin: bool, destination: bool, status: Column) -> list[Column]:
+        def value(c: str, side: Callable[[str], Column], there: bool, source: DataFrame) -> Column:
+            return side(c) if there else F.lit(None).cast(source.schema[c].dataType)
+
+        return [*[key(k).alias(k) for k in keys], *[value(c, ec, origin, e).alias(c) for c in audit_cols],
+                *[value(v, ec, origin, e).alias(f"{v}_expected") for v in values],
+                F.lower(F.hex(value(HASH_E, ec, origin, e))).alias(HASH_E),
+                *[value(v, ac, destination, a).alias(f"{v}_actual") for v in values],
+                F.lower(F.hex(value(HASH_A, ac, destination, a))).alias(HASH_A), status.alias(STATUS)]
+
+    paired = reduce(and_, (ec(k).eqNullSafe(ac(k)) for k in keys))
+    equal = reduce(and_, (ec(v).eqNullSafe(ac(v)) for v in values), F.lit(True))
+    pairs = e.join(a, paired, "inner").select(part(ec, True, True, F.when(equal, MATCH).otherwise(MISMATCH)))
+    missing = _without(e, ec, a, ac, keys).select(part(ec, True, False, F.lit(MISSING)))
+    extra = _without(a, ac, e, ec, keys).select(part(ac, False, True, F.lit(EXTRA)))
+    return pairs.unionByName(missing).unionByName(extra)

@@ -85,7 +85,8 @@ def _resolved(rules: list[ColumnRule], lookup: DataFrame, order_col: str) -> dic
 
 def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame | None = None,
                   audit: bool = False, pad_keys: bool = False,
-                  order_col: str = "seq", resolved: dict[tuple, DataFrame] | None = None, decimals: int | None = None) -> DataFrame:
+                  order_col: str = "seq", resolved: dict[tuple, DataFrame] | None = None, decimals: int | None = None,
+                  folder: str | None = None) -> DataFrame:
     """Transform ``df`` into the mapping's target names as canonical text.
 
     ``side`` is ``origin`` or ``destination``.  ``lookup`` must be a clean
@@ -98,6 +99,8 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
     (for example written once and reused by every micro-batch of a stream).
     ``decimals`` is the precision of the comparison: fractional numbers are rounded to that many places, so noise
     beyond them is no difference.  The evidence columns keep the values as they are.
+    With ``folder`` the distinct values of translated non-key columns are written below it first, which
+    spares large sides a shuffle (see :func:`parity.operators.lookup.probed_only`).
     """
     side = side.lower()
     if side not in SIDES:
@@ -151,6 +154,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
         out = out.withColumn("_spread", F.xxhash64(*[F.col(f"`{c}`") for c in out.columns]))
         if resolved is None:
             resolved = resolutions(mapping, side, lookup, order_col)
+        inputs = out
         for tmp_in, tmp_out, rule in joins:
             p = rule.params
             strategy = (p.get("dedupe") or "").strip().lower() or None
@@ -158,7 +162,7 @@ def apply_mapping(df: DataFrame, mapping: Mapping, side: str, lookup: DataFrame
             if not rule.is_key and not out.isStreaming:
                 # Non-key translations usually reference a small dimension
                 # (units, groups): probe only the values present.
-                table = lk.probed_only(table, out, tmp_in)
+                table = lk.probed_only(table, inputs, tmp_in, f"{folder}/{tmp_in}" if folder else None)
             out = lk.translate(out, tmp_in, tmp_out, table,
                                spread=F.col("_spread"), value=lk.value_col(strategy))
     return out.select(final)

@@ -106,9 +106,12 @@ def prepare(t: Tables, dataset: str, origin: DataFrame | None = None,
     o, d = sides(t, dataset, origin, destination)
     check_schema(o, mapping, "origin", pad_keys)
     check_schema(d, mapping, "destination", pad_keys)
-    e = apply_mapping(o, mapping, "origin", t.lookup, audit=True, pad_keys=pad_keys, resolved=resolved, decimals=decimals)
-    a = actual if actual is not None else apply_mapping(d, mapping, "destination", t.lookup, pad_keys=pad_keys,
-                                                        resolved=resolved, decimals=decimals)
+    def mapped(df: DataFrame, side: str, **kw) -> DataFrame:
+        return apply_mapping(df, mapping, side, t.lookup, pad_keys=pad_keys, resolved=resolved, decimals=decimals,
+                             folder=f"{folder}/probes/{side}" if folder else None, **kw)
+
+    e = mapped(o, "origin", audit=True)
+    a = actual if actual is not None else mapped(d, "destination")
     if folder is not None:
         e = _stored(e, f"{folder}/expected")
         a = a if actual is not None else _stored(a, f"{folder}/actual")
