@@ -12,8 +12,9 @@ segment at least stands unchanged, and near its old place, in every linked line:
   ``SEGMENT`` words; the stretch that equals the segment has the same smallest.
 
 Lines that meet at a key are compared by length, place and a sketch of their words, and then
-verified with a banded bit-parallel edit distance.  Large groups of copies never become pairs: each line
-is first compared with its neighbour at every key, and later only with lines that are
+verified with a banded bit-parallel edit distance.  Large groups of near copies never become pairs: each line
+is first compared with two neighbours at every key, the one most like it and one by chance, which connects
+most of a group.  Later it is compared only with lines of about its length that are
 not yet in its class.  Links chain into classes; the first line of a class, in order of
 ``doc_id`` and position, stays, and the others go.
 
@@ -24,8 +25,9 @@ another line; rows that share both ``doc_id`` and text count as one document; ex
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,10 @@ _LONG = 3 * SEGMENT
 _CHUNK_CHARS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC2B2AE3D27D4EB4F)
-# An index entry's length, place and sketch share one number.  The highest length and place mean "any".
-_SKETCH_BITS, _ANY = 39, 4095
+# An index entry's length, place, sketch and whether it stands for a segment share one number.
+# The highest length and place mean "any".
+_SKETCH_BITS, _ANY = 38, 4095
+_SEGMENT_BIT, _PLACE_AT, _SIZE_AT = 1 << _SKETCH_BITS, _SKETCH_BITS + 1, _SKETCH_BITS + 13
 
 
 def edit_budget(words: int) -> int:
@@ -76,23 +80,53 @@ class RangeHashes:
         return _mixed((self._running[end] - self._running[start]) * self._down[start])
 
 
-def index_entries(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``key, line, info`` of all keys under which the lines are found, once per line and key."""
+def _words(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all lines, and per line the number of its first word and of its words."""
     chars = np.frombuffer("".join(f"{line}\n" for line in lines).encode("utf-32-le"), dtype="<u4")
     gap = (chars == 32) | (chars == 10)
     edge = np.flatnonzero(np.diff(gap, prepend=True))
     start, end = edge[::2], edge[1::2]
     word = RangeHashes(chars)(start, end)
     first = np.searchsorted(start, np.append(0, np.flatnonzero(chars == 10)))
-    size = np.diff(first)
-    first = first[:-1]
-    stretch = RangeHashes(word)
+    return word, first[:-1], np.diff(first)
+
+
+def _numbered(word: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes that differ between the first, second and later places of a word in its line.
+
+    A sketch of plain words would lose those that a line has twice."""
+    line = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    tag = _mixed(word + line * np.uint64(_BASE))
+    order = np.argsort(tag, kind="stable")
+    new = np.flatnonzero(np.diff(tag[order], prepend=~tag[order[:1]]))
+    nth = np.empty(len(word), np.uint64)
+    nth[order] = np.arange(len(word)) - np.repeat(new, np.diff(new, append=len(word)))
+    return _mixed(word + nth * np.uint64(_BASE))
+
+
+def _flipped(bits: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The exclusive or of each line's ``bits``."""
     sketch = np.zeros(len(size), np.int64)
     filled = np.flatnonzero(size)
     if len(filled):
-        bits = np.int64(1) << (word % np.uint64(_SKETCH_BITS)).astype(np.int64)
         sketch[filled] = np.bitwise_xor.reduceat(bits, first[filled])
-    keys, owners, places = [], [], []
+    return sketch
+
+
+def word_sketches(lines: Sequence[str]) -> list[np.ndarray]:
+    """256 bits per line in four numbers; each word flips one, so an edit changes two at most."""
+    word, first, size = _words(lines)
+    h = _numbered(word, size)
+    bit = np.int64(1) << (h & np.uint64(63)).astype(np.int64)
+    return [_flipped(np.where(h >> np.uint64(62) == part, bit, 0), first, size) for part in range(4)]
+
+
+def index_entries(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key, line, info`` of all keys under which the lines are found, once per line and key."""
+    word, first, size = _words(lines)
+    stretch = RangeHashes(word)
+    sketch = _flipped(np.int64(1) << (_numbered(word, size) % np.uint64(_SKETCH_BITS)).astype(np.int64), first, size)
+    keys, owners, places, segments = [], [], [], []
     for shorter in (0, 1):
         line = np.flatnonzero((size - shorter >= MIN_WORDS) & (size - shorter < _LONG))
         length = size[line] - shorter
@@ -101,6 +135,7 @@ def index_entries(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
             keys.append(_mixed(stretch(s, e) + (2 * length + side).astype(np.uint64)))
             owners.append(line)
             places.append(np.full(len(line), _ANY))
+            segments.append(np.full(len(line), shorter == 0))
     owner = np.repeat(np.arange(len(size)), size)
     if len(word) >= SEGMENT:
         at = np.arange(len(word) - SHINGLE + 1)
@@ -111,34 +146,37 @@ def index_entries(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
             lower = h[ahead:ahead + stretches] < least
             least[lower], where[lower] = h[ahead:ahead + stretches][lower], ahead
         inside = (owner[:stretches] == owner[SEGMENT - 1:]) & (size[owner[:stretches]] >= _LONG)
-        chosen = np.zeros(len(h), dtype=bool)
+        chosen, segment = np.zeros((2, len(h)), dtype=bool)
         chosen[(at[:stretches] + where)[inside]] = True
+        segment[(at[:stretches] + where)[inside & ((at[:stretches] - first[owner[:stretches]]) % SEGMENT == 0)]] = True
         at = np.flatnonzero(chosen)
         keys.append(h[at])
         owners.append(owner[at])
         places.append(at - first[owner[at]])
-    key, line, place = np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
-    order = np.lexsort((key, line))
-    key, line, place = key[order], line[order], np.minimum(place[order], _ANY)
+        segments.append(segment[at])
+    key, line, place, segment = (np.concatenate(parts) for parts in (keys, owners, places, segments))
+    order = np.lexsort((~segment, key, line))
+    key, line, place, segment = key[order], line[order], np.minimum(place[order], _ANY), segment[order]
     new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(key)]
     place[:-1][~new[1:]] = _ANY  # a key that a line has in several places
     place[1:][~new[1:]] = _ANY
-    key, line, place = key[new], line[new], place[new]
-    info = np.minimum(size[line], _ANY) << 51 | place << _SKETCH_BITS | sketch[line]
+    key, line, place, segment = key[new], line[new], place[new], segment[new]
+    info = np.minimum(size[line], _ANY) << _SIZE_AT | place << _PLACE_AT | segment * _SEGMENT_BIT | sketch[line]
     return key.view(np.int64), line, info
 
 
 def may_link(a: Column, b: Column, changed: Column | None = None) -> Column:
     """Whether two index entries allow their lines to be linked, by length, place and the ``changed`` bits
     of a sketch, by default that of the entries."""
-    size_a, size_b = F.shiftrightunsigned(a, 51), F.shiftrightunsigned(b, 51)
-    place_a, place_b = (F.shiftrightunsigned(x, _SKETCH_BITS).bitwiseAND(_ANY) for x in (a, b))
+    size_a, size_b = F.shiftrightunsigned(a, _SIZE_AT), F.shiftrightunsigned(b, _SIZE_AT)
+    place_a, place_b = (F.shiftrightunsigned(x, _PLACE_AT).bitwiseAND(_ANY) for x in (a, b))
     shorter = F.least(size_a, size_b)
     budget = F.greatest(F.lit(1), F.floor(shorter / SEGMENT) - 1)
-    # An edit changes at most two bits of a sketch.
+    # A replaced word changes at most two bits of a sketch, an added or deleted one changes one.
     if changed is None:
-        changed = F.bit_count(a.bitwiseXOR(b).bitwiseAND((1 << _SKETCH_BITS) - 1))
-    return (shorter == _ANY) | ((F.abs(size_a - size_b) <= budget) & (changed <= 2 * budget) & (
+        changed = F.bit_count(a.bitwiseXOR(b).bitwiseAND(_SEGMENT_BIT - 1))
+    more = F.abs(size_a - size_b)
+    return (shorter == _ANY) | ((more <= budget) & (changed <= 2 * budget - more) & (
         (place_a == _ANY) | (place_b == _ANY) | (F.abs(place_a - place_b) <= budget)))
 
 
@@ -191,12 +229,22 @@ def linked(a: str, b: str) -> bool:
     return edit_distance(s, t, min(limit, 4)) is not None or limit > 4 and edit_distance(s, t, limit) is not None
 
 
-def word_sketch(line: Column) -> list[Column]:
-    """256 bits in four numbers; each word of the line flips one, so an edit changes two at most."""
-    words = F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
-    return [F.aggregate(F.filter(words, lambda h: F.shiftrightunsigned(h, 62) == part), F.lit(0).cast("long"),
-                        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
-            .alias(f"s{part}") for part in range(4)]
+def _in_chunks(lines: DataFrame, entries: Callable[[np.ndarray, list[str]], list[np.ndarray]], schema: str) -> DataFrame:
+    """Run ``entries`` over the different lines (``id, line``) of every batch, about ``_CHUNK_CHARS`` characters at a time."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            texts = batch.column(1).take(pa.array(first)).to_pylist()
+            ends, at = np.cumsum([len(t) + 1 for t in texts]), 0
+            while at < len(ids):
+                done = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, done + _CHUNK_CHARS, side="right")))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in entries(ids[at:to], texts[at:to])], names=names)
+                at = to
+
+    return lines.select("id", "line").mapInArrow(run, schema)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, job: str) -> DataFrame:
@@ -219,28 +267,21 @@ def near_line_links(lines: DataFrame) -> DataFrame:
     """
     lines = lines.select("id", "line")
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            texts = batch.column(1).take(pa.array(first)).to_pylist()
-            ends, at = np.cumsum([len(t) + 1 for t in texts]), 0
-            while at < len(ids):
-                done = ends[at - 1] if at else 0
-                to = max(at + 1, int(np.searchsorted(ends, done + _CHUNK_CHARS, side="right")))
-                key, line, info = index_entries(texts[at:to])
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[at:to][line]), pa.array(info)],
-                                                 names=["key", "id", "info"])
-                at = to
+    def index(ids: np.ndarray, texts: list[str]) -> list[np.ndarray]:
+        key, line, info = index_entries(texts)
+        return [key, ids[line], info]
 
-    entries = lines.mapInArrow(index, "key long, id long, info long")
+    entries = _in_chunks(lines, index, "key long, id long, info long")
     alike = Window.partitionBy("key").orderBy("info", "id")
     before, after = F.lag("id").over(alike), F.lead("id").over(alike)
     shared = written(entries.select("*", before.alias("before"), after.alias("after"), F.lag("info").over(alike).alias("info_before"))
                      .filter("before != id or after != id")
-                     .select("key", "id", "info", F.when((F.col("before") != F.col("id")) & may_link(F.col("info"), F.col("info_before")),
-                                                         F.col("before")).alias("before")), "line-keys")
-    neighbours = _verified(shared.filter("before is not null").select(F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
-                           .distinct(), lines, "line-neighbours")
+                     .select("key", "id", "info", F.when(may_link(F.col("info"), F.col("info_before")), F.col("before")).alias("before")), "line-keys")
+    by_chance = Window.partitionBy("key").orderBy(F.xxhash64("id"))
+    met = shared.select("*", F.lag("id").over(by_chance).alias("other"), F.lag("info").over(by_chance).alias("info_other"))
+    beside = (met.select("id", F.explode(F.array("before", F.when(may_link(F.col("info"), F.col("info_other")), F.col("other")))).alias("other"))
+              .filter("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    neighbours = _verified(beside, lines, "line-neighbours")
     classes = written(link_components(neighbours, "a", "b").toDF("id", "class"), "line-neighbour-classes")
     by_key = Window.partitionBy("key")
     open_keys = written(shared.join(broadcast_if_small(classes), "id", "left")
@@ -248,13 +289,20 @@ def near_line_links(lines: DataFrame) -> DataFrame:
                         .select("*", F.min("class").over(by_key).alias("low"), F.max("class").over(by_key).alias("high"))
                         .filter("low < high").select("key", "id", "info", "class").distinct(), "line-open-keys")
     # Long lines allow more edits than the short sketch can tell apart, so the lines left get a longer one.
+    # It is taken before the join, which then shuffles no texts.
     ids = written(open_keys.select("id").distinct(), "line-open-ids")
-    sketches = written(lines.join(broadcast_if_small(ids), "id", "left_semi").select("id", *word_sketch(F.col("line")))
-                       .dropDuplicates(["id"]), "line-sketches")
-    sketched = open_keys.join(broadcast_if_small(sketches), "id")
-    a, b = (sketched.select("key", *[F.col(c).alias(f"{c}_{side}") for c in sketched.columns if c != "key"]) for side in "ab")
+    sketches = written(_in_chunks(lines, lambda ids, texts: [ids, *word_sketches(texts)], "id long, s0 long, s1 long, s2 long, s3 long")
+                       .join(broadcast_if_small(ids), "id", "left_semi").dropDuplicates(["id"]), "line-sketches")
+    # A linked line is less than an eighth longer, so it has the same band of lengths or the next.
+    size = F.shiftrightunsigned("info", _SIZE_AT)
+    band = F.floor(F.log(size) / math.log(1 + 1 / SEGMENT))
+    sketched = open_keys.join(broadcast_if_small(sketches), "id").select("*", size.alias("size"), band.alias("band"))
+    a, b = (sketched.select("key", "band", *[F.col(c).alias(f"{c}_{side}") for c in sketched.columns if c not in ("key", "band")]) for side in "ab")
+    # One segment of the shorter line stands in the longer one.
+    a = a.filter(F.col("info_a").bitwiseAND(_SEGMENT_BIT) != 0).withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     changed = sum((F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(4)), F.lit(0))
-    others = (a.join(b, "key").filter((F.col("class_a") < F.col("class_b")) & may_link(F.col("info_a"), F.col("info_b"), changed))
+    longer = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("class_a") < F.col("class_b")))
+    others = (a.join(b, ["key", "band"]).filter((F.col("class_a") != F.col("class_b")) & longer & may_link(F.col("info_a"), F.col("info_b"), changed))
               .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     return neighbours.union(_verified(others, lines, "line-others"))
 

@@ -162,6 +162,15 @@ def test_near_lines_equal_brute_force(spark):
     assert any(distance(words[i], words[j]) > 8 for i, j in want)
 
 
+def test_sketches_tell_lines_of_repeated_words_apart():
+    """A word that stands twice must not vanish from the sketch, and one edit changes two bits at most."""
+    runs = [" ".join(word for word in words for _ in range(16)) for words in ("abcdefgh", "ijklmnop")]
+    one, other, edited = zip(*(s.tolist() for s in lines.word_sketches([*runs, runs[0].replace("a", "i", 1)])))
+    changed = [sum((x ^ y).bit_count() for x, y in zip(one, line)) for line in (other, edited)]
+    budget = lines.edit_budget(8 * 16)
+    assert changed[0] > 2 * budget and changed[1] <= 2
+
+
 def test_first_line_of_each_class_stays(documents):
     menu, changed = "home | news | contact | page 17", "home | news | contact | page 18"
     got = lines.drop_repeated_lines(documents(f"one\n{menu}\n\nend", f"{changed}\ntwo", menu, None, "", "two\ntwo\nthree"))
